@@ -197,7 +197,7 @@ ROUTE_PERF_COLUMNS = GOLD["fact_route_performance"].names
 
 
 def route_performance_rows(slv_flights: DataFrame, dim_date: DataFrame, dim_route: DataFrame, run_ts,
-                           threshold: int = DELAY_THRESHOLD) -> DataFrame:
+                           start_after: int = 0, threshold: int = DELAY_THRESHOLD) -> DataFrame:
     """Per route and day: flights, delays over the threshold, cancellations, mean delay and on-time percentage."""
     f = filter_valid(slv_flights)
     agg = f.groupBy("route_id", "flight_date").agg(
@@ -211,7 +211,7 @@ def route_performance_rows(slv_flights: DataFrame, dim_date: DataFrame, dim_rout
     agg = agg.withColumn("_dk", X.date_key("flight_date"))
     agg = lookup_key(agg, dim_date, {"_dk": "date_key"}, "date_key")
     agg = lookup_route(agg, dim_route)
-    agg = assign_surrogate_keys(agg, "route_perf_key", ["date_key", "route_id"])
+    agg = assign_surrogate_keys(agg, "route_perf_key", ["date_key", "route_id"], start_after)
     ts = F.lit(run_ts).cast("timestamp_ntz")
     return agg.withColumns({
         "flight_count": F.col("flight_count").cast("int"), "delay_count": F.col("delay_count").cast("int"),
@@ -266,7 +266,8 @@ def ground_hours(flights: DataFrame, maint: DataFrame, margin_days: int = 2) ->
         X.half_up_div(F.sum("_secs"), F.lit(3600)).alias("ground_hours"))
 
 
-def utilization_rows(slv_flights: DataFrame, slv_maint: DataFrame, dim_aircraft: DataFrame, run_ts) -> DataFrame:
+def utilization_rows(slv_flights: DataFrame, slv_maint: DataFrame, dim_aircraft: DataFrame, run_ts,
+                     start_after: int = 0) -> DataFrame:
     """Per tail and day: flying, maintenance, ground and available hours, keyed to the aircraft version then valid."""
     f = filter_valid(slv_flights)
     m = filter_valid(slv_maint)
@@ -288,9 +289,9 @@ def utilization_rows(slv_flights: DataFrame, slv_maint: DataFrame, dim_aircraft:
         F.col("total_discrepancies").cast("int").alias("total_discrepancies"),
         F.concat_ws("+", F.array_distinct(F.array(F.col("_fly_src"), F.when(
             F.col("b.flight_date").isNotNull(), F.lit("MRO"))))).alias("source_system"))
-    gh = ground_hours(f, m)
-    day = day.join(gh, (day["tail_number"].eqNullSafe(gh["tail_number"])) & (day["flight_date"] == gh["flight_date"]),
-                   "left").drop(gh["tail_number"]).drop(gh["flight_date"])
+    gh = ground_hours(f, m).withColumnsRenamed({"tail_number": "_gh_tail", "flight_date": "_gh_date"})
+    day = day.join(gh, (day["tail_number"] == gh["_gh_tail"]) & (day["flight_date"] == gh["_gh_date"]),
+                   "left").drop("_gh_tail", "_gh_date")
     zero = F.lit(0).cast("decimal(10,2)")
     day = day.withColumn("available_hours", (
         F.lit(HOURS_PER_DAY).cast("decimal(10,2)") - F.coalesce("utilization_hours", zero)
@@ -298,7 +299,7 @@ def utilization_rows(slv_flights: DataFrame, slv_maint: DataFrame, dim_aircraft:
     day = lookup_as_of(day, dim_aircraft, "tail_number", "flight_date", "aircraft_key",
                        extra={"operator_airline_key": "operator_airline_key"})
     day = day.withColumn("date_key", X.date_key("flight_date"))
-    day = assign_surrogate_keys(day, "utilization_key", ["date_key", "tail_number"])
+    day = assign_surrogate_keys(day, "utilization_key", ["date_key", "tail_number"], start_after)
     ts = F.lit(run_ts).cast("timestamp_ntz")
     return day.withColumns({"dw_created_ts": ts, "dw_updated_ts": ts}).select(
         *[F.col(c.name).cast(c.spark_type).alias(c.name) for c in GOLD["fact_aircraft_utilization"].all_columns])
