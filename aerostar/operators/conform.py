@@ -87,12 +87,17 @@ def out_of_range(c: Column, low, high) -> Column:
     return c.isNotNull() & ~c.between(F.lit(low), F.lit(high))
 
 
-def validate_references(df: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: TRUE when ``column`` is NULL or found among the parent's distinct keys.
+def validate_references(df: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str,
+                        null_ok: bool = False, parent_unique: bool = False) -> DataFrame:
+    """Add boolean ``flag``: TRUE when ``column`` is found among the parent's keys (a NULL reference passes only
+    with ``null_ok``).
 
-    The parent side is reduced to its distinct keys first, so the left join cannot fan out.
+    The parent side is reduced to its distinct keys first (skipped when ``parent_unique`` says the parent already
+    has one row per key), so the left join cannot fan out.
     """
-    keys = parent.select(F.col(parent_column).alias("_ref_key")).where(F.col("_ref_key").isNotNull()).distinct()
+    keys = parent.select(F.col(parent_column).alias("_ref_key")).where(F.col("_ref_key").isNotNull())
+    if not parent_unique:
+        keys = keys.distinct()
     joined = df.join(keys.withColumn("_ref_hit", F.lit(True)), df[column] == keys["_ref_key"], "left")
-    return joined.withColumn(flag, F.col(column).isNull() | F.coalesce(F.col("_ref_hit"), F.lit(False))).drop(
-        "_ref_key", "_ref_hit")
+    hit = F.coalesce(F.col("_ref_hit"), F.lit(False))
+    return joined.withColumn(flag, (F.col(column).isNull() | hit) if null_ok else hit).drop("_ref_key", "_ref_hit")

@@ -1,4 +1,233 @@
-"""Reference SQL (DuckDB dialect, raw feeds registered as views under their table names) for jobs whose result
-can be stated directly over the raw feeds; the tests compare each job with its statement."""
+"""Reference SQL (DuckDB dialect, raw feeds registered as views under their table names) for jobs whose result can
+be stated directly over the raw feeds. The tests compare each job with its statement.
 
-REFERENCE_SQL: dict[str, str] = {}
+Rounding half up is written with integer division, ``sign(n) * ((2*|n| + d) // (2*d))``, so the statements and the
+Spark jobs agree exactly and never round through doubles.
+"""
+
+# Trimmed upper-case code, empty as NULL.
+_NORM = "nullif(upper(trim({c})), '')"
+# Flight number without leading zeros ('0' stays '0').
+_NUM = "CASE WHEN ltrim(trim({c}), '0') = '' AND trim({c}) <> '' THEN '0' ELSE ltrim(trim({c}), '0') END"
+
+
+def _norm(c: str) -> str:
+    return _NORM.format(c=c)
+
+
+def _num(c: str) -> str:
+    return _NUM.format(c=c)
+
+
+def _half_up(num: str, den: str, scale: int = 2, precision: int = 10) -> str:
+    f = 10 ** scale
+    n = f"CAST(({num}) * {f} AS HUGEINT)"
+    d = f"CAST(({den}) AS HUGEINT)"
+    return (f"CASE WHEN {d} = 0 OR {d} IS NULL THEN NULL ELSE CAST(CAST(sign({n}) * ((2 * abs({n}) + {d}) // (2 * {d}))"
+            f" AS DECIMAL(38,0)) / {f} AS DECIMAL({precision},{scale})) END")
+
+
+LATEST_SCHEDULE_LEGS_SQL = f"""
+WITH ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY schedule_id) AS versions,
+         row_number() OVER (PARTITION BY schedule_id ORDER BY received_at DESC NULLS LAST,
+           scheduled_departure DESC NULLS LAST, scheduled_arrival DESC NULLS LAST, cancelled DESC NULLS LAST,
+           diverted DESC NULLS LAST, tail_number DESC NULLS LAST, carrier_code DESC NULLS LAST,
+           flight_number DESC NULLS LAST, origin DESC NULLS LAST, destination DESC NULLS LAST) AS rn
+  FROM flight_schedule),
+typed AS (
+  SELECT *, coalesce(try_strptime(trim(scheduled_departure), '%Y-%m-%dT%H:%M:%SZ'),
+                     try_strptime(trim(scheduled_departure), '%Y-%m-%d %H:%M')) AS dep
+  FROM ranked WHERE rn = 1)
+SELECT schedule_id, {_norm('carrier_code')} AS carrier_code, {_num('flight_number')} AS flight_number,
+       nullif(upper(replace(trim(tail_number), '-', '')), '') AS tail_number,
+       {_norm('origin')} AS origin, {_norm('destination')} AS destination,
+       dep AS scheduled_departure_ts,
+       coalesce(try_strptime(trim(scheduled_arrival), '%Y-%m-%dT%H:%M:%SZ'),
+                try_strptime(trim(scheduled_arrival), '%Y-%m-%d %H:%M')) AS scheduled_arrival_ts,
+       CAST(dep AS DATE) AS flight_date,
+       coalesce(upper(trim(cancelled)) IN ('Y', 'TRUE'), false) AS cancelled_flag,
+       coalesce(upper(trim(diverted)) IN ('Y', 'TRUE'), false) AS diverted_flag,
+       received_at, CAST(versions AS BIGINT) AS versions
+FROM typed
+"""
+
+PIVOT_OOOOI_MILESTONES_SQL = f"""
+WITH m AS (
+  SELECT {_norm('carrier_code')} AS carrier_code, {_num('flight_number')} AS flight_number,
+         try_strptime(trim(flight_date), '%Y-%m-%d')::DATE AS flight_date, upper(trim(milestone)) AS kind,
+         try_strptime(trim(event_ts), '%Y-%m-%dT%H:%M:%SZ') AS ts, message_id
+  FROM ooooi_feed WHERE upper(trim(milestone)) IN ('OUT', 'OFF', 'ON', 'IN'))
+SELECT carrier_code, flight_number, flight_date,
+       min(ts) FILTER (WHERE kind = 'OUT') AS out_ts, min(ts) FILTER (WHERE kind = 'OFF') AS off_ts,
+       min(ts) FILTER (WHERE kind = 'ON') AS on_ts, min(ts) FILTER (WHERE kind = 'IN') AS in_ts,
+       CAST(count(DISTINCT message_id) AS BIGINT) AS message_count
+FROM m GROUP BY carrier_code, flight_number, flight_date
+"""
+
+LOAD_SLV_AIRLINE_SQL = f"""
+WITH n AS (
+  SELECT coalesce({_norm('iata_code')}, {_norm('icao_code')}) AS airline_code, {_norm('iata_code')} AS iata_code,
+         {_norm('icao_code')} AS icao_code, airline_name, country, alliance,
+         {_norm('carrier_type_code')} AS ctype, {_norm('operating_status')} AS status, source_system, extracted_at
+  FROM airline_master),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY airline_code ORDER BY extracted_at DESC NULLS LAST,
+                                                airline_name DESC NULLS LAST) AS rn FROM n) WHERE rn = 1),
+typed AS (
+  SELECT *, CASE WHEN ctype IN ('PAX', 'PASSENGER', 'P') THEN 'PASSENGER'
+                 WHEN ctype IN ('CGO', 'CARGO', 'C') THEN 'CARGO'
+                 WHEN ctype IN ('CHT', 'CHARTER', 'H') THEN 'CHARTER' END AS carrier_type
+  FROM best)
+SELECT airline_code, iata_code, icao_code, airline_name, country, alliance, carrier_type,
+       (status IS NULL OR status = 'ACTIVE') AS active_flag, source_system,
+       NOT (length(airline_name) > 200 OR (ctype IS NOT NULL AND carrier_type IS NULL)) AS dq_valid_flag
+FROM typed
+"""
+
+LOAD_SLV_EVENT_TYPE_SQL = f"""
+WITH best AS (
+  SELECT * FROM (SELECT *, {_norm('event_type_code')} AS code,
+                        row_number() OVER (PARTITION BY {_norm('event_type_code')}
+                                           ORDER BY updated_at DESC NULLS LAST, event_type_name DESC NULLS LAST) AS rn
+                 FROM event_type_ref) WHERE rn = 1)
+SELECT code AS event_type_code, event_type_name, event_category, description,
+       ({_norm('active')} IS NULL OR {_norm('active')} = 'Y') AS active_flag,
+       NOT (coalesce(length(event_type_name) > 200, false) OR coalesce(length(description) > 1000, false))
+         AS dq_valid_flag
+FROM best
+"""
+
+_SLV_HISTORY = f"""
+WITH best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY legacy_flight_id ORDER BY flight_date DESC NULLS LAST)
+                 AS rn FROM flight_history_archive) WHERE rn = 1),
+h AS (
+  SELECT legacy_flight_id AS history_id, {_norm('carrier_code')} AS carrier_code,
+         {_norm('origin')} AS origin_airport_code, {_norm('destination')} AS destination_airport_code,
+         coalesce(try_strptime(trim(flight_date), '%Y-%m-%d'), try_strptime(trim(flight_date), '%m/%d/%Y'))::DATE
+           AS flight_date,
+         CASE WHEN regexp_full_match(trim(delay_minutes), '[+-]?[0-9]+') THEN try_cast(trim(delay_minutes) AS INTEGER)
+         END AS delay_minutes,
+         CASE WHEN upper(trim(cancelled)) IN ('Y', '1') THEN true WHEN upper(trim(cancelled)) IN ('N', '0') THEN false
+         END AS cancelled_flag,
+         try_cast(trim(load_factor) AS DECIMAL(5,2)) AS load_factor, data_source
+  FROM best),
+slv AS (
+  SELECT *, origin_airport_code || '-' || destination_airport_code AS route_id,
+         NOT (coalesce(load_factor < 0 OR load_factor > 100, false) OR cancelled_flag IS NULL) AS dq_valid_flag
+  FROM h WHERE flight_date IS NOT NULL)
+"""
+
+LOAD_SLV_FLIGHT_HISTORY_SQL = _SLV_HISTORY + """
+SELECT history_id, carrier_code, origin_airport_code, destination_airport_code, route_id, flight_date, delay_minutes,
+       cancelled_flag, load_factor, data_source, dq_valid_flag FROM slv
+"""
+
+HISTORY_YEARLY_PERFORMANCE_SQL = _SLV_HISTORY + f"""
+, agg AS (
+  SELECT carrier_code, CAST(year(flight_date) AS INTEGER) AS year, count(*) AS flights,
+         count(*) FILTER (WHERE cancelled_flag) AS cancelled, sum(delay_minutes) AS sd, count(delay_minutes) AS nd,
+         sum(load_factor) AS sl, count(load_factor) AS nl
+  FROM slv WHERE dq_valid_flag GROUP BY carrier_code, year(flight_date))
+SELECT carrier_code, year, CAST(flights AS BIGINT) AS flights, CAST(cancelled AS BIGINT) AS cancelled,
+       {_half_up('cancelled * 100', 'flights', 2, 5)} AS cancel_rate,
+       {_half_up('sd', 'nd')} AS avg_delay, {_half_up('sl', 'nl', 2, 5)} AS avg_load_factor
+FROM agg
+"""
+
+HISTORY_ROUTE_LOAD_FACTOR_SQL = _SLV_HISTORY + f"""
+, agg AS (
+  SELECT route_id, CAST(floor(year(flight_date) / 10) * 10 AS INTEGER) AS decade, count(*) AS flights,
+         count(load_factor) AS rated, sum(load_factor) AS sl
+  FROM slv WHERE dq_valid_flag GROUP BY 1, 2)
+SELECT route_id, decade, CAST(flights AS BIGINT) AS flights, CAST(rated AS BIGINT) AS rated,
+       {_half_up('sl', 'rated', 2, 5)} AS avg_load_factor
+FROM agg
+"""
+
+_SLV_MAINTENANCE = f"""
+WITH hdr AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY work_order_id ORDER BY received_at DESC NULLS LAST)
+                 AS rn FROM mro_work_orders) WHERE rn = 1),
+lines AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id) AS rn FROM mro_lines) WHERE rn = 1),
+roll AS (
+  SELECT work_order_id,
+         sum(try_cast(trim(labor_hours) AS DECIMAL(10,2))) FILTER (WHERE upper(trim(line_type)) = 'LABOR') AS labor,
+         count(*) FILTER (WHERE upper(trim(line_type)) = 'PART') AS parts,
+         count(*) FILTER (WHERE upper(trim(line_type)) = 'DISCREPANCY') AS disc
+  FROM lines GROUP BY work_order_id),
+m AS (
+  SELECT h.work_order_id AS maintenance_id, {_norm('h.station_code')} AS station_code,
+         try_strptime(trim(open_ts), '%Y-%m-%d %H:%M:%S') AS s, try_strptime(trim(close_ts), '%Y-%m-%d %H:%M:%S') AS e,
+         r.labor, coalesce(r.parts, 0) AS parts, coalesce(r.disc, 0) AS disc
+  FROM hdr h LEFT JOIN roll r USING (work_order_id)),
+slv AS (
+  SELECT *, {_half_up('epoch(e) - epoch(s)', '3600')} AS downtime,
+         NOT (s IS NULL OR coalesce(e < s, false)) AS dq_valid_flag
+  FROM m)
+"""
+
+MAINTENANCE_BY_STATION_MONTHLY_SQL = _SLV_MAINTENANCE + """
+SELECT station_code, CAST(date_trunc('month', s) AS DATE) AS month, CAST(count(*) AS BIGINT) AS work_orders,
+       CAST(count(*) FILTER (WHERE e IS NULL) AS BIGINT) AS open_orders,
+       CAST(coalesce(sum(downtime), 0) AS DECIMAL(12,2)) AS downtime_hours,
+       CAST(coalesce(sum(labor), 0) AS DECIMAL(12,2)) AS labor_hours,
+       CAST(sum(parts) AS BIGINT) AS parts, CAST(sum(disc) AS BIGINT) AS discrepancies
+FROM slv WHERE dq_valid_flag GROUP BY 1, 2
+"""
+
+_SLV_SUBSCRIPTION = """
+WITH s AS (
+  SELECT DISTINCT
+         concat_ws('|', CAST(l_orderkey AS VARCHAR), CAST(l_partkey AS VARCHAR), CAST(l_suppkey AS VARCHAR),
+                   CAST(l_linenumber AS VARCHAR), strftime(l_shipdate, '%Y-%m-%d %H:%M:%S')) AS subscription_id,
+         CAST(o_custkey AS VARCHAR) AS customer_id, CAST(l_partkey AS VARCHAR) AS product_code,
+         CAST(o_orderdate AS DATE) AS start_date, CAST(l_shipdate AS DATE) AS end_date,
+         o_orderpriority AS subscription_tier, o_orderstatus AS subscription_status
+  FROM lineitem JOIN orders ON l_orderkey = o_orderkey WHERE l_linenumber = 1),
+slv AS (
+  SELECT s.*, (c.k IS NOT NULL AND p.k IS NOT NULL AND NOT coalesce(end_date < start_date, false)) AS dq_valid_flag
+  FROM s LEFT JOIN (SELECT DISTINCT CAST(c_custkey AS VARCHAR) AS k FROM customer) c ON s.customer_id = c.k
+         LEFT JOIN (SELECT DISTINCT CAST(p_partkey AS VARCHAR) AS k FROM part) p ON s.product_code = p.k)
+"""
+
+LOAD_SLV_SUBSCRIPTION_SQL = _SLV_SUBSCRIPTION + "SELECT * FROM slv"
+
+ACTIVE_SUBSCRIPTIONS_BY_PRODUCT_SQL = _SLV_SUBSCRIPTION + """
+SELECT product_code, subscription_tier, CAST(count(*) AS BIGINT) AS active,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM slv WHERE dq_valid_flag AND start_date <= DATE '1997-06-30' AND (end_date IS NULL OR end_date >= DATE '1997-06-30')
+GROUP BY 1, 2
+"""
+
+LOAD_SLV_CUSTOMER_SQL = """
+SELECT CAST(c_custkey AS VARCHAR) AS customer_id, c_name AS customer_name, CAST(NULL AS VARCHAR) AS customer_type,
+       n.n_name AS country, c_mktsegment AS segment, true AS active_flag, 'CRM' AS source_system,
+       (c_name IS NOT NULL AND length(c_name) <= 200) AS dq_valid_flag
+FROM customer LEFT JOIN (SELECT n_nationkey, min(n_name) AS n_name FROM nation GROUP BY 1) n
+  ON c_nationkey = n.n_nationkey
+"""
+
+LOAD_SLV_DATA_PRODUCT_SQL = """
+SELECT CAST(p_partkey AS VARCHAR) AS product_code, p_name AS product_name, p_type AS domain, p_brand AS delivery_type,
+       CAST(NULL AS VARCHAR) AS description, true AS active_flag, 'CATALOG' AS source_system,
+       p_name IS NOT NULL AS dq_valid_flag
+FROM part
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
+    "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
+    "load_slv_airline": LOAD_SLV_AIRLINE_SQL,
+    "load_slv_event_type": LOAD_SLV_EVENT_TYPE_SQL,
+    "load_slv_flight_history": LOAD_SLV_FLIGHT_HISTORY_SQL,
+    "history_yearly_performance": HISTORY_YEARLY_PERFORMANCE_SQL,
+    "history_route_load_factor": HISTORY_ROUTE_LOAD_FACTOR_SQL,
+    "maintenance_by_station_monthly": MAINTENANCE_BY_STATION_MONTHLY_SQL,
+    "load_slv_subscription": LOAD_SLV_SUBSCRIPTION_SQL,
+    "active_subscriptions_by_product": ACTIVE_SUBSCRIPTIONS_BY_PRODUCT_SQL,
+    "load_slv_customer": LOAD_SLV_CUSTOMER_SQL,
+    "load_slv_data_product": LOAD_SLV_DATA_PRODUCT_SQL,
+}

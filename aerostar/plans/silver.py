@@ -99,8 +99,10 @@ def slv_route(feeds: Feeds, airports: DataFrame, run_ts) -> DataFrame:
     df = latest_per_key(df, ["route_id"], [F.asc_nulls_last("_dist")])
     df = df.withColumns({"route_distance_miles": X.parse_decimal("_dist", 10, 2),
                          "domestic_international": X.map_domain("_dom", DOM_INTL)})
-    df = validate_references(df, "origin_airport_code", airports, "airport_code", "_origin_ok")
-    df = validate_references(df, "destination_airport_code", airports, "airport_code", "_dest_ok")
+    df = validate_references(df, "origin_airport_code", airports, "airport_code", "_origin_ok",
+                             parent_unique=True)
+    df = validate_references(df, "destination_airport_code", airports, "airport_code", "_dest_ok",
+                             parent_unique=True)
     df = flag_rejects(df, [
         (~F.col("_origin_ok"), "unknown origin airport"),
         (~F.col("_dest_ok"), "unknown destination airport"),
@@ -306,9 +308,11 @@ def slv_flight_operations(feeds: Feeds, airlines: DataFrame, airports: DataFrame
     })
     distances = routes.select(F.col("route_id").alias("_rid"), F.col("route_distance_miles").alias("flight_distance_miles"))
     df = df.join(distances, df["route_id"] == distances["_rid"], "left").drop("_rid")
-    df = validate_references(df, "carrier_code", airlines, "airline_code", "_carrier_ok")
-    df = validate_references(df, "origin_airport_code", airports, "airport_code", "_origin_ok")
-    df = validate_references(df, "destination_airport_code", airports, "airport_code", "_dest_ok")
+    df = validate_references(df, "carrier_code", airlines, "airline_code", "_carrier_ok", parent_unique=True)
+    df = validate_references(df, "origin_airport_code", airports, "airport_code", "_origin_ok",
+                             parent_unique=True)
+    df = validate_references(df, "destination_airport_code", airports, "airport_code", "_dest_ok",
+                             parent_unique=True)
     df = flag_rejects(df, [
         (~F.col("_carrier_ok"), "unknown carrier"),
         (~F.col("_origin_ok"), "unknown origin airport"),
@@ -345,8 +349,8 @@ def events_from_messages(raw: DataFrame, event_types: DataFrame, run_ts) -> tupl
         F.col("p.bytes").cast("int").alias("message_size_bytes"),
         F.coalesce(F.col("p.count").cast("int"), F.lit(1)).alias("event_count"),
         F.lit("EVENT_BUS").alias("source_system"), ts.isNull().alias("_bad_ts"), "published_at")
-    df = validate_references(df, "event_type_code", event_types, "event_type_code", "_type_ok")
-    df = flag_rejects(df, [(~F.col("_type_ok") | F.col("event_type_code").isNull(), "unknown event type"),
+    df = validate_references(df, "event_type_code", event_types, "event_type_code", "_type_ok", parent_unique=True)
+    df = flag_rejects(df, [(~F.col("_type_ok"), "unknown event type"),
                            (F.col("_bad_ts"), "unparsable event ts")])
     return cast_to_contract(df, SILVER["slv_flight_events"], run_ts), quarantine
 

@@ -1,7 +1,7 @@
 """The event fact loaded continuously from the message table read as a stream.
 
 Each micro-batch is parsed with the batch Silver rules, keyed, and committed as its own slice of the target, named by
-the batch id. A replayed batch (after a crash between the slice commit and the stream's own commit) finds its slice
+the stream (its checkpoint) and the batch id. A replayed batch (after a crash between the slice commit and the stream's own commit) finds its slice
 and is skipped, so no event is written twice; a batch that stopped mid-write left no commit marker and is simply
 written again. Deliveries of one message may arrive in any batch order: a row is only written when its message is
 new or was published earlier than the stored delivery, and readers see, per event id, the earliest delivery. No
@@ -10,6 +10,8 @@ watermark is used, so no late message is ever dropped.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,9 +33,9 @@ def visible_events(store: TableStore, target: str = STREAM_TARGET) -> DataFrame:
 
 
 def _batch_writer(store: TableStore, target: str, event_types: DataFrame, flights: DataFrame,
-                  dim_event_type: DataFrame, run_ts):
+                  dim_event_type: DataFrame, run_ts, stream_name: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        slice_name = f"batch-{batch_id:012d}"
+        slice_name = f"stream-{stream_name}-batch-{batch_id:012d}"
         if slice_name in store.committed_slices(target):
             return
         slv, _ = S.events_from_messages(batch, event_types, run_ts)
@@ -61,8 +63,9 @@ def start_event_stream(spark: SparkSession, messages_dir: str, store: TableStore
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     stream = reader.parquet(messages_dir)
+    stream_name = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
     writer = (stream.writeStream.foreachBatch(_batch_writer(store, target, event_types, flights, dim_event_type,
-                                                            run_ts))
+                                                            run_ts, stream_name))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
