@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostar.functions import expressions as X
-from aerostar.operators.merge import ACTION, INSERT, KEEP, UPDATE, assign_surrogate_keys, max_key, merge_upsert
+from aerostar.operators.merge import ACTION, INSERT, KEEP, UPDATE, assign_surrogate_keys, merge_upsert
 
 
 def build_calendar(span: DataFrame, fiscal_start_month: int = 4, holidays: DataFrame | None = None) -> DataFrame:
@@ -81,9 +81,12 @@ def scd2_merge(dim: DataFrame, source: DataFrame, natural_key: str, tracked: Seq
     j = s.join(c, s[f"s__{natural_key}"] == c[f"c__{natural_key}"], "full_outer")
     in_s, in_c = F.coalesce(F.col("_in_s"), F.lit(False)), F.coalesce(F.col("_in_c"), F.lit(False))
     changed = in_s & in_c & ~_all_equal(tracked)
-    stale = j.where(in_s & in_c & (F.col("c__effective_start_date") > ld)).limit(1).count()
-    if stale:
+    # One pass for both scalars: the newest key is always held by a current version.
+    stats = j.agg(F.count_if(in_s & in_c & (F.col("c__effective_start_date") > ld)).alias("stale"),
+                  F.max(f"c__{key_col}").alias("top")).first()
+    if stats["stale"]:
         raise StaleSnapshotError(f"load of {load_date} is older than a current version's start")
+    top = int(stats["top"] or 0)
     versioned = changed & (F.col("c__effective_start_date") < ld)
     src_attrs = {a: F.col(f"s__{a}") for a in attrs}
     cur_attrs = {a: F.col(f"c__{a}") for a in attrs}
@@ -105,7 +108,7 @@ def scd2_merge(dim: DataFrame, source: DataFrame, natural_key: str, tracked: Seq
         ld.alias("effective_start_date"), F.lit(None).cast("date").alias("effective_end_date"),
         F.lit(True).alias("is_current_flag"), ts.alias("dw_created_ts"), ts.alias("dw_updated_ts"),
         F.lit(INSERT).alias(ACTION))
-    new_rows = assign_surrogate_keys(new_rows, key_col, [natural_key], max_key(dim, key_col), "int")
+    new_rows = assign_surrogate_keys(new_rows, key_col, [natural_key], top, "int")
     past_rows = past.withColumn(ACTION, F.lit(KEEP))
     return past_rows.unionByName(cur_rows, allowMissingColumns=True).unionByName(
         new_rows, allowMissingColumns=True).select(*columns, ACTION)

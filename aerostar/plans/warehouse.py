@@ -140,8 +140,11 @@ class Warehouse:
         return self._ensure(name, lambda: self.load_scd1(name))
 
     def load_dim_date(self) -> None:
-        dates = [self.silver("slv_flight_operations").select(F.col("flight_date").alias("d")),
-                 self.silver("slv_flight_history").select(F.col("flight_date").alias("d"))]
+        """Whole years from the earliest archive or scheduled date to the latest, read straight from the feeds."""
+        dep = X.parse_timestamp("scheduled_departure", X.ISO_UTC, X.SPACE_MINUTES)
+        dates = [self.feeds("flight_schedule").select(F.to_date(dep).alias("d")),
+                 self.feeds("flight_history_archive").select(
+                     X.parse_date("flight_date", X.ISO_DATE, X.US_DATE).alias("d"))]
         span = G.calendar_span(*[d.where(F.col("d").isNotNull()) for d in dates])
         holidays = self.holidays if self.holidays is not None else fixed_date_holidays(span, DEFAULT_HOLIDAYS)
         self.store.write("dim_date", build_calendar(span, FISCAL_START_MONTH, holidays))
