@@ -217,6 +217,160 @@ SELECT CAST(p_partkey AS VARCHAR) AS product_code, p_name AS product_name, p_typ
 FROM part
 """
 
+
+
+
+# Consolidated flight legs: schedule, airline milestones and two trackers merged by precedence.
+_SLV_FLIGHTS = f"""
+WITH
+legs AS ({LATEST_SCHEDULE_LEGS_SQL}),
+oo AS ({PIVOT_OOOOI_MILESTONES_SQL}),
+air AS (
+  SELECT DISTINCT coalesce({_norm('iata_code')}, {_norm('icao_code')}) AS airline_code,
+         {_norm('icao_code')} AS icao_code FROM airline_master),
+apt AS (SELECT DISTINCT coalesce({_norm('iata_code')}, {_norm('icao_code')}) AS airport_code FROM airport_master),
+rte AS (
+  SELECT route_id, try_cast(dist AS DECIMAL(10,2)) AS distance FROM (
+    SELECT {_norm('origin')} || '-' || {_norm('destination')} AS route_id,
+           nullif(trim(distance_miles), '') AS dist,
+           row_number() OVER (PARTITION BY {_norm('origin')} || '-' || {_norm('destination')}
+                              ORDER BY nullif(trim(distance_miles), '') ASC NULLS LAST) AS rn
+    FROM route_master) WHERE rn = 1),
+icao1 AS (
+  SELECT icao_code, min(airline_code) AS c FROM (SELECT DISTINCT airline_code, icao_code FROM air)
+  WHERE icao_code IS NOT NULL GROUP BY icao_code HAVING count(*) = 1),
+ul AS (
+  SELECT tail_number, flight_date, min(carrier_code) AS c, min(flight_number) AS n FROM legs
+  WHERE tail_number IS NOT NULL AND flight_date IS NOT NULL GROUP BY 1, 2 HAVING count(*) = 1),
+t0 AS (
+  SELECT DISTINCT provider, {_norm('callsign')} AS cs, nullif(upper(replace(trim(tail_number), '-', '')), '') AS tail,
+         try_strptime(trim(flight_date), '%Y-%m-%d')::DATE AS d,
+         try_strptime(trim(departure), '%Y-%m-%d %H:%M:%S') AS dep, try_strptime(trim(arrival), '%Y-%m-%d %H:%M:%S') AS arr,
+         CASE WHEN regexp_full_match(trim(taxi_out), '[+-]?[0-9]+') THEN try_cast(trim(taxi_out) AS INTEGER) END AS tout,
+         CASE WHEN regexp_full_match(trim(taxi_in), '[+-]?[0-9]+') THEN try_cast(trim(taxi_in) AS INTEGER) END AS tin,
+         callsign, tail_number, flight_date, departure, arrival, taxi_out, taxi_in, received_at
+  FROM tracking_feed),
+trk AS (
+  SELECT {_norm('provider')} AS provider, d, dep, arr, tout, tin, tail,
+         CASE WHEN i.c IS NOT NULL THEN i.c WHEN u.c IS NOT NULL THEN u.c END AS carrier,
+         CASE WHEN i.c IS NOT NULL THEN {_num('substr(cs, 4)')} WHEN u.c IS NOT NULL THEN u.n END AS num
+  FROM t0 LEFT JOIN icao1 i ON substr(t0.cs, 1, 3) = i.icao_code
+          LEFT JOIN ul u ON t0.tail = u.tail_number AND t0.d = u.flight_date),
+tp AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY carrier, num, d, provider
+                          ORDER BY dep IS NULL, dep ASC NULLS FIRST, arr ASC NULLS FIRST, tout ASC NULLS FIRST,
+                                   tin ASC NULLS FIRST, tail ASC NULLS FIRST) AS rn
+                 FROM trk WHERE carrier IS NOT NULL AND num IS NOT NULL AND d IS NOT NULL) WHERE rn = 1),
+j AS (
+  SELECT l.*, o.out_ts, o.off_ts, o.on_ts, o.in_ts,
+         fa.dep AS fa_dep, fa.arr AS fa_arr, fa.tout AS fa_tout, fa.tin AS fa_tin,
+         fr.dep AS fr_dep, fr.arr AS fr_arr, fr.tout AS fr_tout, fr.tin AS fr_tin
+  FROM legs l
+  LEFT JOIN oo o ON l.carrier_code = o.carrier_code AND l.flight_number = o.flight_number AND l.flight_date = o.flight_date
+  LEFT JOIN tp fa ON fa.provider = 'FLIGHTAWARE' AND l.carrier_code = fa.carrier AND l.flight_number = fa.num
+                  AND l.flight_date = fa.d
+  LEFT JOIN tp fr ON fr.provider = 'FR24' AND l.carrier_code = fr.carrier AND l.flight_number = fr.num
+                  AND l.flight_date = fr.d),
+a AS (
+  SELECT *,
+    CASE WHEN NOT cancelled_flag THEN coalesce(out_ts, fa_dep, fr_dep) END AS actual_departure_ts,
+    CASE WHEN NOT cancelled_flag THEN CASE WHEN out_ts IS NOT NULL THEN 'OOOOI' WHEN fa_dep IS NOT NULL
+         THEN 'FLIGHTAWARE' WHEN fr_dep IS NOT NULL THEN 'FR24' END END AS actual_departure_source,
+    CASE WHEN NOT cancelled_flag THEN coalesce(in_ts, fa_arr, fr_arr) END AS actual_arrival_ts,
+    CASE WHEN NOT cancelled_flag THEN CASE WHEN in_ts IS NOT NULL THEN 'OOOOI' WHEN fa_arr IS NOT NULL
+         THEN 'FLIGHTAWARE' WHEN fr_arr IS NOT NULL THEN 'FR24' END END AS actual_arrival_source,
+    CASE WHEN NOT cancelled_flag THEN coalesce(date_sub('minute', out_ts, off_ts), fa_tout, fr_tout) END
+      AS taxi_out_minutes,
+    CASE WHEN NOT cancelled_flag THEN coalesce(date_sub('minute', on_ts, in_ts), fa_tin, fr_tin) END
+      AS taxi_in_minutes
+  FROM j),
+slv AS (
+  SELECT md5(concat_ws('|', coalesce(carrier_code, '~'), coalesce(flight_number, '~'),
+                       coalesce(strftime(flight_date, '%Y-%m-%d'), '~'))) AS flight_id,
+         schedule_id, carrier_code, flight_number, tail_number, origin AS origin_airport_code,
+         destination AS destination_airport_code, origin || '-' || destination AS route_id, flight_date,
+         scheduled_departure_ts, actual_departure_ts, actual_departure_source, scheduled_arrival_ts,
+         actual_arrival_ts, actual_arrival_source,
+         CAST(date_sub('minute', scheduled_departure_ts, actual_departure_ts) AS INTEGER) AS delay_minutes,
+         CAST(taxi_out_minutes AS INTEGER) AS taxi_out_minutes, CAST(taxi_in_minutes AS INTEGER) AS taxi_in_minutes,
+         r.distance AS flight_distance_miles,
+         {_half_up('epoch(actual_arrival_ts) - epoch(actual_departure_ts)', '3600', 2, 6)} AS block_hours,
+         cancelled_flag, diverted_flag, received_at AS updated_ts,
+         (carrier_code IN (SELECT airline_code FROM air WHERE airline_code IS NOT NULL)
+          AND origin IN (SELECT airport_code FROM apt WHERE airport_code IS NOT NULL)
+          AND destination IN (SELECT airport_code FROM apt WHERE airport_code IS NOT NULL)
+          AND scheduled_departure_ts IS NOT NULL) IS TRUE AS dq_valid_flag
+  FROM a LEFT JOIN rte r ON a.origin || '-' || a.destination = r.route_id)
+"""
+
+LOAD_SLV_FLIGHT_OPERATIONS_SQL = _SLV_FLIGHTS + "SELECT * FROM slv"
+
+DQ_GATE_VERDICT_SQL = _SLV_FLIGHTS + """
+SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count(*) FILTER (WHERE NOT dq_valid_flag) AS BIGINT) AS invalid_rows,
+       CASE WHEN count(*) FILTER (WHERE NOT dq_valid_flag) = 0 THEN 'PASS' ELSE 'FAIL' END AS verdict FROM slv
+"""
+
+AIRLINE_ON_TIME_MONTHLY_SQL = _SLV_FLIGHTS + f"""
+, agg AS (
+  SELECT carrier_code, CAST(date_trunc('month', flight_date) AS DATE) AS month, count(*) AS flights,
+         count(*) FILTER (WHERE cancelled_flag) AS cancelled, count(*) FILTER (WHERE delay_minutes > 15) AS delayed,
+         count(*) FILTER (WHERE NOT cancelled_flag AND delay_minutes <= 15) AS strict_ok
+  FROM slv WHERE dq_valid_flag GROUP BY 1, 2)
+SELECT carrier_code, month, CAST(flights AS BIGINT) AS flights, CAST(cancelled AS BIGINT) AS cancelled,
+       CAST(delayed AS BIGINT) AS delayed, {_half_up('(flights - delayed) * 100', 'flights', 2, 5)} AS otp_percentage,
+       {_half_up('strict_ok * 100', 'flights', 2, 5)} AS otp_strict
+FROM agg
+"""
+
+AIRPORT_DEPARTURE_DELAYS_DAILY_SQL = _SLV_FLIGHTS + f"""
+SELECT origin_airport_code, flight_date, CAST(count(*) AS BIGINT) AS departures,
+       CAST(count(*) FILTER (WHERE delay_minutes > 15) AS BIGINT) AS delayed_15,
+       {_half_up('sum(delay_minutes)', 'count(delay_minutes)')} AS avg_delay, max(delay_minutes) AS max_delay
+FROM slv WHERE dq_valid_flag AND NOT cancelled_flag AND actual_departure_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+TAXI_TIMES_BY_AIRPORT_MONTHLY_SQL = _SLV_FLIGHTS + f"""
+, sides AS (
+  SELECT origin_airport_code AS airport_code, CAST(date_trunc('month', flight_date) AS DATE) AS month,
+         taxi_out_minutes AS tout, CAST(NULL AS INTEGER) AS tin FROM slv WHERE dq_valid_flag
+  UNION ALL
+  SELECT destination_airport_code, CAST(date_trunc('month', flight_date) AS DATE), NULL, taxi_in_minutes
+  FROM slv WHERE dq_valid_flag)
+SELECT airport_code, month, CAST(count(tout) AS BIGINT) AS taxi_out_legs,
+       {_half_up('sum(tout)', 'count(tout)')} AS avg_taxi_out, CAST(count(tin) AS BIGINT) AS taxi_in_legs,
+       {_half_up('sum(tin)', 'count(tin)')} AS avg_taxi_in
+FROM sides WHERE tout IS NOT NULL OR tin IS NOT NULL GROUP BY 1, 2
+"""
+
+ACTUALS_SOURCE_MIX_SQL = _SLV_FLIGHTS + """
+SELECT carrier_code, CAST(date_trunc('month', flight_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS legs,
+       CAST(count(*) FILTER (WHERE actual_departure_source = 'OOOOI') AS BIGINT) AS ooooi,
+       CAST(count(*) FILTER (WHERE actual_departure_source = 'FLIGHTAWARE') AS BIGINT) AS flightaware,
+       CAST(count(*) FILTER (WHERE actual_departure_source = 'FR24') AS BIGINT) AS fr24,
+       CAST(count(*) FILTER (WHERE actual_departure_source IS NULL) AS BIGINT) AS missing
+FROM slv WHERE dq_valid_flag AND NOT cancelled_flag GROUP BY 1, 2
+"""
+
+TOP_DELAYED_ROUTES_MONTHLY_SQL = _SLV_FLIGHTS + f"""
+, per AS (
+  SELECT route_id, CAST(date_trunc('month', flight_date) AS DATE) AS month, count(*) AS legs,
+         sum(delay_minutes) AS sd
+  FROM slv WHERE dq_valid_flag AND NOT cancelled_flag AND delay_minutes IS NOT NULL GROUP BY 1, 2
+  HAVING count(*) >= 20),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY CAST(sd AS DECIMAL(38,0)) / legs DESC, route_id) AS rk
+  FROM per)
+SELECT month, CAST(rk AS INTEGER) AS rank, route_id, CAST(legs AS BIGINT) AS legs,
+       {_half_up('sd', 'legs')} AS avg_delay
+FROM ranked WHERE rk <= 10
+"""
+
+FLIGHT_ID_COLLISIONS_SQL = _SLV_FLIGHTS + """
+SELECT flight_id, CAST(count(DISTINCT schedule_id) AS BIGINT) AS leg_count, min(schedule_id) AS first_schedule_id,
+       string_agg(DISTINCT route_id, ',' ORDER BY route_id) AS routes
+FROM slv GROUP BY flight_id HAVING count(DISTINCT schedule_id) > 1
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -230,4 +384,12 @@ REFERENCE_SQL: dict[str, str] = {
     "active_subscriptions_by_product": ACTIVE_SUBSCRIPTIONS_BY_PRODUCT_SQL,
     "load_slv_customer": LOAD_SLV_CUSTOMER_SQL,
     "load_slv_data_product": LOAD_SLV_DATA_PRODUCT_SQL,
+    "load_slv_flight_operations": LOAD_SLV_FLIGHT_OPERATIONS_SQL,
+    "dq_gate_verdict": DQ_GATE_VERDICT_SQL,
+    "airline_on_time_monthly": AIRLINE_ON_TIME_MONTHLY_SQL,
+    "airport_departure_delays_daily": AIRPORT_DEPARTURE_DELAYS_DAILY_SQL,
+    "taxi_times_by_airport_monthly": TAXI_TIMES_BY_AIRPORT_MONTHLY_SQL,
+    "actuals_source_mix": ACTUALS_SOURCE_MIX_SQL,
+    "top_delayed_routes_monthly": TOP_DELAYED_ROUTES_MONTHLY_SQL,
+    "flight_id_collisions": FLIGHT_ID_COLLISIONS_SQL,
 }
