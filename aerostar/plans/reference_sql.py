@@ -371,6 +371,129 @@ SELECT flight_id, CAST(count(DISTINCT schedule_id) AS BIGINT) AS leg_count, min(
 FROM slv GROUP BY flight_id HAVING count(DISTINCT schedule_id) > 1
 """
 
+
+_RUN_TS = "TIMESTAMP '2024-04-01 02:00:00'"
+
+_SLV_AIRPORT = f"""
+WITH n AS (
+  SELECT coalesce({_norm('iata_code')}, {_norm('icao_code')}) AS airport_code, {_norm('iata_code')} AS iata_code,
+         {_norm('icao_code')} AS icao_code, airport_name, city, country, region,
+         nullif(trim(lat), '') AS lat_t, nullif(trim(lon), '') AS lon_t, timezone, source_system
+  FROM airport_master),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY airport_code ORDER BY icao_code ASC NULLS LAST,
+                                              airport_name ASC NULLS LAST) AS rn FROM n) WHERE rn = 1),
+slv AS (
+  SELECT airport_code, iata_code, icao_code, airport_name, city, country, region,
+         try_cast(lat_t AS DECIMAL(9,6)) AS latitude, try_cast(lon_t AS DECIMAL(9,6)) AS longitude, timezone,
+         source_system, lat_t, lon_t
+  FROM best)
+"""
+
+LOAD_SLV_AIRPORT_SQL = _SLV_AIRPORT + """
+SELECT airport_code, iata_code, icao_code, airport_name, city, country, region, latitude, longitude, timezone,
+       source_system,
+       NOT ((lat_t IS NOT NULL AND latitude IS NULL) OR (lon_t IS NOT NULL AND longitude IS NULL)
+            OR coalesce(latitude NOT BETWEEN -90 AND 90, false) OR coalesce(longitude NOT BETWEEN -180 AND 180, false))
+         AS dq_valid_flag
+FROM slv
+"""
+
+LOAD_DIM_AIRPORT_SQL = f"""
+WITH v AS ({LOAD_SLV_AIRPORT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY airport_code) AS INTEGER) AS airport_key, airport_code, airport_name, city,
+       country, region, iata_code, icao_code, latitude, longitude, timezone,
+       {_RUN_TS} AS dw_created_ts, {_RUN_TS} AS dw_updated_ts
+FROM v WHERE dq_valid_flag
+"""
+
+LOAD_SLV_ROUTE_SQL = f"""
+WITH n AS (
+  SELECT {_norm('origin')} AS o, {_norm('destination')} AS d, nullif(trim(distance_miles), '') AS dist, region,
+         route_type, {_norm('dom_intl_flag')} AS dom, source_system
+  FROM route_master),
+best AS (
+  SELECT * FROM (SELECT *, o || '-' || d AS route_id,
+                        row_number() OVER (PARTITION BY o || '-' || d ORDER BY dist ASC NULLS LAST, region, route_type,
+                                           dom, source_system) AS rn FROM n) WHERE rn = 1),
+apt AS (SELECT DISTINCT coalesce({_norm('iata_code')}, {_norm('icao_code')}) AS code FROM airport_master)
+SELECT route_id, o AS origin_airport_code, d AS destination_airport_code,
+       try_cast(dist AS DECIMAL(10,2)) AS route_distance_miles, region, route_type,
+       CASE dom WHEN 'D' THEN 'DOMESTIC' WHEN 'I' THEN 'INTERNATIONAL' END AS domestic_international, source_system,
+       (o IN (SELECT code FROM apt WHERE code IS NOT NULL) AND d IN (SELECT code FROM apt WHERE code IS NOT NULL)
+        AND NOT (dist IS NOT NULL AND try_cast(dist AS DECIMAL(10,2)) IS NULL)
+        AND NOT coalesce(try_cast(dist AS DECIMAL(10,2)) < 0, false)) IS TRUE AS dq_valid_flag
+FROM best
+"""
+
+LOAD_DIM_AIRLINE_SQL = f"""
+WITH v AS ({LOAD_SLV_AIRLINE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY airline_code) AS INTEGER) AS airline_key, airline_code, airline_name, country,
+       alliance, carrier_type, active_flag, source_system, {_RUN_TS} AS dw_created_ts, {_RUN_TS} AS dw_updated_ts
+FROM v WHERE dq_valid_flag
+"""
+
+LOAD_DIM_EVENT_TYPE_SQL = f"""
+WITH v AS ({LOAD_SLV_EVENT_TYPE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY event_type_code) AS INTEGER) AS event_type_key, event_type_code,
+       event_type_name, event_category, description, 'EVENT_REF' AS source_system,
+       {_RUN_TS} AS dw_created_ts, {_RUN_TS} AS dw_updated_ts
+FROM v WHERE dq_valid_flag
+"""
+
+LOAD_DIM_CUSTOMER_SQL = f"""
+WITH v AS ({LOAD_SLV_CUSTOMER_SQL})
+SELECT CAST(row_number() OVER (ORDER BY CAST(customer_id AS BIGINT)) AS INTEGER) AS customer_key, customer_id,
+       customer_name, customer_type, country, segment, active_flag,
+       {_RUN_TS} AS dw_created_ts, {_RUN_TS} AS dw_updated_ts
+FROM v WHERE dq_valid_flag
+"""
+
+LOAD_DIM_DATA_PRODUCT_SQL = f"""
+WITH v AS ({LOAD_SLV_DATA_PRODUCT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY CAST(product_code AS BIGINT)) AS INTEGER) AS product_key, product_code,
+       product_name, domain, delivery_type, active_flag, {_RUN_TS} AS dw_created_ts, {_RUN_TS} AS dw_updated_ts
+FROM v WHERE dq_valid_flag
+"""
+
+LOAD_DIM_ROUTE_SQL = f"""
+WITH r AS ({LOAD_SLV_ROUTE_SQL}), a AS ({LOAD_DIM_AIRPORT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY route_id) AS INTEGER) AS route_key, route_id,
+       ao.airport_key AS origin_airport_key, ad.airport_key AS destination_airport_key, r.route_distance_miles, r.region,
+       r.route_type, r.domestic_international, {_RUN_TS} AS dw_created_ts, {_RUN_TS} AS dw_updated_ts
+FROM r LEFT JOIN a ao ON r.origin_airport_code = ao.airport_code
+       LEFT JOIN a ad ON r.destination_airport_code = ad.airport_code
+WHERE r.dq_valid_flag
+"""
+
+LOAD_FACT_ROUTE_PERFORMANCE_SQL = _SLV_FLIGHTS + f"""
+, dr AS ({LOAD_DIM_ROUTE_SQL}),
+agg AS (
+  SELECT route_id, flight_date, count(*) AS fc, count(*) FILTER (WHERE delay_minutes > 15) AS dc,
+         count(*) FILTER (WHERE cancelled_flag) AS cc, sum(delay_minutes) AS sd, count(delay_minutes) AS nd
+  FROM slv WHERE dq_valid_flag GROUP BY 1, 2),
+keyed AS (
+  SELECT agg.*, CAST(strftime(flight_date, '%Y%m%d') AS INTEGER) AS date_key, dr.route_key FROM agg
+  LEFT JOIN dr USING (route_id))
+SELECT CAST(row_number() OVER (ORDER BY date_key, route_id) AS BIGINT) AS route_perf_key, route_id, date_key,
+       route_key, CAST(fc AS INTEGER) AS flight_count, CAST(dc AS INTEGER) AS delay_count,
+       CAST(cc AS INTEGER) AS cancel_count, {_half_up('sd', 'nd')} AS avg_delay_minutes,
+       {_half_up('(fc - dc) * 100', 'fc', 2, 5)} AS otp_percentage,
+       {_RUN_TS} AS dw_created_ts, {_RUN_TS} AS dw_updated_ts
+FROM keyed
+"""
+
+# Every pair of work orders on one aircraft, compared directly (the brute-force form of the date-bucketed join).
+OVERLAPPING_WORK_ORDERS_SQL = _SLV_MAINTENANCE.replace(
+    "SELECT h.work_order_id AS maintenance_id,",
+    "SELECT h.work_order_id AS maintenance_id, nullif(upper(replace(trim(h.tail_number), '-', '')), '') AS tail,"
+) + f"""
+SELECT a.tail AS tail_number, a.maintenance_id AS first_id, b.maintenance_id AS second_id,
+       {_half_up('epoch(least(a.e, b.e)) - epoch(greatest(a.s, b.s))', '3600')} AS overlap_hours
+FROM slv a JOIN slv b ON a.tail = b.tail AND a.maintenance_id < b.maintenance_id
+WHERE a.dq_valid_flag AND b.dq_valid_flag AND a.e IS NOT NULL AND b.e IS NOT NULL AND a.s < b.e AND b.s < a.e
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -392,4 +515,14 @@ REFERENCE_SQL: dict[str, str] = {
     "actuals_source_mix": ACTUALS_SOURCE_MIX_SQL,
     "top_delayed_routes_monthly": TOP_DELAYED_ROUTES_MONTHLY_SQL,
     "flight_id_collisions": FLIGHT_ID_COLLISIONS_SQL,
+    "load_slv_airport": LOAD_SLV_AIRPORT_SQL,
+    "load_slv_route": LOAD_SLV_ROUTE_SQL,
+    "load_dim_airline": LOAD_DIM_AIRLINE_SQL,
+    "load_dim_airport": LOAD_DIM_AIRPORT_SQL,
+    "load_dim_event_type": LOAD_DIM_EVENT_TYPE_SQL,
+    "load_dim_customer": LOAD_DIM_CUSTOMER_SQL,
+    "load_dim_data_product": LOAD_DIM_DATA_PRODUCT_SQL,
+    "load_dim_route": LOAD_DIM_ROUTE_SQL,
+    "load_fact_route_performance": LOAD_FACT_ROUTE_PERFORMANCE_SQL,
+    "overlapping_work_orders": OVERLAPPING_WORK_ORDERS_SQL,
 }
