@@ -29,7 +29,7 @@ def pivot_milestones(df: DataFrame, keys: Sequence[str], kind: str, ts: str, val
     return rows.groupBy(*keys).agg(*aggs)
 
 
-def rollup_details(df: DataFrame, key: str, kind: str, measures: Mapping[str, Column]) -> DataFrame:
+def rollup_details(df: DataFrame, key: str, measures: Mapping[str, Column]) -> DataFrame:
     """One row per parent key from its detail lines; ``measures`` are aggregate expressions."""
     return df.groupBy(key).agg(*[m.alias(n) for n, m in measures.items()])
 

@@ -15,7 +15,8 @@ from aerostar.contracts import GOLD
 from aerostar.functions import expressions as X
 from aerostar.operators.conform import dq_gate, filter_valid
 from aerostar.operators.consolidate import concat_sources
-from aerostar.operators.lookups import lookup_as_of, lookup_key, lookup_roles, lookup_route, match_history
+from aerostar.operators.lookups import (link_parent_fact, lookup_as_of, lookup_key, lookup_roles, lookup_route,
+                                       match_history, operator_as_of)
 from aerostar.operators.merge import (ACTION, INSERT, assign_surrogate_keys, latest_per_key, max_key, merge_upsert)
 
 DELAY_THRESHOLD = 15
@@ -176,7 +177,7 @@ EVENT_COLUMNS = GOLD["fact_flight_events"].names
 def event_fact_rows(slv_events: DataFrame, fact_flights: DataFrame, dim_event_type: DataFrame) -> DataFrame:
     """Valid events with their flight, event type and date keys; the flight key is NULL until the flight loads."""
     ev = filter_valid(slv_events)
-    ev = lookup_key(ev, fact_flights.select("flight_id", "flight_key"), {"flight_id": "flight_id"}, "flight_key")
+    ev = link_parent_fact(ev, fact_flights.select("flight_id", "flight_key"), "flight_id", "flight_key")
     ev = lookup_key(ev, dim_event_type, {"event_type_code": "event_type_code"}, "event_type_key")
     return ev.withColumn("date_key", X.date_key("event_timestamp")).select(
         "event_id", "flight_id", "flight_key", "event_type_key", "date_key", "event_timestamp", "producer_system",
@@ -296,8 +297,7 @@ def utilization_rows(slv_flights: DataFrame, slv_maint: DataFrame, dim_aircraft:
     day = day.withColumn("available_hours", (
         F.lit(HOURS_PER_DAY).cast("decimal(10,2)") - F.coalesce("utilization_hours", zero)
         - F.coalesce("maintenance_hours", zero) - F.coalesce("ground_hours", zero)).cast("decimal(10,2)"))
-    day = lookup_as_of(day, dim_aircraft, "tail_number", "flight_date", "aircraft_key",
-                       extra={"operator_airline_key": "operator_airline_key"})
+    day = operator_as_of(day, dim_aircraft, "tail_number", "flight_date")
     day = day.withColumn("date_key", X.date_key("flight_date"))
     day = assign_surrogate_keys(day, "utilization_key", ["date_key", "tail_number"], start_after)
     ts = F.lit(run_ts).cast("timestamp_ntz")

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from aerostar.contracts import SILVER
 from aerostar.functions import expressions as X
 from aerostar.operators.conform import cast_to_contract, flag_rejects, out_of_range, validate_references
-from aerostar.operators.consolidate import coalesce_with_source, pivot_milestones, resolve_code, top_contributor
+from aerostar.operators.consolidate import (coalesce_with_source, consolidate_feeds, join_header_details,
+                                            pivot_milestones, resolve_code, rollup_details, top_contributor)
 from aerostar.operators.merge import latest_by_max, latest_per_key
 from aerostar.sources.feeds import Feeds
 
@@ -284,7 +285,7 @@ def slv_flight_operations(feeds: Feeds, airlines: DataFrame, airports: DataFrame
     legs = latest_schedule_legs(feeds)
     milestones = ooooi_milestones(feeds)
     trackers = tracker_per_leg(resolve_tracker_flights(feeds, airlines, legs))
-    df = legs.join(milestones, LEG_KEYS, "left").join(trackers, LEG_KEYS, "left")
+    df = consolidate_feeds(legs, [milestones, trackers], LEG_KEYS)
     fa, fr = F.col("_trk_flightaware"), F.col("_trk_fr24")
     flown = ~F.col("cancelled_flag")
     dep, dep_src = coalesce_with_source([(F.col("out_ts"), OOOOI), (fa["dep"], PROVIDERS[0]), (fr["dep"], PROVIDERS[1])])
@@ -361,10 +362,10 @@ def slv_aircraft_maintenance(feeds: Feeds, run_ts) -> DataFrame:
     lines = feeds("mro_lines").dropDuplicates(["line_id"])
     kind = X.norm_code("line_type")
     lines = lines.withColumns({"_kind": kind, "_hours": X.parse_decimal("labor_hours", 10, 2)})
-    rollup = lines.groupBy("work_order_id").agg(
-        F.sum(F.when(F.col("_kind") == "LABOR", F.col("_hours"))).alias("total_labor_hours"),
-        F.count_if(F.col("_kind") == "PART").alias("parts_count"),
-        F.count_if(F.col("_kind") == "DISCREPANCY").alias("discrepancy_count"))
+    rollup = rollup_details(lines, "work_order_id", {
+        "total_labor_hours": F.sum(F.when(F.col("_kind") == "LABOR", F.col("_hours"))),
+        "parts_count": F.count_if(F.col("_kind") == "PART"),
+        "discrepancy_count": F.count_if(F.col("_kind") == "DISCREPANCY")})
     tech = top_contributor(lines.where(F.col("_kind") == "LABOR"), "work_order_id", "technician_id", "_hours",
                            "primary_technician_id")
     start = X.parse_timestamp("open_ts", X.SPACE_SECONDS)
@@ -374,7 +375,7 @@ def slv_aircraft_maintenance(feeds: Feeds, run_ts) -> DataFrame:
         X.normalize_identifier("tail_number").alias("tail_number"), F.col("wo_type_cd").alias("maintenance_type"),
         start.alias("maintenance_start_ts"), end.alias("maintenance_end_ts"),
         X.norm_code("station_code").alias("station_code"), F.lit("MRO").alias("source_system"))
-    df = df.join(rollup, "work_order_id", "left").join(tech, "work_order_id", "left")
+    df = join_header_details(df, [rollup, tech], "work_order_id")
     df = df.withColumns({
         "downtime_hours": X.hours_between("maintenance_start_ts", "maintenance_end_ts"),
         "parts_count": F.coalesce(F.col("parts_count"), F.lit(0)),

@@ -1,4 +1,7 @@
-"""Small worked cases for the operators, each with inputs the test builds itself."""
+"""Small worked cases for the operators, each with inputs the test builds itself.
+
+All airlines, airports, flights, work orders and messages below are made up for the tests.
+"""
 
 from __future__ import annotations
 
