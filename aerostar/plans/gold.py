@@ -112,13 +112,15 @@ def flight_fact_source(slv_flights: DataFrame, dims: dict[str, DataFrame], polic
 
     A flight whose date is missing from the calendar raises :class:`MissingDateKeyError` before anything is written.
     """
-    src = dedup_flights(dq_gate(slv_flights, policy=policy), mode)
-    src = src.withColumn("_dk", X.date_key("flight_date"))
-    src = lookup_key(src, dims["dim_date"], {"_dk": "date_key"}, "date_key")
+    gated = dq_gate(slv_flights, policy=policy)
     if check_dates:
-        missing = src.where(F.col("date_key").isNull()).limit(1).count()
-        if missing:
+        # Only the distinct flight dates are compared with the calendar, before any dedup or lookup.
+        days = gated.select(X.date_key("flight_date").alias("date_key")).distinct()
+        if days.join(dims["dim_date"].select("date_key"), "date_key", "left_anti").limit(1).count():
             raise MissingDateKeyError("flights with a date that is not in dim_date")
+    src = dedup_flights(gated, mode)
+    src = src.withColumn("_dk", X.date_key("flight_date"))
+    src = lookup_key(src, dims["dim_date"], {"_dk": "date_key"}, "date_key")
     src = lookup_key(src, dims["dim_airline"], {"carrier_code": "airline_code"}, "airline_key")
     src = lookup_roles(src, dims["dim_airport"], "airport_code", "airport_key",
                        {"origin_airport_key": "origin_airport_code",

@@ -223,13 +223,15 @@ class Warehouse:
     # -- other facts ------------------------------------------------------------------------------------------------
     def load_events(self, fact_flights: DataFrame | None = None, target: str = "fact_flight_events",
                     slv_events: DataFrame | None = None, run_ts=None) -> int:
-        """Append events whose id is new to the event fact; returns the number appended."""
+        """Append events whose id is new to the event fact; returns the number appended (counted during the
+        write)."""
         rows = G.event_fact_rows(slv_events if slv_events is not None else self.silver("slv_flight_events"),
                                  fact_flights if fact_flights is not None else self.flights(),
                                  self.dim("dim_event_type"))
         new = G.append_events(self.gold_or_empty(target), rows, run_ts or self.run_ts)
-        self.store.append(target, new)
-        return 0
+        observed, obs = observed_counts(new.withColumn(ACTION, F.lit("INSERT")), f"{target}_append")
+        self.store.append(target, observed.drop(ACTION))
+        return int(obs.get.get("rows_inserted") or 0)
 
     def events(self) -> DataFrame:
         return self._ensure("fact_flight_events", self.load_events)
@@ -343,7 +345,9 @@ class Warehouse:
         def wrap(target: str, fn: Callable[[], object]) -> None:
             def run() -> tuple[int, int]:
                 out = fn()
-                return out if isinstance(out, tuple) else (self.store.read(target).count(), 0)
+                if isinstance(out, tuple):
+                    return out
+                return (out, 0) if isinstance(out, int) else (self.store.read(target).count(), 0)
             audited_load(self.store, audit_table, target, f"load_{target}", run)
 
         wrap("fact_flight_events", self.load_events)
