@@ -27,6 +27,12 @@ def _half_up(num: str, den: str, scale: int = 2, precision: int = 10) -> str:
             f" AS DECIMAL(38,0)) / {f} AS DECIMAL({precision},{scale})) END")
 
 
+def _reasons(*checks: tuple[str, str]) -> str:
+    """``;``-joined labels of the checks that hold, NULL when none does (the Silver reject reason)."""
+    parts = ", ".join(f"CASE WHEN coalesce({cond}, false) THEN '{label}' END" for cond, label in checks)
+    return f"nullif(concat_ws(';', {parts}), '')"
+
+
 LATEST_SCHEDULE_LEGS_SQL = f"""
 WITH ranked AS (
   SELECT *, count(*) OVER (PARTITION BY schedule_id) AS versions,
@@ -80,9 +86,11 @@ typed AS (
                  WHEN ctype IN ('CHT', 'CHARTER', 'H') THEN 'CHARTER' END AS carrier_type
   FROM best)
 SELECT airline_code, iata_code, icao_code, airline_name, country, alliance, carrier_type,
-       (status IS NULL OR status = 'ACTIVE') AS active_flag, source_system,
-       NOT (length(airline_name) > 200 OR (ctype IS NOT NULL AND carrier_type IS NULL)) AS dq_valid_flag
-FROM typed
+       (status IS NULL OR status = 'ACTIVE') AS active_flag, source_system, reason IS NULL AS dq_valid_flag,
+       reason AS dq_reject_reason
+FROM (SELECT *, {_reasons(("length(airline_name) > 200", "airline_name longer than 200"),
+                          ("ctype IS NOT NULL AND carrier_type IS NULL", "unmapped carrier_type_code"))} AS reason
+      FROM typed)
 """
 
 LOAD_SLV_EVENT_TYPE_SQL = f"""
@@ -92,10 +100,10 @@ WITH best AS (
                                            ORDER BY updated_at DESC NULLS LAST, event_type_name DESC NULLS LAST) AS rn
                  FROM event_type_ref) WHERE rn = 1)
 SELECT code AS event_type_code, event_type_name, event_category, description,
-       ({_norm('active')} IS NULL OR {_norm('active')} = 'Y') AS active_flag,
-       NOT (coalesce(length(event_type_name) > 200, false) OR coalesce(length(description) > 1000, false))
-         AS dq_valid_flag
-FROM best
+       ({_norm('active')} IS NULL OR {_norm('active')} = 'Y') AS active_flag, reason IS NULL AS dq_valid_flag,
+       reason AS dq_reject_reason
+FROM (SELECT *, {_reasons(("length(event_type_name) > 200", "event_type_name longer than 200"),
+                          ("length(description) > 1000", "description longer than 1000"))} AS reason FROM best)
 """
 
 _SLV_HISTORY = f"""
@@ -390,13 +398,13 @@ slv AS (
   FROM best)
 """
 
-LOAD_SLV_AIRPORT_SQL = _SLV_AIRPORT + """
+LOAD_SLV_AIRPORT_SQL = _SLV_AIRPORT + f"""
 SELECT airport_code, iata_code, icao_code, airport_name, city, country, region, latitude, longitude, timezone,
-       source_system,
-       NOT ((lat_t IS NOT NULL AND latitude IS NULL) OR (lon_t IS NOT NULL AND longitude IS NULL)
-            OR coalesce(latitude NOT BETWEEN -90 AND 90, false) OR coalesce(longitude NOT BETWEEN -180 AND 180, false))
-         AS dq_valid_flag
-FROM slv
+       source_system, reason IS NULL AS dq_valid_flag, reason AS dq_reject_reason
+FROM (SELECT *, {_reasons(("lat_t IS NOT NULL AND latitude IS NULL", "unparsable latitude"),
+                          ("lon_t IS NOT NULL AND longitude IS NULL", "unparsable longitude"),
+                          ("latitude NOT BETWEEN -90 AND 90", "latitude out of range"),
+                          ("longitude NOT BETWEEN -180 AND 180", "longitude out of range"))} AS reason FROM slv)
 """
 
 LOAD_DIM_AIRPORT_SQL = f"""
@@ -420,10 +428,12 @@ apt AS (SELECT DISTINCT coalesce({_norm('iata_code')}, {_norm('icao_code')}) AS
 SELECT route_id, o AS origin_airport_code, d AS destination_airport_code,
        try_cast(dist AS DECIMAL(10,2)) AS route_distance_miles, region, route_type,
        CASE dom WHEN 'D' THEN 'DOMESTIC' WHEN 'I' THEN 'INTERNATIONAL' END AS domestic_international, source_system,
-       (o IN (SELECT code FROM apt WHERE code IS NOT NULL) AND d IN (SELECT code FROM apt WHERE code IS NOT NULL)
-        AND NOT (dist IS NOT NULL AND try_cast(dist AS DECIMAL(10,2)) IS NULL)
-        AND NOT coalesce(try_cast(dist AS DECIMAL(10,2)) < 0, false)) IS TRUE AS dq_valid_flag
-FROM best
+       reason IS NULL AS dq_valid_flag, reason AS dq_reject_reason
+FROM (SELECT *, {_reasons(
+        ("NOT coalesce(o IN (SELECT code FROM apt WHERE code IS NOT NULL), false)", "unknown origin airport"),
+        ("NOT coalesce(d IN (SELECT code FROM apt WHERE code IS NOT NULL), false)", "unknown destination airport"),
+        ("dist IS NOT NULL AND try_cast(dist AS DECIMAL(10,2)) IS NULL", "unparsable distance"),
+        ("try_cast(dist AS DECIMAL(10,2)) < 0", "negative distance"))} AS reason FROM best)
 """
 
 LOAD_DIM_AIRLINE_SQL = f"""
@@ -494,6 +504,47 @@ FROM slv a JOIN slv b ON a.tail = b.tail AND a.maintenance_id < b.maintenance_id
 WHERE a.dq_valid_flag AND b.dq_valid_flag AND a.e IS NOT NULL AND b.e IS NOT NULL AND a.s < b.e AND b.s < a.e
 """
 
+
+_SLV_EVENTS = f"""
+WITH ok AS (
+  SELECT * FROM flight_messages WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY published_at ASC NULLS LAST,
+                                              payload ASC) AS rn FROM ok) WHERE rn = 1),
+p AS (
+  SELECT message_id, published_at,
+         coalesce(json_type(payload, '$.flight'), 'NULL') <> 'NULL' AS has_flight,
+         json_extract_string(payload, '$.flight.carrier') AS fc, json_extract_string(payload, '$.flight.number') AS fn,
+         json_extract_string(payload, '$.flight.date') AS fd, json_extract_string(payload, '$.type') AS typ,
+         try_strptime(trim(json_extract_string(payload, '$.ts')), '%Y-%m-%dT%H:%M:%SZ') AS ts,
+         json_extract_string(payload, '$.producer') AS producer_system,
+         json_extract_string(payload, '$.consumer') AS consumer_system,
+         CASE WHEN json_type(payload, '$.bytes') IN ('BIGINT', 'UBIGINT') THEN json_extract(payload, '$.bytes')::BIGINT
+         END AS bytes,
+         CASE WHEN json_type(payload, '$.count') IN ('BIGINT', 'UBIGINT') THEN json_extract(payload, '$.count')::BIGINT
+         END AS cnt
+  FROM best),
+et AS (SELECT DISTINCT {_norm('event_type_code')} AS code FROM event_type_ref),
+slv AS (
+  SELECT message_id AS event_id,
+         CASE WHEN has_flight THEN md5(concat_ws('|', coalesce({_norm('fc')}, '~'), coalesce({_num('fn')}, '~'),
+                                                coalesce(trim(fd), '~'))) END AS flight_id,
+         {_norm('typ')} AS event_type_code, coalesce(ts, published_at) AS event_timestamp, producer_system,
+         consumer_system, CAST(bytes AS INTEGER) AS message_size_bytes, CAST(coalesce(cnt, 1) AS INTEGER) AS event_count,
+         ({_norm('typ')} IN (SELECT code FROM et WHERE code IS NOT NULL) AND ts IS NOT NULL) IS TRUE AS dq_valid_flag
+  FROM p)
+"""
+
+LOAD_SLV_FLIGHT_EVENTS_SQL = _SLV_EVENTS + "SELECT * FROM slv"
+
+MESSAGE_BUS_TRAFFIC_SQL = _SLV_EVENTS + f"""
+SELECT producer_system, consumer_system, CAST(count(*) AS BIGINT) AS messages,
+       CAST(sum(message_size_bytes) AS BIGINT) AS bytes,
+       {_half_up('sum(message_size_bytes)', 'count(message_size_bytes)', 2, 12)} AS avg_bytes,
+       CAST(count(flight_id) AS BIGINT) AS with_flight
+FROM slv WHERE dq_valid_flag GROUP BY 1, 2
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -525,4 +576,6 @@ REFERENCE_SQL: dict[str, str] = {
     "load_dim_route": LOAD_DIM_ROUTE_SQL,
     "load_fact_route_performance": LOAD_FACT_ROUTE_PERFORMANCE_SQL,
     "overlapping_work_orders": OVERLAPPING_WORK_ORDERS_SQL,
+    "load_slv_flight_events": LOAD_SLV_FLIGHT_EVENTS_SQL,
+    "message_bus_traffic": MESSAGE_BUS_TRAFFIC_SQL,
 }
