@@ -545,6 +545,149 @@ SELECT producer_system, consumer_system, CAST(count(*) AS BIGINT) AS messages,
 FROM slv WHERE dq_valid_flag GROUP BY 1, 2
 """
 
+
+# The Type 2 aircraft dimension after every registry extract, stated without a loop: per tail, each valid extract
+# either opens a version (first appearance, or a different operator) or overwrites the current one.
+LOAD_DIM_AIRCRAFT_SQL = f"""
+WITH air AS (SELECT airline_code, iata_code, icao_code, dq_valid_flag FROM ({LOAD_SLV_AIRLINE_SQL})),
+cand AS (
+  SELECT airline_code AS cand, airline_code AS std, 0 AS prio FROM air
+  UNION ALL SELECT iata_code, airline_code, 1 FROM air UNION ALL SELECT icao_code, airline_code, 2 FROM air),
+res AS (
+  SELECT cand, std FROM (SELECT *, row_number() OVER (PARTITION BY cand ORDER BY prio, std) AS rn FROM cand
+                         WHERE cand IS NOT NULL) WHERE rn = 1),
+dim_airline AS (
+  SELECT airline_code, CAST(row_number() OVER (ORDER BY airline_code) AS INTEGER) AS airline_key FROM air
+  WHERE dq_valid_flag),
+reg AS (
+  SELECT * FROM (
+    SELECT snapshot_date, nullif(upper(replace(trim(tail_number), '-', '')), '') AS tail, aircraft_type, manufacturer,
+           serial_number, nullif(trim(delivery_dt), '') AS deliv, nullif(trim(retirement_dt), '') AS retire,
+           {_norm('operator_code')} AS op_raw,
+           row_number() OVER (PARTITION BY snapshot_date, nullif(upper(replace(trim(tail_number), '-', '')), '')
+                              ORDER BY serial_number ASC NULLS LAST, aircraft_type, manufacturer, delivery_dt,
+                                       retirement_dt, operator_code, registry_country) AS rn
+    FROM aircraft_registry) WHERE rn = 1),
+typed AS (
+  SELECT reg.*, coalesce(try_strptime(deliv, '%Y-%m-%d'), try_strptime(deliv, '%m/%d/%Y'))::DATE AS delivery_date,
+         coalesce(try_strptime(retire, '%Y-%m-%d'), try_strptime(retire, '%m/%d/%Y'))::DATE AS retirement_date,
+         res.std AS op_code
+  FROM reg LEFT JOIN res ON reg.op_raw = res.cand),
+v AS (
+  SELECT tail, snapshot_date, aircraft_type, manufacturer, CAST(year(delivery_date) AS SMALLINT) AS delivery_year,
+         CAST(year(retirement_date) AS SMALLINT) AS retirement_year, op_code
+  FROM typed
+  WHERE NOT ((deliv IS NOT NULL AND delivery_date IS NULL) OR (retire IS NOT NULL AND retirement_date IS NULL)
+             OR (op_raw IS NOT NULL AND op_code IS NULL))),
+seq AS (
+  SELECT *, lag(op_code) OVER w AS prev_op, row_number() OVER w AS k FROM v
+  WINDOW w AS (PARTITION BY tail ORDER BY snapshot_date)),
+grp AS (
+  SELECT *, sum(CASE WHEN k = 1 OR op_code IS DISTINCT FROM prev_op THEN 1 ELSE 0 END)
+              OVER (PARTITION BY tail ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING) AS ver
+  FROM seq),
+vers AS (
+  SELECT tail, ver, min(snapshot_date) AS start, arg_max_null(aircraft_type, snapshot_date) AS aircraft_type,
+         arg_max_null(manufacturer, snapshot_date) AS manufacturer, arg_max_null(delivery_year, snapshot_date) AS delivery_year,
+         arg_max_null(retirement_year, snapshot_date) AS retirement_year, arg_max_null(op_code, snapshot_date) AS op_code
+  FROM grp GROUP BY tail, ver),
+keyed AS (
+  SELECT vers.*,
+         (SELECT count(*) FROM vers v2 WHERE v2.start < vers.start)
+           + row_number() OVER (PARTITION BY start ORDER BY tail) AS aircraft_key,
+         lead(start) OVER (PARTITION BY tail ORDER BY start) AS next_start
+  FROM vers)
+SELECT CAST(aircraft_key AS INTEGER) AS aircraft_key, tail AS tail_number, aircraft_type, manufacturer, delivery_year,
+       retirement_year, a.airline_key AS operator_airline_key, start AS effective_start_date,
+       CAST(next_start - INTERVAL 1 DAY AS DATE) AS effective_end_date, next_start IS NULL AS is_current_flag,
+       {_RUN_TS} AS dw_created_ts, {_RUN_TS} AS dw_updated_ts
+FROM keyed LEFT JOIN dim_airline a ON keyed.op_code = a.airline_code
+"""
+
+
+_FACT_KEYS = ("date_key", "airline_key", "aircraft_key", "route_key", "origin_airport_key", "destination_airport_key",
+              "schedule_id")
+
+# The flight fact after one load into an empty target: valid rows, newest per flight id, six lookups, ranked keys.
+_FACT_FLIGHTS = _SLV_FLIGHTS + f"""
+, dd AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY updated_ts DESC NULLS LAST,
+                                              schedule_id DESC NULLS LAST) AS rn
+                 FROM slv WHERE dq_valid_flag) WHERE rn = 1),
+dal AS ({LOAD_DIM_AIRLINE_SQL}), dap AS ({LOAD_DIM_AIRPORT_SQL}), drt AS ({LOAD_DIM_ROUTE_SQL}),
+dac AS ({LOAD_DIM_AIRCRAFT_SQL}),
+k AS (
+  SELECT dd.*, CAST(strftime(dd.flight_date, '%Y%m%d') AS INTEGER) AS date_key, dal.airline_key,
+         ao.airport_key AS origin_airport_key, ad.airport_key AS destination_airport_key, drt.route_key,
+         ac.aircraft_key
+  FROM dd LEFT JOIN dal ON dd.carrier_code = dal.airline_code
+          LEFT JOIN dap ao ON dd.origin_airport_code = ao.airport_code
+          LEFT JOIN dap ad ON dd.destination_airport_code = ad.airport_code
+          LEFT JOIN drt ON dd.route_id = drt.route_id
+          LEFT JOIN dac ac ON dd.tail_number = ac.tail_number AND dd.flight_date >= ac.effective_start_date
+                          AND dd.flight_date <= coalesce(ac.effective_end_date, DATE '9999-12-31')),
+fact AS (
+  SELECT CAST(row_number() OVER (ORDER BY date_key, flight_id) AS BIGINT) AS flight_key, flight_id, date_key,
+         airline_key, aircraft_key, route_key, origin_airport_key, destination_airport_key, schedule_id,
+         scheduled_departure_ts, actual_departure_ts, scheduled_arrival_ts, actual_arrival_ts, delay_minutes,
+         taxi_out_minutes, taxi_in_minutes, flight_distance_miles, block_hours, cancelled_flag, diverted_flag,
+         {_RUN_TS} AS dw_created_ts, {_RUN_TS} AS dw_updated_ts, tail_number, flight_date
+  FROM k)
+"""
+
+LOAD_FACT_FLIGHT_OPERATIONS_SQL = _FACT_FLIGHTS + """
+SELECT flight_key, flight_id, date_key, airline_key, aircraft_key, route_key, origin_airport_key,
+       destination_airport_key, schedule_id, scheduled_departure_ts, actual_departure_ts, scheduled_arrival_ts,
+       actual_arrival_ts, delay_minutes, taxi_out_minutes, taxi_in_minutes, flight_distance_miles, block_hours,
+       cancelled_flag, diverted_flag, dw_created_ts, dw_updated_ts
+FROM fact
+"""
+
+NULL_KEY_PROFILE_SQL = _FACT_FLIGHTS + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+    f"CAST(count(*) AS BIGINT) AS row_count FROM fact" for c in _FACT_KEYS)
+
+ASSERT_NOT_NULL_SQL = _FACT_FLIGHTS + " UNION ALL ".join(
+    f"SELECT 'fact_flight_operations' AS table_name, '{c}' AS column_name, "
+    f"CASE WHEN count(*) FILTER (WHERE {c} IS NULL) = 0 THEN 'PASS' ELSE 'FAIL: ' || "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS VARCHAR) || ' NULL(s) found in fact_flight_operations.{c}' END "
+    f"AS result FROM fact"
+    for c in ("date_key", "airline_key", "origin_airport_key", "destination_airport_key", "route_key", "aircraft_key",
+              "schedule_id"))
+
+FACT_FLIGHTS_UNKNOWN_MEMBER_SQL = _FACT_FLIGHTS + """
+SELECT flight_id, coalesce(airline_key, -1) AS airline_key, coalesce(aircraft_key, -1) AS aircraft_key,
+       coalesce(route_key, -1) AS route_key, coalesce(origin_airport_key, -1) AS origin_airport_key,
+       coalesce(destination_airport_key, -1) AS destination_airport_key
+FROM fact
+"""
+
+AIRCRAFT_AS_OF_MISSES_SQL = _FACT_FLIGHTS + """
+, firsts AS (SELECT tail_number, min(effective_start_date) AS first_start FROM dac GROUP BY 1)
+SELECT dd.flight_id, dd.tail_number, dd.flight_date,
+       CASE WHEN f.first_start IS NULL THEN 'UNKNOWN_TAIL' WHEN dd.flight_date < f.first_start
+            THEN 'BEFORE_FIRST_VERSION' ELSE 'GAP' END AS reason
+FROM dd LEFT JOIN firsts f ON dd.tail_number = f.tail_number
+WHERE dd.tail_number IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM dac WHERE dac.tail_number = dd.tail_number AND dd.flight_date >= dac.effective_start_date
+                      AND dd.flight_date <= coalesce(dac.effective_end_date, DATE '9999-12-31'))
+"""
+
+LOAD_FACT_FLIGHT_EVENTS_SQL = _FACT_FLIGHTS.replace("WITH\nlegs AS (", "WITH\nevsrc AS (" + _SLV_EVENTS.replace(
+    "slv AS (", "slv_ev AS (") + " SELECT * FROM slv_ev),\nlegs AS (", 1) + f"""
+, det AS ({LOAD_DIM_EVENT_TYPE_SQL}),
+ev AS (
+  SELECT e.*, fact.flight_key, det.event_type_key,
+         CAST(strftime(e.event_timestamp, '%Y%m%d') AS INTEGER) AS date_key
+  FROM evsrc e LEFT JOIN fact ON e.flight_id = fact.flight_id
+               LEFT JOIN det ON e.event_type_code = det.event_type_code
+  WHERE e.dq_valid_flag)
+SELECT CAST(row_number() OVER (ORDER BY date_key, event_id) AS BIGINT) AS event_key, event_id, flight_key,
+       event_type_key, date_key, event_timestamp, producer_system, consumer_system, message_size_bytes, event_count,
+       {_RUN_TS} AS dw_created_ts, {_RUN_TS} AS dw_updated_ts
+FROM ev
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -578,4 +721,11 @@ REFERENCE_SQL: dict[str, str] = {
     "overlapping_work_orders": OVERLAPPING_WORK_ORDERS_SQL,
     "load_slv_flight_events": LOAD_SLV_FLIGHT_EVENTS_SQL,
     "message_bus_traffic": MESSAGE_BUS_TRAFFIC_SQL,
+    "load_dim_aircraft": LOAD_DIM_AIRCRAFT_SQL,
+    "load_fact_flight_operations": LOAD_FACT_FLIGHT_OPERATIONS_SQL,
+    "null_key_profile": NULL_KEY_PROFILE_SQL,
+    "assert_not_null": ASSERT_NOT_NULL_SQL,
+    "fact_flights_unknown_member": FACT_FLIGHTS_UNKNOWN_MEMBER_SQL,
+    "aircraft_as_of_misses": AIRCRAFT_AS_OF_MISSES_SQL,
+    "load_fact_flight_events": LOAD_FACT_FLIGHT_EVENTS_SQL,
 }
