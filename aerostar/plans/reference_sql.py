@@ -688,6 +688,108 @@ SELECT CAST(row_number() OVER (ORDER BY date_key, event_id) AS BIGINT) AS event_
 FROM ev
 """
 
+
+def _with(base: str, name: str, body: str) -> str:
+    """Prefix a WITH statement with one more named query (``body`` is a complete statement)."""
+    head, rest = base.split("WITH", 1)
+    return f"{head}WITH {name} AS ({body}),{rest}"
+
+
+LOAD_FACT_FLIGHT_HISTORY_SQL = _with(_FACT_FLIGHTS, "hist", LOAD_SLV_FLIGHT_HISTORY_SQL) + f"""
+, uniq AS (
+  SELECT airline_key, route_key, date_key, min(flight_key) AS flight_key FROM fact
+  WHERE airline_key IS NOT NULL AND route_key IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) = 1),
+h AS (
+  SELECT hist.*, dal.airline_key, drt.route_key, CAST(strftime(hist.flight_date, '%Y%m%d') AS INTEGER) AS date_key
+  FROM hist LEFT JOIN dal ON hist.carrier_code = dal.airline_code LEFT JOIN drt ON hist.route_id = drt.route_id
+  WHERE hist.dq_valid_flag)
+SELECT CAST(row_number() OVER (ORDER BY h.date_key, history_id) AS BIGINT) AS history_key, history_id, u.flight_key,
+       h.airline_key, h.route_key, h.date_key, delay_minutes, cancelled_flag, load_factor, data_source,
+       {_RUN_TS} AS dw_created_ts, {_RUN_TS} AS dw_updated_ts
+FROM h LEFT JOIN uniq u ON h.airline_key = u.airline_key AND h.route_key = u.route_key AND h.date_key = u.date_key
+"""
+
+LOAD_FACT_PRODUCT_SUBSCRIPTIONS_SQL = _SLV_SUBSCRIPTION + f"""
+, dc AS ({LOAD_DIM_CUSTOMER_SQL}), dp AS ({LOAD_DIM_DATA_PRODUCT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY subscription_id) AS BIGINT) AS subscription_key, subscription_id,
+       dc.customer_key, dp.product_key, start_date, end_date, subscription_tier, subscription_status,
+       {_RUN_TS} AS dw_created_ts, {_RUN_TS} AS dw_updated_ts
+FROM slv LEFT JOIN dc ON slv.customer_id = dc.customer_id LEFT JOIN dp ON slv.product_code = dp.product_code
+WHERE slv.dq_valid_flag
+"""
+
+EVENT_VOLUME_DAILY_SQL = f"""
+WITH ef AS ({LOAD_FACT_FLIGHT_EVENTS_SQL}), det AS ({LOAD_DIM_EVENT_TYPE_SQL})
+SELECT det.event_type_code, ef.date_key, CAST(count(*) AS BIGINT) AS messages,
+       CAST(sum(event_count) AS BIGINT) AS events, CAST(sum(message_size_bytes) AS BIGINT) AS bytes,
+       CAST(count(flight_key) AS BIGINT) AS linked
+FROM ef LEFT JOIN det ON ef.event_type_key = det.event_type_key GROUP BY 1, 2
+"""
+
+DELAY_NOTICE_COVERAGE_SQL = _with(_with(_FACT_FLIGHTS, "ef", LOAD_FACT_FLIGHT_EVENTS_SQL), "det2",
+                                  LOAD_DIM_EVENT_TYPE_SQL) + f"""
+, noticed AS (
+  SELECT DISTINCT flight_key FROM ef JOIN det2 ON ef.event_type_key = det2.event_type_key
+  WHERE det2.event_type_code = 'DELAY_NOTE' AND flight_key IS NOT NULL),
+d AS (
+  SELECT dal.airline_code, CAST(date_trunc('month', strptime(CAST(fact.date_key AS VARCHAR), '%Y%m%d')) AS DATE)
+           AS month, n.flight_key IS NOT NULL AS hit
+  FROM fact LEFT JOIN dal ON fact.airline_key = dal.airline_key LEFT JOIN noticed n ON fact.flight_key = n.flight_key
+  WHERE fact.delay_minutes > 15)
+SELECT airline_code, month, CAST(count(*) AS BIGINT) AS delayed_flights,
+       CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS noticed,
+       {_half_up('count(*) FILTER (WHERE hit) * 100', 'count(*)', 2, 5)} AS coverage_pct
+FROM d GROUP BY 1, 2
+"""
+
+_TRACKERS = _SLV_FLIGHTS.split("tp AS (", 1)[0].rstrip().rstrip(",") + "\n"
+
+RESOLVE_TRACKER_FLIGHTS_SQL = _TRACKERS + """
+SELECT t0.provider,
+       CASE WHEN i.c IS NOT NULL THEN i.c WHEN u.c IS NOT NULL THEN u.c END AS carrier_code,
+       CASE WHEN i.c IS NOT NULL THEN """ + _num("substr(t0.cs, 4)") + """ WHEN u.c IS NOT NULL THEN u.n END
+         AS flight_number,
+       t0.d AS flight_date, t0.tail AS tail_number, t0.dep AS departure_ts, t0.arr AS arrival_ts, t0.tout AS taxi_out,
+       t0.tin AS taxi_in,
+       CASE WHEN i.c IS NOT NULL THEN 'CALLSIGN' WHEN u.c IS NOT NULL THEN 'TAIL' ELSE 'NONE' END AS resolved_by
+FROM t0 LEFT JOIN icao1 i ON substr(t0.cs, 1, 3) = i.icao_code
+        LEFT JOIN ul u ON t0.tail = u.tail_number AND t0.d = u.flight_date
+"""
+
+UNRESOLVED_TRACKER_ROWS_SQL = _TRACKERS + """
+, lk AS (SELECT DISTINCT carrier_code, flight_number, flight_date FROM legs),
+r AS (
+  SELECT t0.provider,
+         CASE WHEN i.c IS NULL AND u.c IS NULL THEN 'UNRESOLVED'
+              WHEN NOT EXISTS (SELECT 1 FROM lk WHERE lk.carrier_code = coalesce(i.c, u.c)
+                               AND lk.flight_number = CASE WHEN i.c IS NOT NULL THEN """ + _num("substr(t0.cs, 4)") + \
+    """ ELSE u.n END AND lk.flight_date = t0.d) THEN 'NO_LEG' END AS reason
+  FROM t0 LEFT JOIN icao1 i ON substr(t0.cs, 1, 3) = i.icao_code
+          LEFT JOIN ul u ON t0.tail = u.tail_number AND t0.d = u.flight_date)
+SELECT provider, reason, CAST(count(*) AS BIGINT) AS row_count FROM r WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+LOAD_SLV_AIRCRAFT_MAINTENANCE_SQL = _SLV_MAINTENANCE.replace(
+    "SELECT h.work_order_id AS maintenance_id,",
+    "SELECT h.work_order_id AS maintenance_id, nullif(upper(replace(trim(h.tail_number), '-', '')), '') AS tail,"
+    " h.wo_type_cd,").replace(
+    "roll AS (",
+    """tech AS (
+  SELECT work_order_id, min(technician_id) AS tech FROM (
+    SELECT work_order_id, technician_id, total, max(total) OVER (PARTITION BY work_order_id) AS best FROM (
+      SELECT work_order_id, technician_id, sum(try_cast(trim(labor_hours) AS DECIMAL(10,2))) AS total FROM lines
+      WHERE upper(trim(line_type)) = 'LABOR' AND technician_id IS NOT NULL GROUP BY 1, 2)
+    WHERE total IS NOT NULL) WHERE total = best GROUP BY 1),
+roll AS (""").replace(
+    "FROM hdr h LEFT JOIN roll r USING (work_order_id)),",
+    "FROM hdr h LEFT JOIN roll r USING (work_order_id)),\nmt AS (SELECT work_order_id AS wid, tech FROM tech),") + """
+SELECT maintenance_id, tail AS tail_number, wo_type_cd AS maintenance_type, s AS maintenance_start_ts,
+       e AS maintenance_end_ts, downtime AS downtime_hours, CAST(labor AS DECIMAL(10,2)) AS total_labor_hours,
+       mt.tech AS primary_technician_id, CAST(parts AS INTEGER) AS parts_count, CAST(disc AS INTEGER) AS discrepancy_count,
+       station_code, dq_valid_flag
+FROM slv LEFT JOIN mt ON slv.maintenance_id = mt.wid
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -728,4 +830,11 @@ REFERENCE_SQL: dict[str, str] = {
     "fact_flights_unknown_member": FACT_FLIGHTS_UNKNOWN_MEMBER_SQL,
     "aircraft_as_of_misses": AIRCRAFT_AS_OF_MISSES_SQL,
     "load_fact_flight_events": LOAD_FACT_FLIGHT_EVENTS_SQL,
+    "load_fact_flight_history": LOAD_FACT_FLIGHT_HISTORY_SQL,
+    "load_fact_product_subscriptions": LOAD_FACT_PRODUCT_SUBSCRIPTIONS_SQL,
+    "event_volume_daily": EVENT_VOLUME_DAILY_SQL,
+    "delay_notice_coverage": DELAY_NOTICE_COVERAGE_SQL,
+    "resolve_tracker_flights": RESOLVE_TRACKER_FLIGHTS_SQL,
+    "unresolved_tracker_rows": UNRESOLVED_TRACKER_ROWS_SQL,
+    "load_slv_aircraft_maintenance": LOAD_SLV_AIRCRAFT_MAINTENANCE_SQL,
 }
