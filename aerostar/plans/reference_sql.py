@@ -790,6 +790,111 @@ SELECT maintenance_id, tail AS tail_number, wo_type_cd AS maintenance_type, s AS
 FROM slv LEFT JOIN mt ON slv.maintenance_id = mt.wid
 """
 
+
+# Daily aircraft utilisation. Ground time is computed by brute force: every positive gap between consecutive legs,
+# less its overlap with every merged island of closed work orders of the tail.
+_UTILIZATION = _with(_FACT_FLIGHTS, "mslv", LOAD_SLV_AIRCRAFT_MAINTENANCE_SQL) + f"""
+, vf AS (SELECT * FROM slv WHERE dq_valid_flag),
+vm AS (SELECT * FROM mslv WHERE dq_valid_flag),
+fly AS (
+  SELECT tail_number, flight_date, count(*) AS fc, sum(block_hours) AS uh, sum(delay_minutes) AS sd,
+         count(delay_minutes) AS nd FROM vf GROUP BY 1, 2),
+mnt AS (
+  SELECT tail_number, CAST(maintenance_start_ts AS DATE) AS flight_date, sum(downtime_hours) AS mh,
+         sum(total_labor_hours) AS lh, sum(parts_count) AS pc, sum(discrepancy_count) AS dc FROM vm GROUP BY 1, 2),
+iv AS (
+  SELECT tail_number, maintenance_start_ts AS s, maintenance_end_ts AS e FROM vm
+  WHERE maintenance_start_ts IS NOT NULL AND maintenance_end_ts IS NOT NULL AND maintenance_end_ts > maintenance_start_ts),
+iv2 AS (
+  SELECT *, max(e) OVER (PARTITION BY tail_number ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS prev_e FROM iv),
+iv3 AS (
+  SELECT *, sum(CASE WHEN prev_e IS NULL OR s > prev_e THEN 1 ELSE 0 END)
+              OVER (PARTITION BY tail_number ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS island FROM iv2),
+islands AS (SELECT tail_number, min(s) AS s, max(e) AS e FROM iv3 GROUP BY tail_number, island),
+legs2 AS (
+  SELECT tail_number, flight_date, actual_departure_ts AS dep,
+         lag(actual_arrival_ts) OVER (PARTITION BY tail_number, flight_date
+                                      ORDER BY actual_departure_ts, actual_arrival_ts, schedule_id) AS prev_arr
+  FROM vf WHERE tail_number IS NOT NULL AND actual_departure_ts IS NOT NULL AND actual_arrival_ts IS NOT NULL),
+gaps AS (
+  SELECT g.tail_number, g.flight_date,
+         epoch(g.dep) - epoch(g.prev_arr)
+           - coalesce((SELECT sum(epoch(least(i.e, g.dep)) - epoch(greatest(i.s, g.prev_arr))) FROM islands i
+                       WHERE i.tail_number = g.tail_number AND i.s < g.dep AND i.e > g.prev_arr), 0) AS secs
+  FROM legs2 g WHERE g.prev_arr IS NOT NULL AND g.dep > g.prev_arr),
+gh AS (SELECT tail_number, flight_date, {_half_up('sum(secs)', '3600')} AS ground_hours FROM gaps GROUP BY 1, 2),
+day AS (
+  SELECT coalesce(fly.tail_number, mnt.tail_number) AS tail_number,
+         coalesce(fly.flight_date, mnt.flight_date) AS flight_date, coalesce(fly.fc, 0) AS flight_count,
+         CAST(fly.uh AS DECIMAL(10,2)) AS utilization_hours, {_half_up('fly.sd', 'fly.nd')} AS average_delay_minutes,
+         CAST(mnt.mh AS DECIMAL(10,2)) AS maintenance_hours, CAST(mnt.lh AS DECIMAL(10,2)) AS total_labor_hours,
+         CAST(mnt.pc AS INTEGER) AS total_parts_used, CAST(mnt.dc AS INTEGER) AS total_discrepancies
+  FROM fly FULL OUTER JOIN mnt ON fly.tail_number IS NOT DISTINCT FROM mnt.tail_number
+                              AND fly.flight_date = mnt.flight_date),
+util AS (
+  SELECT day.*, gh.ground_hours,
+         CAST(24 - coalesce(utilization_hours, 0) - coalesce(maintenance_hours, 0) - coalesce(gh.ground_hours, 0)
+              AS DECIMAL(10,2)) AS available_hours,
+         CAST(strftime(day.flight_date, '%Y%m%d') AS INTEGER) AS date_key, ac.aircraft_key,
+         ac.operator_airline_key
+  FROM day LEFT JOIN gh ON day.tail_number = gh.tail_number AND day.flight_date = gh.flight_date
+           LEFT JOIN dac ac ON day.tail_number = ac.tail_number AND day.flight_date >= ac.effective_start_date
+                           AND day.flight_date <= coalesce(ac.effective_end_date, DATE '9999-12-31'))
+"""
+
+LOAD_FACT_AIRCRAFT_UTILIZATION_SQL = _UTILIZATION + """
+SELECT CAST(row_number() OVER (ORDER BY date_key, tail_number NULLS FIRST) AS BIGINT) AS utilization_key, tail_number,
+       date_key, aircraft_key, operator_airline_key, CAST(flight_count AS INTEGER) AS flight_count, utilization_hours,
+       ground_hours, maintenance_hours, available_hours, total_labor_hours, total_parts_used, total_discrepancies,
+       average_delay_minutes
+FROM util
+"""
+
+HOUR_BUDGET_VIOLATIONS_SQL = _UTILIZATION + """
+, t AS (
+  SELECT *, CAST(coalesce(utilization_hours, 0) + coalesce(maintenance_hours, 0) + coalesce(ground_hours, 0)
+                 + coalesce(available_hours, 0) AS DECIMAL(12,2)) AS total FROM util)
+SELECT tail_number, date_key, utilization_hours, maintenance_hours, ground_hours, available_hours, total,
+       CASE WHEN total <> 24 THEN 'TOTAL' ELSE 'NEGATIVE' END AS reason
+FROM t WHERE total <> 24 OR coalesce(utilization_hours, 0) < 0 OR coalesce(maintenance_hours, 0) < 0
+          OR coalesce(ground_hours, 0) < 0 OR coalesce(available_hours, 0) < 0
+"""
+
+FLEET_UTILIZATION_MONTHLY_SQL = _UTILIZATION + f"""
+, g AS (
+  SELECT operator_airline_key, CAST(date_trunc('month', flight_date) AS DATE) AS month, count(*) AS aircraft_days,
+         count(DISTINCT tail_number) AS aircraft, sum(flight_count) AS flights,
+         CAST(sum(coalesce(utilization_hours, 0)) AS DECIMAL(12,2)) AS utilization_hours,
+         CAST(sum(coalesce(maintenance_hours, 0)) AS DECIMAL(12,2)) AS maintenance_hours
+  FROM util GROUP BY 1, 2)
+SELECT operator_airline_key, month, CAST(aircraft_days AS BIGINT) AS aircraft_days, CAST(aircraft AS BIGINT) AS aircraft,
+       CAST(flights AS BIGINT) AS flights, utilization_hours, maintenance_hours,
+       {_half_up('utilization_hours', 'aircraft_days')} AS avg_daily_utilization
+FROM g
+"""
+
+
+# Jobs whose result must equal a projection of one of the loads above.
+SCD2_MERGE_LATEST_SNAPSHOT_SQL = f"""
+SELECT aircraft_key, tail_number, operator_airline_key, effective_start_date, effective_end_date, is_current_flag
+FROM ({LOAD_DIM_AIRCRAFT_SQL})
+"""
+
+BACKFILL_HISTORY_BY_YEAR_SQL = f"""
+SELECT history_key, history_id, flight_key, airline_key, route_key, date_key, load_factor
+FROM ({LOAD_FACT_FLIGHT_HISTORY_SQL})
+"""
+
+RERUN_FLIGHT_LOAD_IDEMPOTENT_SQL = f"""
+SELECT flight_key, flight_id, dw_created_ts, TIMESTAMP '2024-04-02 02:00:00' AS dw_updated_ts
+FROM ({LOAD_FACT_FLIGHT_OPERATIONS_SQL})
+"""
+
+STREAM_FACT_FLIGHT_EVENTS_SQL = f"""
+SELECT event_key, event_id, flight_key, event_type_key, date_key, event_count FROM ({LOAD_FACT_FLIGHT_EVENTS_SQL})
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -837,4 +942,11 @@ REFERENCE_SQL: dict[str, str] = {
     "resolve_tracker_flights": RESOLVE_TRACKER_FLIGHTS_SQL,
     "unresolved_tracker_rows": UNRESOLVED_TRACKER_ROWS_SQL,
     "load_slv_aircraft_maintenance": LOAD_SLV_AIRCRAFT_MAINTENANCE_SQL,
+    "load_fact_aircraft_utilization": LOAD_FACT_AIRCRAFT_UTILIZATION_SQL,
+    "hour_budget_violations": HOUR_BUDGET_VIOLATIONS_SQL,
+    "fleet_utilization_monthly": FLEET_UTILIZATION_MONTHLY_SQL,
+    "scd2_merge_latest_snapshot": SCD2_MERGE_LATEST_SNAPSHOT_SQL,
+    "backfill_history_by_year": BACKFILL_HISTORY_BY_YEAR_SQL,
+    "rerun_flight_load_idempotent": RERUN_FLIGHT_LOAD_IDEMPOTENT_SQL,
+    "stream_fact_flight_events": STREAM_FACT_FLIGHT_EVENTS_SQL,
 }
