@@ -2,7 +2,7 @@
 
 Upserts are full outer joins with presence markers on each side, never ``coalesce(source, target)``, so a NULL in the
 source overwrites a value. Surrogate keys are dense and stable: a new row's key is the old maximum plus the rank of
-the row among the new rows, computed per bucket so that no single task numbers the whole table.
+the row among the new rows, computed over range partitions so that no single task numbers the whole table.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aerostar.functions.expressions import _c
+from aerostar.session import shared_root
 
 INSERT, UPDATE, KEEP = "INSERT", "UPDATE", "KEEP"
 ACTION = "_action"
@@ -44,18 +44,8 @@ def count_ties(df: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
     return tied.groupBy(*keys).agg(F.count(F.lit(1)).alias("tied_rows")).where(F.col("tied_rows") > 1)
 
 
-def _bucket_exprs(order: Sequence[str], prefix_len: int, schema: T.StructType) -> list[Column]:
-    """Coarse buckets that are monotone in ``order``: the first order column plus a prefix of the second.
-
-    A string prefix sorts like the string, so every row of an earlier bucket sorts before every row of a later one.
-    """
-    first = F.col(order[0])
-    if isinstance(schema[order[0]].dataType, T.StringType):
-        return [F.substring(first, 1, prefix_len)]
-    out = [first]
-    if len(order) > 1 and isinstance(schema[order[1]].dataType, T.StringType):
-        out.append(F.substring(F.col(order[1]), 1, prefix_len))
-    return out
+# ``monotonically_increasing_id`` holds the partition id above the lower 33 bits and the row's position below.
+_POSITION_BITS = 33
 
 
 def assign_surrogate_keys(
@@ -64,29 +54,30 @@ def assign_surrogate_keys(
     order: Sequence[str],
     start_after: int = 0,
     key_type: str = "bigint",
-    prefix_len: int = 2,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``key_col`` = ``start_after`` + the 1-based rank of the row by ``order`` (which must be unique).
 
-    Rows are counted per bucket (see :func:`_bucket_exprs`); a running sum over the small table of bucket counts
-    gives each bucket's offset, and ``row_number`` inside the bucket finishes the key. This equals one global
-    ``row_number`` without sending the table through one task, and does not depend on partitioning.
+    A distributed rank: the rows are range-partitioned on ``order`` (so a hot date or id prefix is split over many
+    partitions by sampled bounds) and sorted within each partition; the position of every row in its partition is
+    fixed by a reliable checkpoint; a running sum over the per-partition counts (one small row per partition,
+    broadcast) gives each partition's offset. The key is offset + position + 1, which equals one global
+    ``row_number`` whatever the bounds, so it does not depend on partitioning or on retries.
     """
-    buckets = _bucket_exprs(order, prefix_len, df.schema)
-    names = [f"_b{i}" for i in range(len(buckets))]
-    with_b = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
-    counts = with_b.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        *names,
-        (F.coalesce(F.sum("_n").over(Window.orderBy(*[F.col(n).asc_nulls_first() for n in names])
-                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_off"),
-    )
-    joined = with_b.join(offsets, [with_b[n].eqNullSafe(offsets[n]) for n in names]).drop(
-        *[offsets[n] for n in names])
-    w = Window.partitionBy(*[F.col(n) for n in names]).orderBy(*[F.col(o).asc_nulls_first() for o in order])
-    keyed = joined.withColumn(
-        key_col, (F.lit(int(start_after)) + F.col("_off") + F.row_number().over(w)).cast(key_type))
-    return keyed.drop(*names, "_off")
+    spark = df.sparkSession
+    shared_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(o).asc_nulls_first() for o in order]
+    pid = F.spark_partition_id()
+    placed = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).select(
+        "*", pid.alias("_pid"),
+        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _POSITION_BITS)).alias("_pos")).checkpoint()
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    keyed = placed.join(F.broadcast(offsets), "_pid")
+    return keyed.withColumn(key_col, (F.lit(int(start_after)) + F.col("_off") + F.col("_pos") + 1).cast(key_type)) \
+        .drop("_pid", "_pos", "_off")
 
 
 def max_key(df: DataFrame, key_col: str) -> int:

@@ -31,12 +31,12 @@ def shared_root(spark: SparkSession) -> str:
     Warehouse tables and lineage cuts go there. When the session names none, a folder under
     ``spark.sql.warehouse.dir`` is registered as the checkpoint folder, so that ``checkpoint()`` works too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    context_dir = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_aerostar_checkpoints"
+    if not context_dir:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
