@@ -225,24 +225,40 @@ def route_performance_rows(slv_flights: DataFrame, dim_date: DataFrame, dim_rout
 UTILIZATION_COLUMNS = GOLD["fact_aircraft_utilization"].names
 
 
+def _day_pieces(df: DataFrame, start: str, end: str) -> DataFrame:
+    """Each interval cut at midnights into pieces, one per day it touches (``day``, ``s``, ``e``)."""
+    days = F.explode(F.sequence(F.to_date(F.col(start)), F.to_date(F.col(end))))
+    out = df.withColumn("day", days)
+    day_start = F.col("day").cast("timestamp_ntz")
+    day_end = F.date_add(F.col("day"), 1).cast("timestamp_ntz")
+    out = out.withColumns({"s": F.greatest(F.col(start), day_start), "e": F.least(F.col(end), day_end)})
+    return out.where(F.col("e") > F.col("s"))
+
+
 def merged_intervals(maint: DataFrame) -> DataFrame:
-    """Per tail, closed work-order intervals merged where they overlap (gaps-and-islands over start order)."""
+    """Closed work-order time per tail and day, as disjoint islands (overlapping orders merged).
+
+    Intervals are cut into day pieces first and merged per (tail, day) by gaps-and-islands, so an aircraft with a
+    long history is spread over many small groups instead of one window.
+    """
     iv = maint.where(F.col("maintenance_end_ts").isNotNull() & F.col("maintenance_start_ts").isNotNull()
                      & (F.col("maintenance_end_ts") > F.col("maintenance_start_ts"))).select(
-        "tail_number", F.col("maintenance_start_ts").alias("s"), F.col("maintenance_end_ts").alias("e"))
-    w = Window.partitionBy("tail_number").orderBy("s", "e")
+        "tail_number", "maintenance_start_ts", "maintenance_end_ts")
+    iv = _day_pieces(iv, "maintenance_start_ts", "maintenance_end_ts").select("tail_number", "day", "s", "e")
+    w = Window.partitionBy("tail_number", "day").orderBy("s", "e")
     prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     iv = iv.withColumn("_new", F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0))
     iv = iv.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return iv.groupBy("tail_number", "_island").agg(F.min("s").alias("s"), F.max("e").alias("e")).drop("_island")
+    return iv.groupBy("tail_number", "day", "_island").agg(F.min("s").alias("s"), F.max("e").alias("e")) \
+        .drop("_island")
 
 
-def ground_hours(flights: DataFrame, maint: DataFrame, margin_days: int = 2) -> DataFrame:
+def ground_hours(flights: DataFrame, maint: DataFrame) -> DataFrame:
     """Per tail and flight date: positive gaps between consecutive flown legs (by actual departure), less the part
     of each gap under a closed work order.
 
-    Work-order intervals are merged first and spread over the dates they touch (plus a margin for gaps that cross
-    midnight), so the overlap join is an equi-join on (tail, date) and never pairs a gap with a whole fleet history.
+    Gaps and work-order islands are both cut into day pieces and joined on (tail, day), so the overlap join is an
+    equi-join on small groups and never pairs a gap with a whole fleet history.
     """
     legs = flights.where(F.col("tail_number").isNotNull() & F.col("actual_departure_ts").isNotNull()
                          & F.col("actual_arrival_ts").isNotNull())
@@ -254,13 +270,12 @@ def ground_hours(flights: DataFrame, maint: DataFrame, margin_days: int = 2) ->
     gaps = gaps.where(F.col("g_start").isNotNull() & (F.col("g_end") > F.col("g_start")))
     gap_key = ["tail_number", "flight_date", "g_start", "g_end"]
     gaps = gaps.groupBy(*gap_key).agg(F.count(F.lit(1)).alias("_mult"))
+    pieces = _day_pieces(gaps, "g_start", "g_end").select(*gap_key, "day", F.col("s").alias("ps"),
+                                                         F.col("e").alias("pe"))
     iv = merged_intervals(maint)
-    iv = iv.withColumn("flight_date", F.explode(F.sequence(F.date_sub(F.to_date("s"), margin_days),
-                                                           F.date_add(F.to_date("e"), margin_days))))
-    cover = gaps.join(iv, ["tail_number", "flight_date"]).where(
-        (F.col("s") < F.col("g_end")) & (F.col("e") > F.col("g_start")))
+    cover = pieces.join(iv, ["tail_number", "day"]).where((F.col("s") < F.col("pe")) & (F.col("e") > F.col("ps")))
     covered = cover.groupBy(*gap_key).agg(F.sum(X.elapsed_seconds(
-        F.greatest("s", "g_start"), F.least("e", "g_end"))).alias("_covered"))
+        F.greatest("s", "ps"), F.least("e", "pe"))).alias("_covered"))
     per_gap = gaps.join(covered, gap_key, "left").select(
         "tail_number", "flight_date",
         (F.col("_mult") * (X.elapsed_seconds("g_start", "g_end") - F.coalesce(F.col("_covered"), F.lit(0))))

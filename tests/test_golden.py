@@ -321,3 +321,22 @@ def test_contract_violations_count_rules(spark):
 
 def test_empty_types_are_declared(spark):
     assert isinstance(GOLD["fact_flight_operations"].schema["flight_key"].dataType, T.LongType)
+
+
+def test_ground_gap_across_midnight_under_maintenance(spark):
+    # Both legs belong to 5 January; the second departs after midnight. The work order covers one of the two hours.
+    flights = spark.createDataFrame([
+        ("N1", D(2024, 1, 5), ts("2024-01-05 21:00:00"), ts("2024-01-05 23:00:00"), Decimal("2.00"), 0, "S1"),
+        ("N1", D(2024, 1, 5), ts("2024-01-06 01:00:00"), ts("2024-01-06 02:00:00"), Decimal("1.00"), 0, "S2")],
+        "tail_number string, flight_date date, actual_departure_ts timestamp_ntz, actual_arrival_ts timestamp_ntz, "
+        "block_hours decimal(6,2), delay_minutes int, schedule_id string").withColumns(
+        {"dq_valid_flag": F.lit(True), "source_system": F.lit("SCHEDULE")})
+    maint = spark.createDataFrame([
+        ("N1", ts("2024-01-05 23:30:00"), ts("2024-01-06 00:00:00"), Decimal("0.50")),
+        ("N1", ts("2024-01-05 23:45:00"), ts("2024-01-06 00:30:00"), Decimal("0.75"))],
+        "tail_number string, maintenance_start_ts timestamp_ntz, maintenance_end_ts timestamp_ntz, "
+        "downtime_hours decimal(10,2)").withColumns(
+        {"dq_valid_flag": F.lit(True), "total_labor_hours": F.lit(None).cast("decimal(10,2)"),
+         "parts_count": F.lit(0), "discrepancy_count": F.lit(0)})
+    rows = G.ground_hours(flights, maint).collect()
+    assert [(r.tail_number, r.flight_date, r.ground_hours) for r in rows] == [("N1", D(2024, 1, 5), Decimal("1.00"))]
