@@ -663,3 +663,15 @@ def stream_fact_flight_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     q.awaitTermination()
     return _cols(visible_events(w.store, STREAM_TARGET),
                  "event_key, event_id, flight_key, event_type_key, date_key, event_count")
+
+
+# -- reports beyond the listed ones --------------------------------------------------------------------------------------
+def tail_day_rotation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each aircraft's flown legs per day, in order, with turnaround minutes."""
+    return R.tail_day_rotation(_flights(spark, sf_dir))
+
+
+def hub_carrier_daily_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hub carrier's daily share of legs, delays and milestone messages."""
+    w = shared_warehouse(spark, sf_dir)
+    return R.hub_carrier_daily_share(w.silver("slv_flight_operations"), S.ooooi_milestones(w.feeds))

@@ -895,6 +895,39 @@ STREAM_FACT_FLIGHT_EVENTS_SQL = f"""
 SELECT event_key, event_id, flight_key, event_type_key, date_key, event_count FROM ({LOAD_FACT_FLIGHT_EVENTS_SQL})
 """
 
+
+TAIL_DAY_ROTATION_SQL = _SLV_FLIGHTS + """
+SELECT tail_number, flight_date, CAST(row_number() OVER w AS INTEGER) AS leg_seq, schedule_id, origin_airport_code,
+       destination_airport_code, actual_departure_ts, actual_arrival_ts,
+       CAST(date_sub('minute', lag(actual_arrival_ts) OVER w, actual_departure_ts) AS INTEGER) AS turnaround_minutes
+FROM slv
+WHERE dq_valid_flag AND tail_number IS NOT NULL AND actual_departure_ts IS NOT NULL AND actual_arrival_ts IS NOT NULL
+WINDOW w AS (PARTITION BY tail_number, flight_date ORDER BY actual_departure_ts, actual_arrival_ts, schedule_id)
+"""
+
+HUB_CARRIER_DAILY_SHARE_SQL = _SLV_FLIGHTS + f"""
+, pc AS (SELECT carrier_code, sum(message_count) AS m FROM oo GROUP BY 1),
+hub AS (SELECT carrier_code AS hub FROM pc ORDER BY m DESC, carrier_code ASC LIMIT 1),
+ld AS (SELECT flight_date, carrier_code, count(*) AS l, count(*) FILTER (WHERE delay_minutes > 15) AS dl
+       FROM slv WHERE dq_valid_flag GROUP BY 1, 2),
+md AS (SELECT flight_date, carrier_code, sum(message_count) AS ms FROM oo GROUP BY 1, 2),
+day AS (
+  SELECT coalesce(ld.flight_date, md.flight_date) AS flight_date, coalesce(ld.carrier_code, md.carrier_code) AS c,
+         ld.l, ld.dl, md.ms
+  FROM ld FULL OUTER JOIN md ON ld.flight_date = md.flight_date AND ld.carrier_code = md.carrier_code),
+agg AS (
+  SELECT flight_date, coalesce(sum(l), 0) AS legs, coalesce(sum(l) FILTER (WHERE c = (SELECT hub FROM hub)), 0)
+           AS hub_legs, coalesce(sum(dl), 0) AS delayed,
+         coalesce(sum(dl) FILTER (WHERE c = (SELECT hub FROM hub)), 0) AS hub_delayed,
+         coalesce(sum(ms), 0) AS messages, coalesce(sum(ms) FILTER (WHERE c = (SELECT hub FROM hub)), 0) AS hub_messages
+  FROM day WHERE flight_date IS NOT NULL GROUP BY 1)
+SELECT flight_date, CAST(legs AS BIGINT) AS legs, CAST(hub_legs AS BIGINT) AS hub_legs,
+       {_half_up('hub_legs * 100', 'legs', 2, 5)} AS hub_leg_pct, CAST(delayed AS BIGINT) AS delayed,
+       CAST(hub_delayed AS BIGINT) AS hub_delayed, CAST(messages AS BIGINT) AS messages,
+       CAST(hub_messages AS BIGINT) AS hub_messages, {_half_up('hub_messages * 100', 'messages', 2, 5)} AS hub_message_pct
+FROM agg
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -949,4 +982,6 @@ REFERENCE_SQL: dict[str, str] = {
     "backfill_history_by_year": BACKFILL_HISTORY_BY_YEAR_SQL,
     "rerun_flight_load_idempotent": RERUN_FLIGHT_LOAD_IDEMPOTENT_SQL,
     "stream_fact_flight_events": STREAM_FACT_FLIGHT_EVENTS_SQL,
+    "tail_day_rotation": TAIL_DAY_ROTATION_SQL,
+    "hub_carrier_daily_share": HUB_CARRIER_DAILY_SHARE_SQL,
 }

@@ -168,3 +168,44 @@ def active_subscriptions_by_product(subscriptions: DataFrame, on: dt.date = dt.d
                                           & (F.col("end_date").isNull() | (F.col("end_date") >= d)))
     return s.groupBy("product_code", "subscription_tier").agg(
         F.count(F.lit(1)).alias("active"), F.count_distinct("customer_id").alias("customers"))
+
+
+def tail_day_rotation(flights: DataFrame) -> DataFrame:
+    """Per aircraft and day, the flown legs in order (by actual departure) with the turnaround minutes since the
+    previous leg's arrival (NULL for the first leg of the day); the input behind ground hours."""
+    f = filter_valid(flights).where(F.col("tail_number").isNotNull() & F.col("actual_departure_ts").isNotNull()
+                                    & F.col("actual_arrival_ts").isNotNull())
+    w = Window.partitionBy("tail_number", "flight_date").orderBy("actual_departure_ts", "actual_arrival_ts",
+                                                                "schedule_id")
+    return f.select(
+        "tail_number", "flight_date", F.row_number().over(w).cast("int").alias("leg_seq"), "schedule_id",
+        "origin_airport_code", "destination_airport_code", "actual_departure_ts", "actual_arrival_ts",
+        X.elapsed_minutes(F.lag("actual_arrival_ts").over(w), F.col("actual_departure_ts")).alias(
+            "turnaround_minutes"))
+
+
+def hub_carrier_daily_share(flights: DataFrame, milestones: DataFrame) -> DataFrame:
+    """Per day, the share of valid legs, delayed legs and airline milestone messages that belong to the hub carrier
+    (the carrier with the most milestone messages overall; ties go to the smaller code)."""
+    per_carrier = milestones.groupBy("carrier_code").agg(F.sum("message_count").alias("_m"))
+    hub = per_carrier.withColumn("_r", F.row_number().over(
+        Window.orderBy(F.col("_m").desc(), F.col("carrier_code").asc()))).where(F.col("_r") == 1) \
+        .select(F.col("carrier_code").alias("hub_carrier"))
+    f = filter_valid(flights).select("flight_date", "carrier_code", "delay_minutes")
+    legs = f.groupBy("flight_date", "carrier_code").agg(
+        F.count(F.lit(1)).alias("_legs"), F.count_if(F.col("delay_minutes") > DELAY_THRESHOLD).alias("_delayed"))
+    msgs = milestones.groupBy("flight_date", "carrier_code").agg(F.sum("message_count").alias("_msgs"))
+    day = legs.join(msgs, ["flight_date", "carrier_code"], "full_outer")
+    day = day.join(hub, day["carrier_code"] == hub["hub_carrier"], "left")
+    is_hub = F.col("hub_carrier").isNotNull()
+    agg = day.groupBy("flight_date").agg(
+        F.coalesce(F.sum("_legs"), F.lit(0)).cast("bigint").alias("legs"),
+        F.coalesce(F.sum(F.when(is_hub, F.col("_legs"))), F.lit(0)).cast("bigint").alias("hub_legs"),
+        F.coalesce(F.sum("_delayed"), F.lit(0)).cast("bigint").alias("delayed"),
+        F.coalesce(F.sum(F.when(is_hub, F.col("_delayed"))), F.lit(0)).cast("bigint").alias("hub_delayed"),
+        F.coalesce(F.sum("_msgs"), F.lit(0)).cast("bigint").alias("messages"),
+        F.coalesce(F.sum(F.when(is_hub, F.col("_msgs"))), F.lit(0)).cast("bigint").alias("hub_messages"))
+    return agg.where(F.col("flight_date").isNotNull()).select(
+        "flight_date", "legs", "hub_legs", X.percent_half_up(F.col("hub_legs"), F.col("legs")).alias("hub_leg_pct"),
+        "delayed", "hub_delayed", "messages", "hub_messages",
+        X.percent_half_up(F.col("hub_messages"), F.col("messages")).alias("hub_message_pct"))
