@@ -563,7 +563,7 @@ reg AS (
   SELECT * FROM (
     SELECT snapshot_date, nullif(upper(replace(trim(tail_number), '-', '')), '') AS tail, aircraft_type, manufacturer,
            serial_number, nullif(trim(delivery_dt), '') AS deliv, nullif(trim(retirement_dt), '') AS retire,
-           {_norm('operator_code')} AS op_raw,
+           {_norm('operator_code')} AS op_raw, registry_country,
            row_number() OVER (PARTITION BY snapshot_date, nullif(upper(replace(trim(tail_number), '-', '')), '')
                               ORDER BY serial_number ASC NULLS LAST, aircraft_type, manufacturer, delivery_dt,
                                        retirement_dt, operator_code, registry_country) AS rn
@@ -928,6 +928,69 @@ SELECT flight_date, CAST(legs AS BIGINT) AS legs, CAST(hub_legs AS BIGINT) AS hu
 FROM agg
 """
 
+
+LOAD_DIM_DATE_SQL = """
+WITH d AS (
+  SELECT CAST(coalesce(try_strptime(trim(scheduled_departure), '%Y-%m-%dT%H:%M:%SZ'),
+                       try_strptime(trim(scheduled_departure), '%Y-%m-%d %H:%M')) AS DATE) AS d FROM flight_schedule
+  UNION ALL
+  SELECT coalesce(try_strptime(trim(flight_date), '%Y-%m-%d'), try_strptime(trim(flight_date), '%m/%d/%Y'))::DATE
+  FROM flight_history_archive),
+span AS (SELECT make_date(year(min(d)), 1, 1) AS lo, make_date(year(max(d)), 12, 31) AS hi FROM d),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span),
+f AS (
+  SELECT date, (month(date) = 1 AND day(date) = 1) OR (month(date) = 12 AND day(date) = 25) AS holiday,
+         dayofweek(date) IN (0, 6) AS weekend, CAST(date - INTERVAL 3 MONTH AS DATE) AS fdate FROM days)
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, date, CAST(day(date) AS SMALLINT) AS day,
+       CAST(weekofyear(date) AS SMALLINT) AS week, CAST(month(date) AS SMALLINT) AS month,
+       CAST(quarter(date) AS SMALLINT) AS quarter, CAST(year(date) AS SMALLINT) AS year,
+       CAST(year(fdate) AS SMALLINT) AS fiscal_year, CAST(quarter(fdate) AS SMALLINT) AS fiscal_quarter,
+       weekend AS is_weekend_flag, NOT weekend AND NOT holiday AS business_day_flag, holiday AS holiday_flag
+FROM f
+"""
+
+LOAD_SLV_AIRCRAFT_SQL = LOAD_DIM_AIRCRAFT_SQL.split("v AS (", 1)[0].rstrip().rstrip(",") + f"""
+SELECT tail AS tail_number, aircraft_type, manufacturer, serial_number, delivery_date, retirement_date,
+       op_code AS operator_airline_code, registry_country, snapshot_date, reason IS NULL AS dq_valid_flag,
+       reason AS dq_reject_reason
+FROM (SELECT typed.*, {_reasons(("deliv IS NOT NULL AND delivery_date IS NULL", "unparsable delivery date"),
+                                ("retire IS NOT NULL AND retirement_date IS NULL", "unparsable retirement date"),
+                                ("op_raw IS NOT NULL AND op_code IS NULL", "unknown operator"))} AS reason
+      FROM typed WHERE snapshot_date = (SELECT max(snapshot_date) FROM aircraft_registry))
+"""
+
+SCD2_INTEGRITY_REPORT_SQL = f"""
+WITH v AS (
+  SELECT tail_number, effective_start_date AS s, coalesce(effective_end_date, DATE '9999-12-31') AS e,
+         is_current_flag FROM ({LOAD_DIM_AIRCRAFT_SQL})),
+w AS (
+  SELECT *, max(e) OVER (PARTITION BY tail_number ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS pmax,
+         lag(e) OVER (PARTITION BY tail_number ORDER BY s, e) AS prev FROM v),
+g AS (
+  SELECT tail_number, count(*) FILTER (WHERE pmax IS NOT NULL AND s <= pmax) AS n_over,
+         count(*) FILTER (WHERE prev IS NOT NULL AND s - prev > 1) AS n_gaps,
+         count(*) FILTER (WHERE is_current_flag) AS n_cur FROM w GROUP BY 1)
+SELECT tail_number, CAST(n_over AS BIGINT) AS "overlaps", CAST(n_gaps AS BIGINT) AS gaps,
+       CAST(n_cur AS BIGINT) AS current_rows
+FROM g WHERE n_over > 0 OR n_gaps > 0 OR n_cur <> 1
+"""
+
+DEDUP_TIE_REPORT_SQL = _SLV_FLIGHTS + """
+, sd AS (SELECT DISTINCT * FROM flight_schedule),
+st AS (
+  SELECT 'flight_schedule' AS source, schedule_id AS key_value, count(*) AS tied_rows
+  FROM sd WHERE received_at = (SELECT max(received_at) FROM sd s2 WHERE s2.schedule_id = sd.schedule_id)
+  GROUP BY schedule_id HAVING count(*) > 1),
+fd AS (SELECT DISTINCT * FROM slv WHERE dq_valid_flag),
+ft AS (
+  SELECT 'slv_flight_operations' AS source, flight_id AS key_value, count(*) AS tied_rows
+  FROM fd WHERE updated_ts = (SELECT max(updated_ts) FROM fd f2 WHERE f2.flight_id = fd.flight_id)
+  GROUP BY flight_id HAVING count(*) > 1)
+SELECT source, key_value, CAST(tied_rows AS BIGINT) AS tied_rows FROM st
+UNION ALL SELECT source, key_value, CAST(tied_rows AS BIGINT) FROM ft
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -984,4 +1047,8 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_fact_flight_events": STREAM_FACT_FLIGHT_EVENTS_SQL,
     "tail_day_rotation": TAIL_DAY_ROTATION_SQL,
     "hub_carrier_daily_share": HUB_CARRIER_DAILY_SHARE_SQL,
+    "load_dim_date": LOAD_DIM_DATE_SQL,
+    "load_slv_aircraft": LOAD_SLV_AIRCRAFT_SQL,
+    "scd2_integrity_report": SCD2_INTEGRITY_REPORT_SQL,
+    "dedup_tie_report": DEDUP_TIE_REPORT_SQL,
 }
