@@ -507,7 +507,8 @@ WHERE a.dq_valid_flag AND b.dq_valid_flag AND a.e IS NOT NULL AND b.e IS NOT NUL
 
 _SLV_EVENTS = f"""
 WITH ok AS (
-  SELECT * FROM flight_messages WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+  SELECT * FROM flight_messages
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
 best AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY published_at ASC NULLS LAST,
                                               payload ASC) AS rn FROM ok) WHERE rn = 1),
@@ -991,6 +992,77 @@ SELECT source, key_value, CAST(tied_rows AS BIGINT) AS tied_rows FROM st
 UNION ALL SELECT source, key_value, CAST(tied_rows AS BIGINT) FROM ft
 """
 
+
+DUPLICATE_KEY_REPORT_SQL = _FACT_FLIGHTS + """
+, chk AS (
+  SELECT 'dim_airline.airline_code' AS check_name, coalesce(airline_code, '') AS key_value, count(*) AS n
+    FROM dal GROUP BY airline_code
+  UNION ALL SELECT 'dim_airport.airport_code', coalesce(airport_code, ''), count(*) FROM dap GROUP BY airport_code
+  UNION ALL SELECT 'dim_route.route_id', coalesce(route_id, ''), count(*) FROM drt GROUP BY route_id
+  UNION ALL SELECT 'dim_aircraft.tail_number', coalesce(tail_number, ''), count(*) FROM dac WHERE is_current_flag
+    GROUP BY tail_number
+  UNION ALL SELECT 'fact_flight_operations.flight_id', coalesce(flight_id, ''), count(*) FROM fact GROUP BY flight_id
+  UNION ALL SELECT 'fact_flight_operations.schedule_id+date_key',
+                   coalesce(schedule_id, '') || '|' || coalesce(CAST(date_key AS VARCHAR), ''), count(*)
+    FROM fact GROUP BY schedule_id, date_key)
+SELECT check_name, key_value, CAST(n AS BIGINT) AS row_count FROM chk WHERE n > 1
+"""
+
+ORPHAN_KEY_REPORT_SQL = _with(_with(_with(_with(_SLV_FLIGHTS, "s_route", LOAD_SLV_ROUTE_SQL), "s_ev",
+                                            LOAD_SLV_FLIGHT_EVENTS_SQL), "s_mnt", LOAD_SLV_AIRCRAFT_MAINTENANCE_SQL),
+                              "s_et", LOAD_SLV_EVENT_TYPE_SQL) + """
+, tails AS (SELECT DISTINCT nullif(upper(replace(trim(tail_number), '-', '')), '') AS t FROM aircraft_registry),
+rel AS (
+  SELECT 'slv_route.origin_airport_code->slv_airport.airport_code' AS relation, origin_airport_code AS v
+    FROM s_route WHERE origin_airport_code NOT IN (SELECT airport_code FROM apt WHERE airport_code IS NOT NULL)
+  UNION ALL SELECT 'slv_route.destination_airport_code->slv_airport.airport_code', destination_airport_code
+    FROM s_route WHERE destination_airport_code NOT IN (SELECT airport_code FROM apt WHERE airport_code IS NOT NULL)
+  UNION ALL SELECT 'slv_flight_operations.carrier_code->slv_airline.airline_code', carrier_code
+    FROM slv WHERE carrier_code NOT IN (SELECT airline_code FROM air WHERE airline_code IS NOT NULL)
+  UNION ALL SELECT 'slv_flight_operations.origin_airport_code->slv_airport.airport_code', origin_airport_code
+    FROM slv WHERE origin_airport_code NOT IN (SELECT airport_code FROM apt WHERE airport_code IS NOT NULL)
+  UNION ALL SELECT 'slv_flight_operations.destination_airport_code->slv_airport.airport_code',
+                   destination_airport_code
+    FROM slv WHERE destination_airport_code NOT IN (SELECT airport_code FROM apt WHERE airport_code IS NOT NULL)
+  UNION ALL SELECT 'slv_flight_operations.route_id->slv_route.route_id', route_id
+    FROM slv WHERE route_id NOT IN (SELECT route_id FROM s_route WHERE route_id IS NOT NULL)
+  UNION ALL SELECT 'slv_flight_operations.tail_number->slv_aircraft.tail_number', tail_number
+    FROM slv WHERE tail_number NOT IN (SELECT t FROM tails WHERE t IS NOT NULL)
+  UNION ALL SELECT 'slv_flight_events.flight_id->slv_flight_operations.flight_id', flight_id
+    FROM s_ev WHERE flight_id NOT IN (SELECT flight_id FROM slv WHERE flight_id IS NOT NULL)
+  UNION ALL SELECT 'slv_flight_events.event_type_code->slv_event_type.event_type_code', event_type_code
+    FROM s_ev WHERE event_type_code NOT IN (SELECT event_type_code FROM s_et WHERE event_type_code IS NOT NULL)
+  UNION ALL SELECT 'slv_aircraft_maintenance.tail_number->slv_aircraft.tail_number', tail_number
+    FROM s_mnt WHERE tail_number NOT IN (SELECT t FROM tails WHERE t IS NOT NULL)
+  UNION ALL SELECT 'mro_lines.work_order_id->mro_work_orders.work_order_id', work_order_id
+    FROM mro_lines WHERE work_order_id NOT IN (SELECT work_order_id FROM mro_work_orders
+                                               WHERE work_order_id IS NOT NULL))
+SELECT relation, CAST(count(*) AS BIGINT) AS orphan_rows, CAST(count(DISTINCT v) AS BIGINT) AS orphan_values
+FROM rel WHERE v IS NOT NULL GROUP BY relation
+"""
+
+SILVER_REJECT_SUMMARY_SQL = f"""
+WITH t AS (
+  SELECT 'slv_airline' AS table_name, dq_valid_flag FROM ({LOAD_SLV_AIRLINE_SQL})
+  UNION ALL SELECT 'slv_airport', dq_valid_flag FROM ({LOAD_SLV_AIRPORT_SQL})
+  UNION ALL SELECT 'slv_route', dq_valid_flag FROM ({LOAD_SLV_ROUTE_SQL})
+  UNION ALL SELECT 'slv_event_type', dq_valid_flag FROM ({LOAD_SLV_EVENT_TYPE_SQL})
+  UNION ALL SELECT 'slv_aircraft', dq_valid_flag FROM ({LOAD_SLV_AIRCRAFT_SQL})
+  UNION ALL SELECT 'slv_flight_operations', dq_valid_flag FROM ({LOAD_SLV_FLIGHT_OPERATIONS_SQL})
+  UNION ALL SELECT 'slv_flight_events', dq_valid_flag FROM ({LOAD_SLV_FLIGHT_EVENTS_SQL})
+  UNION ALL SELECT 'slv_aircraft_maintenance', dq_valid_flag FROM ({LOAD_SLV_AIRCRAFT_MAINTENANCE_SQL})
+  UNION ALL SELECT 'slv_flight_history', dq_valid_flag FROM ({LOAD_SLV_FLIGHT_HISTORY_SQL})),
+q AS (
+  SELECT 'slv_flight_events' AS table_name, count(*) AS n FROM flight_messages
+    WHERE NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+  UNION ALL SELECT 'slv_flight_history', count(*) FROM flight_history_archive
+    WHERE coalesce(try_strptime(trim(flight_date), '%Y-%m-%d'), try_strptime(trim(flight_date), '%m/%d/%Y')) IS NULL)
+SELECT t.table_name, CAST(count(*) AS BIGINT) AS total_rows,
+       CAST(count(*) FILTER (WHERE NOT dq_valid_flag) AS BIGINT) AS invalid_rows,
+       CAST(coalesce(max(q.n), 0) AS BIGINT) AS quarantined_rows
+FROM t LEFT JOIN q ON t.table_name = q.table_name GROUP BY t.table_name
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -1051,4 +1123,7 @@ REFERENCE_SQL: dict[str, str] = {
     "load_slv_aircraft": LOAD_SLV_AIRCRAFT_SQL,
     "scd2_integrity_report": SCD2_INTEGRITY_REPORT_SQL,
     "dedup_tie_report": DEDUP_TIE_REPORT_SQL,
+    "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
+    "orphan_key_report": ORPHAN_KEY_REPORT_SQL,
+    "silver_reject_summary": SILVER_REJECT_SUMMARY_SQL,
 }
