@@ -1063,6 +1063,61 @@ SELECT t.table_name, CAST(count(*) AS BIGINT) AS total_rows,
 FROM t LEFT JOIN q ON t.table_name = q.table_name GROUP BY t.table_name
 """
 
+
+_R1, _R2 = "TIMESTAMP '2024-04-01 02:00:00'", "TIMESTAMP '2024-04-02 02:00:00'"
+
+
+def _cut(sql: str, until: str = "2024-02-15 00:00:00") -> str:
+    """The same statement over the feed rows received up to ``until`` (the feeds that arrive over time)."""
+    import re
+
+    for feed in ("flight_schedule", "ooooi_feed", "tracking_feed", "mro_work_orders"):
+        sql = re.sub(rf"\bFROM {feed}\b",
+                     f"FROM (SELECT * FROM {feed} WHERE received_at <= TIMESTAMP '{until}') AS {feed}", sql)
+    return sql
+
+
+# Batch 1 over the early cut at R1, then batch 2 over all rows at R2, into one flight fact.
+_REVISION = f"""
+WITH b1 AS (SELECT * FROM ({_cut(LOAD_FACT_FLIGHT_OPERATIONS_SQL)})),
+b2 AS (SELECT * FROM ({LOAD_FACT_FLIGHT_OPERATIONS_SQL})),
+top AS (SELECT coalesce(max(flight_key), 0) AS mk FROM b1),
+newcomers AS (
+  SELECT b2.*, (SELECT mk FROM top) + row_number() OVER (ORDER BY date_key, flight_id) AS k FROM b2
+  WHERE flight_id NOT IN (SELECT flight_id FROM b1)),
+target AS (
+  SELECT b1.flight_key, b2.flight_id, b2.delay_minutes, b2.cancelled_flag, b2.actual_departure_ts,
+         {_R1} AS dw_created_ts, {_R2} AS dw_updated_ts
+  FROM b2 JOIN b1 ON b2.flight_id = b1.flight_id
+  UNION ALL
+  SELECT CAST(k AS BIGINT), flight_id, delay_minutes, cancelled_flag, actual_departure_ts, {_R2}, {_R2} FROM newcomers
+  UNION ALL
+  SELECT flight_key, flight_id, delay_minutes, cancelled_flag, actual_departure_ts, {_R1}, {_R1} FROM b1
+  WHERE flight_id NOT IN (SELECT flight_id FROM b2))
+"""
+
+REVISION_BATCH_UPSERT_SQL = _REVISION + "SELECT * FROM target"
+
+RELINK_LATE_EVENTS_SQL = _REVISION + f"""
+, ev AS (SELECT * FROM ({LOAD_SLV_FLIGHT_EVENTS_SQL}) WHERE dq_valid_flag)
+SELECT ev.event_id, b1.flight_key AS stored_flight_key, target.flight_key,
+       b1.flight_key IS NULL AND target.flight_key IS NOT NULL AS linked_late
+FROM ev LEFT JOIN b1 ON ev.flight_id = b1.flight_id LEFT JOIN target ON ev.flight_id = target.flight_id
+"""
+
+REFRESH_ROUTE_PERFORMANCE_DATES_SQL = f"""
+WITH old AS (SELECT * FROM ({_cut(LOAD_FACT_ROUTE_PERFORMANCE_SQL)})),
+top AS (SELECT coalesce(max(route_perf_key), 0) AS mk FROM old),
+fresh AS (SELECT * FROM ({LOAD_FACT_ROUTE_PERFORMANCE_SQL}) WHERE date_key BETWEEN 20240210 AND 20240214)
+SELECT route_perf_key, route_id, date_key, flight_count, delay_count, cancel_count, avg_delay_minutes, otp_percentage,
+       dw_updated_ts
+FROM old WHERE date_key NOT BETWEEN 20240210 AND 20240214
+UNION ALL
+SELECT CAST((SELECT mk FROM top) + row_number() OVER (ORDER BY date_key, route_id) AS BIGINT), route_id, date_key,
+       flight_count, delay_count, cancel_count, avg_delay_minutes, otp_percentage, {_R2}
+FROM fresh
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -1126,4 +1181,7 @@ REFERENCE_SQL: dict[str, str] = {
     "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
     "orphan_key_report": ORPHAN_KEY_REPORT_SQL,
     "silver_reject_summary": SILVER_REJECT_SUMMARY_SQL,
+    "revision_batch_upsert": REVISION_BATCH_UPSERT_SQL,
+    "relink_late_events": RELINK_LATE_EVENTS_SQL,
+    "refresh_route_performance_dates": REFRESH_ROUTE_PERFORMANCE_DATES_SQL,
 }
