@@ -285,10 +285,16 @@ def ground_hours(flights: DataFrame, maint: DataFrame) -> DataFrame:
 
 
 def utilization_rows(slv_flights: DataFrame, slv_maint: DataFrame, dim_aircraft: DataFrame, run_ts,
-                     start_after: int = 0) -> DataFrame:
-    """Per tail and day: flying, maintenance, ground and available hours, keyed to the aircraft version then valid."""
+                     start_after: int = 0, cover_maint: DataFrame | None = None) -> DataFrame:
+    """Per tail and day: flying, maintenance, ground and available hours, keyed to the aircraft version then valid.
+
+    ``slv_maint`` supplies the maintenance booked to each day (by start date); ``cover_maint`` (default the same)
+    supplies the work orders whose time is taken out of ground time, so a refresh of some dates still sees orders that
+    started earlier and run into them.
+    """
     f = filter_valid(slv_flights)
     m = filter_valid(slv_maint)
+    cover = filter_valid(cover_maint) if cover_maint is not None else m
     fly = f.groupBy("tail_number", "flight_date").agg(
         F.count(F.lit(1)).alias("flight_count"),
         F.sum("block_hours").alias("utilization_hours"),
@@ -307,7 +313,7 @@ def utilization_rows(slv_flights: DataFrame, slv_maint: DataFrame, dim_aircraft:
         F.col("total_discrepancies").cast("int").alias("total_discrepancies"),
         F.concat_ws("+", F.array_distinct(F.array(F.col("_fly_src"), F.when(
             F.col("b.flight_date").isNotNull(), F.lit("MRO"))))).alias("source_system"))
-    gh = ground_hours(f, m).withColumnsRenamed({"tail_number": "_gh_tail", "flight_date": "_gh_date"})
+    gh = ground_hours(f, cover).withColumnsRenamed({"tail_number": "_gh_tail", "flight_date": "_gh_date"})
     day = day.join(gh, (day["tail_number"] == gh["_gh_tail"]) & (day["flight_date"] == gh["_gh_date"]),
                    "left").drop("_gh_tail", "_gh_date")
     zero = F.lit(0).cast("decimal(10,2)")

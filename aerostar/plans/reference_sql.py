@@ -1118,6 +1118,17 @@ SELECT CAST((SELECT mk FROM top) + row_number() OVER (ORDER BY date_key, route_i
 FROM fresh
 """
 
+
+REFRESH_UTILIZATION_DATES_SQL = f"""
+WITH old AS (SELECT * FROM ({_cut(LOAD_FACT_AIRCRAFT_UTILIZATION_SQL)})),
+full_rows AS (SELECT * FROM ({LOAD_FACT_AIRCRAFT_UTILIZATION_SQL}))
+SELECT tail_number, date_key, flight_count, utilization_hours, maintenance_hours, ground_hours, available_hours
+FROM old WHERE date_key NOT BETWEEN 20240210 AND 20240214
+UNION ALL
+SELECT tail_number, date_key, flight_count, utilization_hours, maintenance_hours, ground_hours, available_hours
+FROM full_rows WHERE date_key BETWEEN 20240210 AND 20240214
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -1184,4 +1195,5 @@ REFERENCE_SQL: dict[str, str] = {
     "revision_batch_upsert": REVISION_BATCH_UPSERT_SQL,
     "relink_late_events": RELINK_LATE_EVENTS_SQL,
     "refresh_route_performance_dates": REFRESH_ROUTE_PERFORMANCE_DATES_SQL,
+    "refresh_utilization_dates": REFRESH_UTILIZATION_DATES_SQL,
 }

@@ -268,7 +268,7 @@ class Warehouse:
         existing = self.store.read(target)
         fresh = G.utilization_rows(flights.where(dates(F.col("flight_date"))),
                                    maint.where(dates(F.to_date("maintenance_start_ts"))), self.dim("dim_aircraft"),
-                                   run_ts, max_key(existing, "utilization_key"))
+                                   run_ts, max_key(existing, "utilization_key"), cover_maint=maint)
         kept = existing.where(~dates(X.date_from_key("date_key")))
         self.store.write(target, kept.unionByName(fresh))
 
