@@ -1129,6 +1129,49 @@ SELECT tail_number, date_key, flight_count, utilization_hours, maintenance_hours
 FROM full_rows WHERE date_key BETWEEN 20240210 AND 20240214
 """
 
+
+def _schedule_mode(sql: str) -> str:
+    """The flight fact statement in schedule-key mode: one row per coalesce(schedule_id, flight_id), keys ranked by
+    (date_key, schedule_id, flight_id)."""
+    old_dedup = """PARTITION BY flight_id ORDER BY updated_ts DESC NULLS LAST,
+                                              schedule_id DESC NULLS LAST"""
+    new_dedup = """PARTITION BY coalesce(schedule_id, flight_id) ORDER BY updated_ts DESC NULLS LAST,
+                                              flight_id DESC NULLS LAST"""
+    old_key = "row_number() OVER (ORDER BY date_key, flight_id) AS BIGINT) AS flight_key"
+    new_key = ("row_number() OVER (ORDER BY date_key, schedule_id NULLS FIRST, flight_id NULLS FIRST) AS BIGINT)"
+               " AS flight_key")
+    assert old_dedup in sql and old_key in sql
+    return sql.replace(old_dedup, new_dedup).replace(old_key, new_key)
+
+
+# Match key of the schedule mode: the schedule id, else the five fallback values (NULL keys as -1, a NULL time as
+# 1900-01-01) with the row's rank by flight id inside its fallback group.
+_SCHEDULE_MATCH = """CASE WHEN schedule_id IS NOT NULL THEN 'S|' || schedule_id ELSE 'F|' ||
+  concat_ws('|', coalesce(date_key, -1), coalesce(airline_key, -1), coalesce(origin_airport_key, -1),
+            coalesce(destination_airport_key, -1), strftime(coalesce(scheduled_departure_ts,
+            TIMESTAMP '1900-01-01 00:00:00'), '%Y-%m-%d %H:%M:%S'),
+            row_number() OVER (PARTITION BY schedule_id IS NULL, coalesce(date_key, -1), coalesce(airline_key, -1),
+              coalesce(origin_airport_key, -1), coalesce(destination_airport_key, -1),
+              coalesce(scheduled_departure_ts, TIMESTAMP '1900-01-01 00:00:00') ORDER BY flight_id NULLS FIRST)) END"""
+
+UPSERT_FLIGHTS_SCHEDULE_KEY_SQL = f"""
+WITH b1 AS (SELECT *, {_SCHEDULE_MATCH} AS mk FROM ({_schedule_mode(_cut(LOAD_FACT_FLIGHT_OPERATIONS_SQL))})),
+b2 AS (SELECT *, {_SCHEDULE_MATCH} AS mk FROM ({_schedule_mode(LOAD_FACT_FLIGHT_OPERATIONS_SQL)})),
+top AS (SELECT coalesce(max(flight_key), 0) AS mk FROM b1),
+newcomers AS (
+  SELECT b2.*, (SELECT mk FROM top) + row_number() OVER (ORDER BY date_key, schedule_id NULLS FIRST,
+                                                                   flight_id NULLS FIRST) AS k
+  FROM b2 WHERE mk NOT IN (SELECT mk FROM b1))
+SELECT b1.flight_key, b2.schedule_id, b2.flight_id, b2.date_key, b2.delay_minutes, {_R1} AS dw_created_ts,
+       {_R2} AS dw_updated_ts
+FROM b2 JOIN b1 ON b2.mk = b1.mk
+UNION ALL
+SELECT CAST(k AS BIGINT), schedule_id, flight_id, date_key, delay_minutes, {_R2}, {_R2} FROM newcomers
+UNION ALL
+SELECT flight_key, schedule_id, flight_id, date_key, delay_minutes, {_R1}, {_R1} FROM b1
+WHERE mk NOT IN (SELECT mk FROM b2)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -1196,4 +1239,5 @@ REFERENCE_SQL: dict[str, str] = {
     "relink_late_events": RELINK_LATE_EVENTS_SQL,
     "refresh_route_performance_dates": REFRESH_ROUTE_PERFORMANCE_DATES_SQL,
     "refresh_utilization_dates": REFRESH_UTILIZATION_DATES_SQL,
+    "upsert_flights_schedule_key": UPSERT_FLIGHTS_SCHEDULE_KEY_SQL,
 }
