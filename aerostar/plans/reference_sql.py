@@ -1172,6 +1172,49 @@ SELECT flight_key, schedule_id, flight_id, date_key, delay_minutes, {_R1}, {_R1}
 WHERE mk NOT IN (SELECT mk FROM b2)
 """
 
+
+FACT_FLIGHT_TEST_SUITE_SQL = _with(_with(_FACT_FLIGHTS, "ddate", LOAD_DIM_DATE_SQL), "ties",
+                                   DEDUP_TIE_REPORT_SQL) + """
+, inv AS (SELECT flight_id, schedule_id FROM slv WHERE NOT coalesce(dq_valid_flag, false)),
+by_id AS (SELECT fact.*, dd.carrier_code, dd.route_id, dd.origin_airport_code, dd.destination_airport_code
+          FROM fact LEFT JOIN dd ON fact.flight_id = dd.flight_id),
+ver AS (SELECT aircraft_key AS vk, effective_start_date AS vs, coalesce(effective_end_date, DATE '9999-12-31') AS ve
+        FROM dac),
+misses AS (
+  SELECT dd.flight_id FROM dd WHERE dd.tail_number IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM dac WHERE dac.tail_number = dd.tail_number AND dd.flight_date >= dac.effective_start_date
+                        AND dd.flight_date <= coalesce(dac.effective_end_date, DATE '9999-12-31'))),
+cases AS (
+  SELECT 'TC001' AS case_id, (SELECT count(*) FROM inv WHERE EXISTS (SELECT 1 FROM fact WHERE fact.flight_id =
+            inv.flight_id AND fact.schedule_id IS NOT DISTINCT FROM inv.schedule_id)) AS v
+  UNION ALL SELECT 'TC002', (SELECT count(*) FROM fact WHERE EXISTS (SELECT 1 FROM inv WHERE fact.flight_id =
+            inv.flight_id AND fact.schedule_id IS NOT DISTINCT FROM inv.schedule_id))
+  UNION ALL SELECT 'TC003', (SELECT count(*) FROM (SELECT flight_id FROM fact GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'TC004', (SELECT count(*) FROM ties WHERE source = 'slv_flight_operations')
+  UNION ALL SELECT 'TC005', (SELECT count(*) FROM fact WHERE date_key IS NOT NULL
+                             AND date_key NOT IN (SELECT date_key FROM ddate))
+  UNION ALL SELECT 'TC006', (SELECT count(*) FROM fact WHERE date_key IS NULL)
+  UNION ALL SELECT 'TC007', (SELECT count(*) FROM by_id WHERE airline_key IS NULL
+                             AND carrier_code IN (SELECT airline_code FROM dal))
+  UNION ALL SELECT 'TC008', (SELECT count(*) FROM fact WHERE airline_key IS NULL)
+  UNION ALL SELECT 'TC009', (SELECT count(*) FROM by_id WHERE route_key IS NULL
+                             AND route_id IN (SELECT route_id FROM drt))
+  UNION ALL SELECT 'TC010', (SELECT count(*) FROM by_id WHERE origin_airport_key IS NULL
+                             AND origin_airport_code IN (SELECT airport_code FROM dap))
+  UNION ALL SELECT 'TC011', (SELECT count(*) FROM by_id WHERE destination_airport_key IS NULL
+                             AND destination_airport_code IN (SELECT airport_code FROM dap))
+  UNION ALL SELECT 'TC012', (SELECT count(*) FROM fact WHERE origin_airport_key IS NULL
+                             OR destination_airport_key IS NULL)
+  UNION ALL SELECT 'TC013', (SELECT count(*) FROM fact LEFT JOIN ver ON fact.aircraft_key = ver.vk
+                             WHERE fact.aircraft_key IS NOT NULL AND (ver.vs IS NULL
+                               OR strptime(CAST(fact.date_key AS VARCHAR), '%Y%m%d')::DATE NOT BETWEEN ver.vs AND ver.ve))
+  UNION ALL SELECT 'TC014', (SELECT count(*) FROM misses)
+  UNION ALL SELECT 'TC015', (SELECT count(*) FROM (SELECT schedule_id, date_key FROM fact WHERE schedule_id IS NOT NULL
+                                                 GROUP BY 1, 2 HAVING count(*) > 1))
+  UNION ALL SELECT 'TC016', (SELECT count(*) FROM fact WHERE schedule_id IS NULL OR date_key IS NULL))
+SELECT case_id, CAST(v AS BIGINT) AS violations, CASE WHEN v = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM cases
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -1240,4 +1283,5 @@ REFERENCE_SQL: dict[str, str] = {
     "refresh_route_performance_dates": REFRESH_ROUTE_PERFORMANCE_DATES_SQL,
     "refresh_utilization_dates": REFRESH_UTILIZATION_DATES_SQL,
     "upsert_flights_schedule_key": UPSERT_FLIGHTS_SCHEDULE_KEY_SQL,
+    "fact_flight_test_suite": FACT_FLIGHT_TEST_SUITE_SQL,
 }
