@@ -1215,6 +1215,18 @@ cases AS (
 SELECT case_id, CAST(v AS BIGINT) AS violations, CASE WHEN v = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM cases
 """
 
+
+GATED_FLIGHT_LOAD_FAILURE_SQL = f"""
+WITH v AS ({DQ_GATE_VERDICT_SQL}), f AS (SELECT count(*) AS n FROM ({LOAD_FACT_FLIGHT_OPERATIONS_SQL}))
+SELECT 'RUNNING' AS status, CAST(NULL AS BIGINT) AS rows_inserted, CAST(NULL AS BIGINT) AS rows_updated,
+       CAST(NULL AS VARCHAR) AS error_message FROM v
+UNION ALL
+SELECT 'FAILED', NULL, NULL, 'QualityGateError: quality gate failed: ' || CAST(invalid_rows AS VARCHAR) || ' of '
+       || CAST(total_rows AS VARCHAR) || ' source rows are not flagged valid' FROM v WHERE invalid_rows > 0
+UNION ALL
+SELECT 'SUCCESS', (SELECT n FROM f), 0, NULL FROM v WHERE invalid_rows = 0
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -1284,4 +1296,5 @@ REFERENCE_SQL: dict[str, str] = {
     "refresh_utilization_dates": REFRESH_UTILIZATION_DATES_SQL,
     "upsert_flights_schedule_key": UPSERT_FLIGHTS_SCHEDULE_KEY_SQL,
     "fact_flight_test_suite": FACT_FLIGHT_TEST_SUITE_SQL,
+    "gated_flight_load_failure": GATED_FLIGHT_LOAD_FAILURE_SQL,
 }
