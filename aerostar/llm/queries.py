@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aerostar.llm import decontaminate, licences, near_duplicates, packing, quality, url_rules
+from aerostar.llm import (
+    decontaminate, licences, near_duplicates, packing, page_text, quality, token_ids, url_rules, warc,
+)
 
 #: Host, start of the path, verdict.
 URL_RULES = [
@@ -49,3 +53,19 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and place in it of every part of every document."""
     return packing.pack_documents(table(spark, folder, "documents"))
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in the packed files, and their checksum."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_ids.token_id_report(table(spark, folder, "documents"), tokenizer)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archive record of each page holds."""
+    return warc.archive_report(table(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return page_text.extract_text(table(spark, folder, "pages"))
