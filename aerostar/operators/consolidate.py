@@ -92,5 +92,5 @@ def consolidate_feeds(base: DataFrame, feeds: Sequence[DataFrame], keys: Sequenc
 
 
 def concat_sources(c: Column) -> Column:
-    """Aggregate: the distinct contributing systems, sorted and joined by ``+``."""
-    return F.array_join(F.array_sort(F.collect_set(c)), "+")
+    """Aggregate: the distinct contributing systems, sorted and joined by ``+``. A value may itself name several."""
+    return F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.split(c, r"\+"))))), "+")

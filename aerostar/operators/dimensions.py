@@ -56,7 +56,7 @@ def validity_intervals(df: DataFrame, key: str, start: str, end: str = "effectiv
 
 
 class StaleSnapshotError(ValueError):
-    """A Type 2 load is older than the start of a current version it would change."""
+    """A Type 2 load is older than the start of a current version."""
 
 
 def scd2_merge(dim: DataFrame, source: DataFrame, natural_key: str, tracked: Sequence[str],
@@ -70,7 +70,7 @@ def scd2_merge(dim: DataFrame, source: DataFrame, natural_key: str, tracked: Seq
     * any other change overwrites the current version; members absent from the load are untouched.
 
     New keys continue after the current maximum in natural-key order. Raises :class:`StaleSnapshotError` when the
-    load is older than the start of a current version of a member it contains.
+    load is older than the start of any current version, as loads must be replayed in the order of their dates.
     """
     ld = F.lit(load_date).cast("date")
     ts = F.lit(run_ts).cast("timestamp_ntz")
@@ -82,7 +82,7 @@ def scd2_merge(dim: DataFrame, source: DataFrame, natural_key: str, tracked: Seq
     in_s, in_c = F.coalesce(F.col("_in_s"), F.lit(False)), F.coalesce(F.col("_in_c"), F.lit(False))
     changed = in_s & in_c & ~_all_equal(tracked)
     # One pass for both scalars: the newest key is always held by a current version.
-    stats = j.agg(F.count_if(in_s & in_c & (F.col("c__effective_start_date") > ld)).alias("stale"),
+    stats = j.agg(F.count_if(in_c & (F.col("c__effective_start_date") > ld)).alias("stale"),
                   F.max(f"c__{key_col}").alias("top")).first()
     if stats["stale"]:
         raise StaleSnapshotError(f"load of {load_date} is older than a current version's start")

@@ -143,33 +143,49 @@ def merge_flights(target: DataFrame, source: DataFrame, run_ts, mode: str = "fli
                             FLIGHT_COLUMNS)
     s, t = _schedule_match_columns(src), _schedule_match_columns(target)
     pairs = [(m, m) for m in SCHEDULE_MATCH]
-    merged = merge_upsert(t, s, [], "flight_key", ["date_key", "schedule_id", "flight_id"], run_ts,
-                          FLIGHT_COLUMNS + SCHEDULE_MATCH, match_on=pairs)
+    merged = merge_upsert(t, _pair_fallback_rows(s, t), [], "flight_key", ["date_key", "schedule_id", "flight_id"],
+                          run_ts, FLIGHT_COLUMNS + SCHEDULE_MATCH, match_on=pairs)
     return merged.drop(*SCHEDULE_MATCH)
 
 
-SCHEDULE_MATCH = ["_m_sid", "_m_date", "_m_airline", "_m_origin", "_m_dest", "_m_dep", "_m_rank"]
+FALLBACK = ["_m_date", "_m_airline", "_m_origin", "_m_dest", "_m_dep"]
+SCHEDULE_MATCH = ["_m_sid", *FALLBACK, "_m_flight"]
+
+
+class AmbiguousFlightError(ValueError):
+    """Flights without a schedule id share all fallback values and cannot be told apart."""
 
 
 def _schedule_match_columns(df: DataFrame) -> DataFrame:
-    """Derived match keys: the schedule id, or (when it is NULL) the five fallback values with sentinels and a rank
-    that pairs the n-th row of a fallback group on one side with the n-th on the other, so that a shared fallback
-    key never multiplies rows."""
+    """Derived match keys: the schedule id, or (when it is NULL) the five fallback values with sentinels, and the flight
+    id, so that a shared fallback key never multiplies rows."""
     no_sid = F.col("schedule_id").isNull()
-    fb = {
+    fallback = {
         "_m_date": F.coalesce(F.col("date_key"), F.lit(X.NULL_KEY)),
         "_m_airline": F.coalesce(F.col("airline_key"), F.lit(X.NULL_KEY)),
         "_m_origin": F.coalesce(F.col("origin_airport_key"), F.lit(X.NULL_KEY)),
         "_m_dest": F.coalesce(F.col("destination_airport_key"), F.lit(X.NULL_KEY)),
         "_m_dep": F.coalesce(F.col("scheduled_departure_ts"), F.lit(X.NULL_TIME).cast("timestamp_ntz")),
+        "_m_flight": F.col("flight_id"),
     }
-    with_sid = df.where(~no_sid).withColumns(
-        {"_m_sid": F.col("schedule_id"), **{k: F.lit(None).cast(
-            "timestamp_ntz" if k == "_m_dep" else "int") for k in fb}, "_m_rank": F.lit(None).cast("int")})
-    without = df.where(no_sid).withColumns({"_m_sid": F.lit(None).cast("string"), **fb})
-    w = Window.partitionBy(*fb.keys()).orderBy(F.col("flight_id").asc_nulls_first())
-    without = without.withColumn("_m_rank", F.row_number().over(w))
-    return with_sid.unionByName(without)
+    return df.withColumns({"_m_sid": F.col("schedule_id"), **{k: F.when(no_sid, v) for k, v in fallback.items()}})
+
+
+def _pair_fallback_rows(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Point source rows without a schedule id at the target row they update: the one with the same flight id, else the
+    only other one with the same fallback values. Raises :class:`AmbiguousFlightError` if there are several."""
+    keys = [*FALLBACK, "_m_flight"]
+    s = source.where("_m_sid is null").select(*keys, F.lit(True).alias("_s"))
+    t = target.where("_m_sid is null").select(*keys, F.lit(True).alias("_t"))
+    only_s, only_t = F.col("_t").isNull(), F.col("_s").isNull()
+    left_over = s.join(t, keys, "full_outer").groupBy(*FALLBACK).agg(
+        F.count_if(only_s).alias("_n_s"), F.count_if(only_t).alias("_n_t"),
+        F.max(F.when(only_s, F.col("_m_flight"))).alias("_from"), F.max(F.when(only_t, F.col("_m_flight"))).alias("_to"),
+    ).where("_n_s > 0 and _n_t > 0")
+    if left_over.where("_n_s > 1 or _n_t > 1").limit(1).count():
+        raise AmbiguousFlightError("flights without a schedule id match several flights of the fact")
+    moved = left_over.select(*FALLBACK, F.col("_from").alias("_m_flight"), "_to")
+    return source.join(moved, keys, "left").withColumn("_m_flight", F.coalesce("_to", "_m_flight")).drop("_to")
 
 
 # -- event fact -----------------------------------------------------------------------------------------------------

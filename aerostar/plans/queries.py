@@ -657,9 +657,8 @@ def stream_fact_flight_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     base = shared_warehouse(spark, sf_dir)
     w = base.with_feeds(base.feeds, label="event-stream")
-    q = start_event_stream(spark, sf_dir, w.store, w.store.root + "/_checkpoint", base.silver("slv_event_type"),
-                           base.flights(), base.dim("dim_event_type"), w.run_ts,
-                           file_filter=feed_path(sf_dir, "flight_messages").rsplit("/", 1)[-1])
+    q = start_event_stream(spark, feed_path(sf_dir, "flight_messages"), w.store, w.store.root + "/_checkpoint",
+                           base.silver("slv_event_type"), base.flights(), base.dim("dim_event_type"), w.run_ts)
     q.awaitTermination()
     return _cols(visible_events(w.store, STREAM_TARGET),
                  "event_key, event_id, flight_key, event_type_key, date_key, event_count")

@@ -257,7 +257,7 @@ def resolve_tracker_flights(feeds: Feeds, airlines: DataFrame, legs: DataFrame)
     return df.select(
         "provider",
         F.when(by_cs, F.col("_cs_carrier")).when(by_tail, F.col("_tail_carrier")).alias("carrier_code"),
-        F.when(by_cs, X.strip_leading_zeros(F.substring(F.col("_cs"), 4, 1 << 20)))
+        F.when(by_cs, X.strip_leading_zeros(F.substr(F.col("_cs"), F.lit(4))))
         .when(by_tail, F.col("_tail_number_leg")).alias("flight_number"),
         F.col("_date").alias("flight_date"), F.col("_tail").alias("tail_number"),
         X.parse_timestamp("departure", X.SPACE_SECONDS).alias("departure_ts"),
@@ -347,8 +347,8 @@ def events_from_messages(raw: DataFrame, event_types: DataFrame, run_ts) -> tupl
         X.norm_code(F.col("p.type")).alias("event_type_code"),
         F.coalesce(ts, F.col("published_at")).alias("event_timestamp"),
         F.col("p.producer").alias("producer_system"), F.col("p.consumer").alias("consumer_system"),
-        F.col("p.bytes").cast("int").alias("message_size_bytes"),
-        F.coalesce(F.col("p.count").cast("int"), F.lit(1)).alias("event_count"),
+        F.col("p.bytes").try_cast("int").alias("message_size_bytes"),
+        F.coalesce(F.col("p.count").try_cast("int"), F.lit(1)).alias("event_count"),
         F.lit("EVENT_BUS").alias("source_system"), ts.isNull().alias("_bad_ts"), "published_at")
     df = validate_references(df, "event_type_code", event_types, "event_type_code", "_type_ok", parent_unique=True)
     df = flag_rejects(df, [(~F.col("_type_ok"), "unknown event type"),

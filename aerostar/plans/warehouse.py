@@ -335,11 +335,19 @@ class Warehouse:
 
     # -- nightly run ---------------------------------------------------------------------------------------------------
     def nightly(self, policy: str = "filter", audit_table: str = AUDIT_TABLE) -> DataFrame:
-        """Every Silver table, then the dimensions, then the facts in dependency order; returns the audit log."""
+        """Every Silver table, then the dimensions, then the facts in dependency order; returns the audit log.
+
+        Each run reads the feeds anew. Dimensions, flights, history and subscriptions are merged into what is stored and
+        keep their keys, events are appended, and the daily aggregates are built again from all flights. Of the aircraft
+        registry only extracts from the latest stored version on are replayed.
+        """
         for name in SILVER:
-            self.silver(name)
-        for name in ("dim_date", *SCD1_DIMS, "dim_aircraft"):
-            self.dim(name)
+            self._build_silver(name)
+        self.load_dim_date()
+        for name in SCD1_DIMS:
+            self.load_scd1(name)
+        newest = self.gold_or_empty("dim_aircraft").agg(F.max("effective_start_date")).first()[0]
+        self.load_dim_aircraft([d for d in self.snapshot_dates() if newest is None or d >= newest])
         self.load_flights(policy=policy, audit_table=audit_table)
 
         def wrap(target: str, fn: Callable[[], object]) -> None:

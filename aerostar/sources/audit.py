@@ -53,7 +53,7 @@ def audited_load(
         inserted, updated = load()
     except Exception as exc:
         append_audit_row(store, audit_table, (procedure_name, target_table, start, max(start, _now()), "FAILED",
-                                              None, None, f"{type(exc).__name__}: {exc}"[:4000]))
+                                              None, None, f"{type(exc).__name__}: {exc}"))
         raise
     append_audit_row(store, audit_table, (procedure_name, target_table, start, max(start, _now()), "SUCCESS",
                                           int(inserted), int(updated), None))

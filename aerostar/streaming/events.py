@@ -1,9 +1,9 @@
 """The event fact loaded continuously from the message table read as a stream.
 
 Each micro-batch is parsed with the batch Silver rules, keyed, and committed as its own slice of the target, named by
-the stream (its checkpoint) and the batch id. A replayed batch (after a crash between the slice commit and the stream's own commit) finds its slice
-and is skipped, so no event is written twice; a batch that stopped mid-write left no commit marker and is simply
-written again. Deliveries of one message may arrive in any batch order: a row is only written when its message is
+the stream (its checkpoint) and the batch id. A replayed batch (after a crash between the slice commit and the stream's
+own commit) finds its slice and is skipped, so no event is written twice; a batch that stopped mid-write left no commit
+marker and is simply written again. Payloads that are not JSON objects go to a quarantine table of the same slices. Deliveries of one message may arrive in any batch order: a row is only written when its message is
 new or was published earlier than the stored delivery, and readers see, per event id, the earliest delivery. No
 watermark is used, so no late message is ever dropped.
 """
@@ -38,10 +38,13 @@ def _batch_writer(store: TableStore, target: str, event_types: DataFrame, flight
         slice_name = f"stream-{stream_name}-batch-{batch_id:012d}"
         if slice_name in store.committed_slices(target):
             return
-        slv, _ = S.events_from_messages(batch, event_types, run_ts)
+        slv, unparsable = S.events_from_messages(batch, event_types, run_ts)
+        store.write(f"{target}_quarantine", unparsable, slice_name=slice_name)
         rows = G.event_fact_rows(slv, flights, dim_event_type)
         existing = store.read(target, GOLD["fact_flight_events"].schema)
-        seen = visible_events(store, target).select("event_id", F.col("published_at").alias("_seen_at"))
+        # Only the stored deliveries of this batch's events are compared.
+        seen = (existing.join(rows.select("event_id").distinct(), "event_id", "left_semi")
+                .groupBy("event_id").agg(F.min("published_at").alias("_seen_at")))
         fresh = rows.join(seen, "event_id", "left").where(
             F.col("_seen_at").isNull() | (F.col("published_at") < F.col("_seen_at"))).drop("_seen_at")
         keyed = assign_surrogate_keys(fresh, "event_key", ["date_key", "event_id"], max_key(existing, "event_key"))
@@ -52,18 +55,19 @@ def _batch_writer(store: TableStore, target: str, event_types: DataFrame, flight
     return write_batch
 
 
-def start_event_stream(spark: SparkSession, messages_dir: str, store: TableStore, checkpoint: str,
+def start_event_stream(spark: SparkSession, messages: str, store: TableStore, checkpoint: str,
                        event_types: DataFrame, flights: DataFrame, dim_event_type: DataFrame, run_ts,
                        target: str = STREAM_TARGET, max_files_per_trigger: int = 1,
-                       available_now: bool = True, file_filter: str | None = None) -> StreamingQuery:
-    """Start the stream over a folder of message Parquet files (``file_filter`` picks files by name); progress is
-    checkpointed in ``checkpoint``."""
+                       available_now: bool = True) -> StreamingQuery:
+    """Start the stream over the message feed, a Parquet file or a folder of them; progress is checkpointed in
+    ``checkpoint``. Raises ``FileNotFoundError`` if nothing is there."""
     reader = (spark.readStream.schema(FEED_SCHEMAS["flight_messages"])
               .option("maxFilesPerTrigger", max_files_per_trigger))
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    stream = reader.parquet(messages_dir)
-    stream_name = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(messages)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
+        raise FileNotFoundError(f"no messages at {messages}")
+    stream = reader.parquet(messages)
+    stream_name = hashlib.sha1(checkpoint.encode()).hexdigest()
     writer = (stream.writeStream.foreachBatch(_batch_writer(store, target, event_types, flights, dim_event_type,
                                                             run_ts, stream_name))
               .option("checkpointLocation", checkpoint))

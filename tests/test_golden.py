@@ -16,6 +16,7 @@ from aerostar.contracts import GOLD
 from aerostar.functions import expressions as X
 from aerostar.operators import checks as Q
 from aerostar.operators.conform import QualityGateError, dq_gate, gate_verdict
+from aerostar.operators.consolidate import concat_sources
 from aerostar.operators.dimensions import build_calendar, scd2_merge
 from aerostar.operators.lookups import default_unknown_member, lookup_as_of, lookup_key
 from aerostar.operators.merge import (ACTION, append_new, assign_surrogate_keys, latest_by_max, latest_per_key,
@@ -103,6 +104,9 @@ def test_scd2_rejects_stale_snapshot(spark):
     with pytest.raises(StaleSnapshotError):
         scd2_merge(dim, _aircraft_source(spark, "N1", "BA"), "tail_number", ["operator_airline_code"],
                    G.AIRCRAFT_ATTRS, D(2024, 1, 1), RUN, "aircraft_key", cols)
+    with pytest.raises(StaleSnapshotError):  # also if the old extract does not know the newer aircraft
+        scd2_merge(dim, _aircraft_source(spark, "N2", "BA"), "tail_number", ["operator_airline_code"],
+                   G.AIRCRAFT_ATTRS, D(2024, 1, 1), RUN, "aircraft_key", cols)
 
 
 def test_lookup_miss_and_unknown_member(spark):
@@ -144,6 +148,34 @@ def test_schedule_key_fallback_match(spark):
         (1, None, 9, "UPDATE"), (2, None, None, "KEEP"), (3, "S9", None, "INSERT")]
 
 
+def flight_rows(spark, *rows: dict):
+    """Flights without a schedule id that share all fallback values unless given otherwise."""
+    schema = GOLD["fact_flight_operations"].schema
+    base = {"date_key": 20240101, "origin_airport_key": 1, "destination_airport_key": 2, "cancelled_flag": False,
+            "diverted_flag": False, "scheduled_departure_ts": ts("2024-01-01 10:00:00"),
+            "dw_created_ts": ts("2024-01-01 00:00:00"), "dw_updated_ts": ts("2024-01-01 00:00:00")}
+    return spark.createDataFrame([tuple({**base, **r}.get(c) for c in schema.names) for r in rows], schema)
+
+
+def test_schedule_key_fallback_prefers_the_same_flight(spark):
+    target = flight_rows(spark, {"flight_key": 1, "flight_id": "a"}, {"flight_key": 2, "flight_id": "b"})
+
+    def merge(*rows: dict) -> dict:
+        source = flight_rows(spark, *rows).drop("flight_key", "dw_created_ts", "dw_updated_ts")
+        merged = G.merge_flights(target, source, RUN, "schedule").collect()
+        return {r.flight_id: (r.flight_key, r.delay_minutes) for r in merged}
+
+    assert merge({"flight_id": "b", "delay_minutes": 7}) == {"a": (1, None), "b": (2, 7)}
+    assert merge({"flight_id": "b"}, {"flight_id": "c", "delay_minutes": 3}) == {"b": (2, None), "c": (1, 3)}
+    with pytest.raises(G.AmbiguousFlightError):
+        merge({"flight_id": "c"})
+
+
+def test_combined_sources_are_listed_once(spark):
+    df = spark.createDataFrame([("SCHEDULE+OOOOI+FR24",), ("SCHEDULE+FR24+OOOOI",), ("MRO",), (None,)], "s string")
+    assert df.agg(concat_sources(F.col("s"))).first()[0] == "FR24+MRO+OOOOI+SCHEDULE"
+
+
 def test_append_ignores_resent_events(spark):
     target = spark.createDataFrame([("e1",)], "event_id string")
     source = spark.createDataFrame([("e1",), ("e2",)], "event_id string")

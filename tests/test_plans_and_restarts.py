@@ -105,3 +105,39 @@ def test_event_stream_restarts_without_duplicates(spark, small_warehouse, scratc
     q.awaitTermination()
     assert visible_events(store).count() == 2
     assert store.read("fact_flight_events_stream").count() == 3
+
+
+def test_event_stream_over_a_folder_equals_the_batch_load(spark, small_warehouse, scratch_dir):
+    base = small_warehouse
+    folder = os.path.join(scratch_dir, "flight_messages.parquet")
+    base.feeds("flight_messages").repartition(5).write.parquet(folder)
+    store, ckpt = TableStore(spark, os.path.join(scratch_dir, "wh")), os.path.join(scratch_dir, "checkpoint")
+    args = (base.silver("slv_event_type"), base.flights(), base.dim("dim_event_type"), dt.datetime(2024, 4, 1))
+    start_event_stream(spark, folder, store, ckpt, *args, max_files_per_trigger=2).awaitTermination()
+    columns = ["event_id", "flight_key", "event_type_key", "date_key", "event_count", "published_at"]
+    streamed, loaded = (df.select(columns) for df in (visible_events(store), base.events()))
+    assert streamed.count() == loaded.count() > 0
+    assert streamed.exceptAll(loaded).count() == 0
+    assert store.read("fact_flight_events_stream_quarantine").count() == base.quarantine("slv_flight_events").count()
+    with pytest.raises(FileNotFoundError):
+        start_event_stream(spark, folder + "-missing", store, ckpt, *args)
+
+
+def test_second_nightly_run_carries_new_values_and_keeps_keys(small_warehouse):
+    feeds = small_warehouse.feeds
+    w = small_warehouse.with_feeds(feeds.until(dt.datetime(2024, 2, 15)), label="nightly-test")
+    w.nightly()
+    keys = {"fact_flight_operations": ("flight_id", "flight_key"), "dim_airline": ("airline_code", "airline_key"),
+            "fact_flight_events": ("event_id", "event_key")}
+    before = {t: dict(w.table(t).select(*c).collect()) for t, c in keys.items()}
+    versions = w.table("dim_aircraft").drop("dw_updated_ts").collect()
+    second = Warehouse(w.spark, feeds, w.store.root, dt.datetime(2024, 4, 2))
+    audit = second.nightly()
+    assert audit.where("status = 'FAILED'").count() == 0
+    after = {t: dict(second.table(t).select(*c).collect()) for t, c in keys.items()}
+    for table, old in before.items():
+        assert old.items() <= after[table].items()
+        assert len(set(after[table].values())) == len(after[table])
+    assert sorted(second.table("dim_aircraft").drop("dw_updated_ts").collect()) == sorted(versions)
+    once = {r.flight_id: r.delay_minutes for r in small_warehouse.flights().collect()}
+    assert {r.flight_id: r.delay_minutes for r in second.table("fact_flight_operations").collect()} == once
