@@ -64,9 +64,13 @@ def start_event_stream(spark: SparkSession, messages: str, store: TableStore, ch
     reader = (spark.readStream.schema(FEED_SCHEMAS["flight_messages"])
               .option("maxFilesPerTrigger", max_files_per_trigger))
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(messages)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
         raise FileNotFoundError(f"no messages at {messages}")
-    stream = reader.parquet(messages)
+    if len(found) == 1 and found[0].isFile():  # streams read folders only
+        stream = reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+    else:
+        stream = reader.parquet(messages)
     stream_name = hashlib.sha1(checkpoint.encode()).hexdigest()
     writer = (stream.writeStream.foreachBatch(_batch_writer(store, target, event_types, flights, dim_event_type,
                                                             run_ts, stream_name))
