@@ -123,7 +123,7 @@ class Encoder:
             if "<|" not in text:
                 text = text.lower() if text.isascii() else text.translate(_LOWER)
             words = [w for w in re.split(r"[ \t\n\r\f\v]+", _LAST_STOP.sub(r" \1", text)) if w]
-            new = set(words) - self.known.keys()
+            new = {w for w in words if w not in self.known}
             if new:
                 if len(self.known) > REMEMBERED:
                     self.known.clear()
