@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import os
 import re
-import string
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -38,8 +38,7 @@ READ_DOCS = 5_000
 #: Encoded words that a worker remembers.
 REMEMBERED = 400_000
 
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_LAST_STOP = re.compile(r"(?<=[^\W_])([.,]+)(?=\s|$)")
+_LAST_STOP = re.compile(r"(.*[^\W_])([.,]+)", re.S)
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
@@ -96,7 +95,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         probe = ["The", "naïve", "12", ".", "end", "."]
         apart = [i for e in self._encode([w.lower() for w in probe]) for i in e.ids]
         self.word_wise = self._encode(["The  naïve\n12. end."])[0].ids == apart
@@ -112,7 +111,13 @@ class Encoder:
             ids = np.array(encoded.ids, "<u4")
             starts = np.cumsum([0] + [len(w) + 1 for w in part])
             cuts = np.searchsorted([s for s, _ in encoded.offsets], starts)
-            self.known.update((w, ids[cuts[i] : cuts[i + 1]].tobytes()) for i, w in enumerate(part))
+            self.known.update((w.encode(), ids[cuts[i] : cuts[i + 1]].tobytes()) for i, w in enumerate(part))
+
+    def _learn_with_stops(self, words: set[bytes]) -> None:
+        """Learn words; one that ends in stops takes the ids of the bare word and of the stops."""
+        parts = {w: m.groups() if (m := _LAST_STOP.fullmatch(w.decode())) else (w.decode(),) for w in words}
+        self._learn([w for w in {x for p in parts.values() for x in p} if w.encode() not in self.known])
+        self.known.update((w, b"".join(self.known[x.encode()] for x in p)) for w, p in parts.items() if len(p) > 1)
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         if not self.word_wise:
@@ -120,18 +125,22 @@ class Encoder:
                 yield np.array(self._encode([text])[0].ids, "<u4").tobytes()
             return
         for text in texts:
-            if "<|" not in text:
-                text = text.lower() if text.isascii() else text.translate(_LOWER)
-            words = [w for w in re.split(r"[ \t\n\r\f\v]+", _LAST_STOP.sub(r" \1", text)) if w]
-            new = {w for w in words if w not in self.known}
-            if new:
+            raw = text.encode()
+            words = (raw if b"<|" in raw else raw.lower()).split()
+            if new := set(words).difference(self.known):
                 if len(self.known) > REMEMBERED:
                     self.known.clear()
                     new = set(words)
-                self._learn(list(new))
+                self._learn_with_stops(new)
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@cache
+def encoder_of(tokenizer_file: str) -> Encoder:
+    """The encoder that all tasks of a Python worker share, with the words it has learned."""
+    return Encoder(tokenizer_file)
+
+
 def vocabulary_bits(tokenizer_file: str) -> int:
     """Bits that hold every id of a tokenizer."""
     from tokenizers import Tokenizer
@@ -141,7 +150,7 @@ def vocabulary_bits(tokenizer_file: str) -> int:
 
 def _write(folder: str, tokenizer_file: str, bits: int, end_id: int) -> Callable:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = Encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder_of(tokenizer_file), np.array([end_id], "<u4").tobytes()
         name, out = create_file(folder, ".ids")
         doc_ids, ends, offsets, n_ids, held = [], [], [0], 0, bytearray()
 
