@@ -674,3 +674,47 @@ def hub_carrier_daily_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hub carrier's daily share of legs, delays and milestone messages."""
     w = shared_warehouse(spark, sf_dir)
     return R.hub_carrier_daily_share(w.silver("slv_flight_operations"), S.ooooi_milestones(w.feeds))
+
+
+def route_block_time_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Schedule padding per route and month, and how it moves."""
+    return R.route_block_time_drift(_flights(spark, sf_dir))
+
+
+def unmapped_flown_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Flown routes that the route dimension lacks."""
+    return R.unmapped_flown_routes(_flights(spark, sf_dir), shared_warehouse(spark, sf_dir).silver("slv_route"))
+
+
+def knock_on_delay_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delay inherited from the aircraft's previous leg, per airline and month."""
+    return R.knock_on_delay_monthly(_flights(spark, sf_dir))
+
+
+def fleet_reliability_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groundings, discrepancies and labour per aircraft type and month, against legs and hours flown."""
+    w = shared_warehouse(spark, sf_dir)
+    return R.fleet_reliability_monthly(w.silver("slv_flight_operations"), w.silver("slv_aircraft_maintenance"),
+                                       w.dim("dim_aircraft"))
+
+
+def day_type_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archived traffic on business days, weekends and public holidays, per year."""
+    w = shared_warehouse(spark, sf_dir)
+    return R.day_type_performance(w.silver("slv_flight_history"), w.feeds("holidays"))
+
+
+def route_delay_vs_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each route's share of delayed flights against the same month over the archive."""
+    return R.route_delay_vs_archive(_flights(spark, sf_dir),
+                                    shared_warehouse(spark, sf_dir).silver("slv_flight_history"))
+
+
+def subscription_movement_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Subscriptions started, ended and active per tier and month, with churn."""
+    return R.subscription_movement_monthly(shared_warehouse(spark, sf_dir).silver("slv_subscription"))
+
+
+def schedule_change_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of every scheduled leg and what it changed."""
+    return S.schedule_change_history(shared_warehouse(spark, sf_dir).feeds)

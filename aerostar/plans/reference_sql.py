@@ -1227,6 +1227,133 @@ UNION ALL
 SELECT 'SUCCESS', (SELECT n FROM f), 0, NULL FROM v WHERE invalid_rows = 0
 """
 
+
+_FLOWN = f"""
+WITH fl AS ({LOAD_SLV_FLIGHT_OPERATIONS_SQL}),
+flown AS (SELECT *, CAST(date_trunc('month', flight_date) AS DATE) AS month FROM fl
+          WHERE dq_valid_flag AND NOT cancelled_flag)
+"""
+
+ROUTE_BLOCK_TIME_DRIFT_SQL = _FLOWN + f""", per AS (
+  SELECT route_id, month, count(*) AS legs,
+         CAST(sum(epoch(scheduled_arrival_ts) - epoch(scheduled_departure_ts)) AS HUGEINT) AS planned,
+         CAST(sum(epoch(actual_arrival_ts) - epoch(actual_departure_ts)) AS HUGEINT) AS real
+  FROM flown WHERE scheduled_arrival_ts IS NOT NULL AND scheduled_departure_ts IS NOT NULL
+    AND actual_arrival_ts IS NOT NULL AND actual_departure_ts IS NOT NULL GROUP BY ALL)
+SELECT a.route_id, a.month, a.legs, {_half_up('a.planned', 'a.legs * 60', 2, 12)} AS avg_scheduled_minutes,
+       {_half_up('a.real', 'a.legs * 60', 2, 12)} AS avg_actual_minutes,
+       {_half_up('a.planned - a.real', 'a.legs * 60', 2, 12)} AS padding_minutes,
+       {_half_up('(a.planned - a.real) * b.legs - (b.planned - b.real) * a.legs', 'a.legs * b.legs * 60', 2, 12)}
+         AS drift_minutes
+FROM per a LEFT JOIN per b ON a.route_id = b.route_id
+  AND b.month = (SELECT max(c.month) FROM per c WHERE c.route_id = a.route_id AND c.month < a.month)
+"""
+
+UNMAPPED_FLOWN_ROUTES_SQL = f"""
+WITH fl AS ({LOAD_SLV_FLIGHT_OPERATIONS_SQL}), rt AS ({LOAD_SLV_ROUTE_SQL})
+SELECT route_id, CASE WHEN route_id IN (SELECT route_id FROM rt) THEN 'REJECTED' ELSE 'MISSING' END AS reason,
+       count(*) AS legs, count(DISTINCT carrier_code) AS carriers, min(flight_date) AS first_date,
+       max(flight_date) AS last_date
+FROM fl WHERE NOT cancelled_flag AND route_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM rt WHERE rt.route_id = fl.route_id AND rt.dq_valid_flag)
+GROUP BY route_id
+"""
+
+KNOCK_ON_DELAY_MONTHLY_SQL = _FLOWN + f""", legs AS (
+  SELECT *, row_number() OVER (PARTITION BY tail_number, flight_date ORDER BY actual_departure_ts, schedule_id) AS n
+  FROM flown WHERE tail_number IS NOT NULL AND actual_departure_ts IS NOT NULL AND delay_minutes IS NOT NULL),
+pairs AS (
+  SELECT a.carrier_code, a.month, a.delay_minutes,
+         least(a.delay_minutes, greatest(0, coalesce(
+           CAST(trunc((epoch(b.actual_arrival_ts) - epoch(b.scheduled_arrival_ts)) / 60) AS INT), 0))) AS inherited
+  FROM legs a LEFT JOIN legs b ON a.tail_number = b.tail_number AND a.flight_date = b.flight_date AND a.n = b.n + 1
+    AND b.destination_airport_code = a.origin_airport_code
+  WHERE a.delay_minutes > 15)
+SELECT carrier_code, month, count(*) AS delayed_legs, count(*) FILTER (inherited > 0) AS knock_on_legs,
+       CAST(sum(delay_minutes) AS BIGINT) AS total_minutes, CAST(sum(inherited) AS BIGINT) AS inherited_minutes,
+       {_half_up('sum(inherited) * 100', 'sum(delay_minutes)', 2, 5)} AS inherited_pct
+FROM pairs GROUP BY ALL
+"""
+
+FLEET_RELIABILITY_MONTHLY_SQL = _FLOWN + f""", ac AS ({LOAD_DIM_AIRCRAFT_SQL}),
+mt AS ({LOAD_SLV_AIRCRAFT_MAINTENANCE_SQL}),
+rows AS (
+  SELECT tail_number, flight_date AS day, 1 AS legs, block_hours AS flown, 0 AS orders, 0 AS aog, 0 AS found, 0 AS labor
+  FROM flown WHERE tail_number IS NOT NULL
+  UNION ALL SELECT tail_number, CAST(maintenance_start_ts AS DATE), 0, 0, 1,
+         CASE WHEN upper(trim(maintenance_type)) = 'AOG' THEN 1 ELSE 0 END, discrepancy_count, total_labor_hours
+  FROM mt WHERE dq_valid_flag),
+typed AS (
+  SELECT (SELECT max(aircraft_type) FROM ac WHERE ac.tail_number = rows.tail_number AND day BETWEEN
+          effective_start_date AND coalesce(effective_end_date, DATE '9999-12-31')) AS aircraft_type,
+         CAST(date_trunc('month', day) AS DATE) AS month, * EXCLUDE (tail_number, day) FROM rows)
+SELECT aircraft_type, month, CAST(sum(legs) AS BIGINT) AS legs,
+       CAST(coalesce(sum(flown), 0) AS DECIMAL(16,2)) AS flown_hours, CAST(sum(orders) AS BIGINT) AS orders,
+       CAST(sum(aog) AS BIGINT) AS aog_orders, CAST(coalesce(sum(found), 0) AS BIGINT) AS discrepancies,
+       CAST(coalesce(sum(labor), 0) AS DECIMAL(16,2)) AS labor_hours,
+       {_half_up('sum(aog) * 1000', 'sum(legs)', 2, 16)} AS aog_per_1000_legs,
+       {_half_up('coalesce(sum(labor), 0) * 100', 'coalesce(sum(flown), 0) * 100', 2, 16)} AS labor_per_flown_hour
+FROM typed GROUP BY aircraft_type, month
+"""
+
+DAY_TYPE_PERFORMANCE_SQL = f"""
+WITH h AS (
+  SELECT *, CASE WHEN flight_date IN (SELECT holiday_date FROM holidays WHERE holiday_date IS NOT NULL) THEN 'HOLIDAY'
+                 WHEN isodow(flight_date) >= 6 THEN 'WEEKEND' ELSE 'BUSINESS' END AS day_type
+  FROM ({LOAD_SLV_FLIGHT_HISTORY_SQL}) WHERE dq_valid_flag)
+SELECT CAST(year(flight_date) AS INT) AS year, day_type, count(DISTINCT flight_date) AS flying_days,
+       count(*) AS flights, {_half_up('count(*)', 'count(DISTINCT flight_date)', 2, 12)} AS flights_per_day,
+       count(*) FILTER (cancelled_flag) AS cancelled, count(*) FILTER (delay_minutes > 15) AS delayed,
+       {_half_up('sum(load_factor)', 'count(load_factor)', 2, 5)} AS avg_load_factor
+FROM h GROUP BY 1, 2
+"""
+
+ROUTE_DELAY_VS_ARCHIVE_SQL = _FLOWN + f""", now AS (
+  SELECT route_id, CAST(month(flight_date) AS INT) AS m, count(*) AS n, count(*) FILTER (delay_minutes > 15) AS late
+  FROM flown WHERE delay_minutes IS NOT NULL GROUP BY ALL),
+old AS (
+  SELECT route_id, CAST(month(flight_date) AS INT) AS m, count(*) AS n, count(*) FILTER (delay_minutes > 15) AS late
+  FROM ({LOAD_SLV_FLIGHT_HISTORY_SQL}) WHERE dq_valid_flag AND NOT cancelled_flag AND delay_minutes IS NOT NULL
+    AND flight_date < (SELECT min(flight_date) FROM flown WHERE delay_minutes IS NOT NULL) GROUP BY ALL)
+SELECT now.route_id, now.m AS month_of_year, now.n AS legs, {_half_up('now.late * 100', 'now.n', 2, 5)} AS delayed_pct,
+       coalesce(old.n, 0) AS archive_legs, {_half_up('old.late * 100', 'old.n', 2, 5)} AS archive_delayed_pct,
+       {_half_up('(now.late * old.n - old.late * now.n) * 100', 'now.n * old.n', 2, 5)} AS change_points
+FROM now LEFT JOIN old ON now.route_id = old.route_id AND now.m = old.m
+"""
+
+SUBSCRIPTION_MOVEMENT_MONTHLY_SQL = _SLV_SUBSCRIPTION + f""", s2 AS (
+  SELECT * FROM slv WHERE dq_valid_flag AND start_date IS NOT NULL),
+months AS (SELECT CAST(unnest(generate_series(
+    (SELECT date_trunc('month', min(start_date)) FROM s2),
+    (SELECT date_trunc('month', greatest(max(start_date), max(end_date))) FROM s2), INTERVAL 1 MONTH)) AS DATE) AS month),
+per AS (
+  SELECT subscription_tier, month, count(*) FILTER (date_trunc('month', start_date) = month) AS started,
+         count(*) FILTER (date_trunc('month', end_date) = month) AS ended,
+         count(*) FILTER (start_date <= last_day(month) AND (end_date IS NULL OR end_date > last_day(month))) AS active
+  FROM s2 CROSS JOIN months GROUP BY ALL)
+SELECT subscription_tier, month, started, ended, active AS active_at_end,
+       {_half_up('ended * 100', 'active + ended', 2, 5)} AS churn_pct FROM per
+"""
+
+SCHEDULE_CHANGE_HISTORY_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY schedule_id ORDER BY received_at, scheduled_departure NULLS FIRST,
+           scheduled_arrival NULLS FIRST, cancelled NULLS FIRST, diverted NULLS FIRST, tail_number NULLS FIRST,
+           carrier_code NULLS FIRST, flight_number NULLS FIRST, origin NULLS FIRST, destination NULLS FIRST) AS n,
+         coalesce(try_strptime(trim(scheduled_departure), '%Y-%m-%dT%H:%M:%SZ'),
+                  try_strptime(trim(scheduled_departure), '%Y-%m-%d %H:%M')) AS dep,
+         coalesce(upper(trim(cancelled)) IN ('Y', 'TRUE'), false) AS off,
+         nullif(upper(replace(trim(tail_number), '-', '')), '') AS tail
+  FROM (SELECT DISTINCT * FROM flight_schedule))
+SELECT a.schedule_id, CAST(a.n AS INT) AS version_no, a.received_at AS valid_from, z.received_at AS valid_to,
+       z.n IS NULL AS is_current, CAST(trunc((epoch(a.dep) - epoch(b.dep)) / 60) AS BIGINT) AS retimed_minutes,
+       CASE WHEN a.off AND NOT b.off THEN 'CANCELLED' WHEN b.off AND NOT a.off THEN 'REINSTATED' END AS status_change,
+       b.n IS NOT NULL AND a.tail IS DISTINCT FROM b.tail AS tail_changed
+FROM v a LEFT JOIN v b ON a.schedule_id = b.schedule_id AND b.n = a.n - 1
+         LEFT JOIN v z ON a.schedule_id = z.schedule_id AND z.n = a.n + 1
+"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_schedule_legs": LATEST_SCHEDULE_LEGS_SQL,
     "pivot_ooooi_milestones": PIVOT_OOOOI_MILESTONES_SQL,
@@ -1297,4 +1424,12 @@ REFERENCE_SQL: dict[str, str] = {
     "upsert_flights_schedule_key": UPSERT_FLIGHTS_SCHEDULE_KEY_SQL,
     "fact_flight_test_suite": FACT_FLIGHT_TEST_SUITE_SQL,
     "gated_flight_load_failure": GATED_FLIGHT_LOAD_FAILURE_SQL,
+    "route_block_time_drift": ROUTE_BLOCK_TIME_DRIFT_SQL,
+    "unmapped_flown_routes": UNMAPPED_FLOWN_ROUTES_SQL,
+    "knock_on_delay_monthly": KNOCK_ON_DELAY_MONTHLY_SQL,
+    "fleet_reliability_monthly": FLEET_RELIABILITY_MONTHLY_SQL,
+    "day_type_performance": DAY_TYPE_PERFORMANCE_SQL,
+    "route_delay_vs_archive": ROUTE_DELAY_VS_ARCHIVE_SQL,
+    "subscription_movement_monthly": SUBSCRIPTION_MOVEMENT_MONTHLY_SQL,
+    "schedule_change_history": SCHEDULE_CHANGE_HISTORY_SQL,
 }

@@ -8,7 +8,7 @@ quarantine DataFrame instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -203,12 +203,14 @@ def slv_subscription(feeds: Feeds, run_ts) -> DataFrame:
 
 
 # -- flights ---------------------------------------------------------------------------------------------------------
+#: Later versions of a scheduled leg are larger on these columns.
+SCHEDULE_VERSION_ORDER = ["received_at", "scheduled_departure", "scheduled_arrival", "cancelled", "diverted", "tail_number"]
+
+
 def latest_schedule_legs(feeds: Feeds) -> DataFrame:
     """The newest version of each schedule id with typed times and flags; ``versions`` counts every input row."""
     raw = feeds("flight_schedule")
-    best = latest_by_max(raw, ["schedule_id"],
-                         ["received_at", "scheduled_departure", "scheduled_arrival", "cancelled", "diverted",
-                          "tail_number"], count_as="versions")
+    best = latest_by_max(raw, ["schedule_id"], SCHEDULE_VERSION_ORDER, count_as="versions")
     dep = X.parse_timestamp("scheduled_departure", X.ISO_UTC, X.SPACE_MINUTES)
     return best.select(
         "schedule_id", X.norm_code("carrier_code").alias("carrier_code"),
@@ -223,6 +225,26 @@ def latest_schedule_legs(feeds: Feeds) -> DataFrame:
         "received_at", F.col("versions").cast("bigint").alias("versions"))
 
 
+def schedule_change_history(feeds: Feeds) -> DataFrame:
+    """Every version of every scheduled leg: when it held, and whether it retimed, cancelled, reinstated or re-equipped
+    the leg. Exact repeats count once; the last version is the one :func:`latest_schedule_legs` keeps."""
+    raw = feeds("flight_schedule").distinct()
+    others = [c for c in raw.columns if c not in ("schedule_id", *SCHEDULE_VERSION_ORDER)]
+    w = Window.partitionBy("schedule_id").orderBy(*[F.col(c).asc_nulls_first() for c in SCHEDULE_VERSION_ORDER + others])
+    v = raw.withColumns({
+        "_dep": X.parse_timestamp("scheduled_departure", X.ISO_UTC, X.SPACE_MINUTES),
+        "_off": X.text_flag("cancelled", ("Y", "TRUE")), "_tail": X.normalize_identifier("tail_number")})
+    v = v.withColumns({"version_no": F.row_number().over(w), "valid_to": F.lead("received_at").over(w),
+                       "is_current": F.lead("schedule_id").over(w).isNull(),
+                       **{f"{c}_before": F.lag(c).over(w) for c in ("_dep", "_off", "_tail")}})
+    turned = F.when(F.col("_off") & ~F.col("_off_before"), "CANCELLED").when(
+        ~F.col("_off") & F.col("_off_before"), "REINSTATED")
+    return v.select(
+        "schedule_id", "version_no", F.col("received_at").alias("valid_from"), "valid_to", "is_current",
+        X.elapsed_minutes("_dep_before", "_dep").cast("bigint").alias("retimed_minutes"), turned.alias("status_change"),
+        ((F.col("version_no") > 1) & ~F.col("_tail").eqNullSafe(F.col("_tail_before"))).alias("tail_changed"))
+
+
 LEG_KEYS = ["carrier_code", "flight_number", "flight_date"]
 
 

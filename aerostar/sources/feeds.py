@@ -40,6 +40,7 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
         ("snapshot_date", D), ("tail_number", S), ("aircraft_type", S), ("manufacturer", S),
         ("serial_number", S), ("delivery_dt", S), ("retirement_dt", S), ("operator_code", S),
         ("registry_country", S)),
+    "holidays": _schema(("holiday_date", D), ("holiday_name", S), ("source_system", S)),
     "mro_work_orders": _schema(
         ("work_order_id", S), ("tail_number", S), ("wo_type_cd", S), ("open_ts", S), ("close_ts", S),
         ("station_code", S), ("received_at", TS)),
