@@ -367,6 +367,15 @@ def merge_history(target: DataFrame, source: DataFrame, run_ts, start_after: int
                         HISTORY_COLUMNS, start_after=start_after)
 
 
+def unlink_flights(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """Clear ``flight_key`` where it names a removed flight. Rows without a flight skip the join, so they never meet in
+    one task."""
+    gone = removed.select(F.col("flight_key").alias("_gone"))
+    linked = rows.where(F.col("flight_key").isNotNull()).join(gone, F.col("flight_key") == F.col("_gone"), "left")
+    cleared = linked.withColumn("flight_key", F.when(F.col("_gone").isNull(), F.col("flight_key"))).drop("_gone")
+    return cleared.unionByName(rows.where(F.col("flight_key").isNull()))
+
+
 SUBSCRIPTION_COLUMNS = GOLD["fact_product_subscriptions"].names
 
 

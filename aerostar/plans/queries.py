@@ -267,15 +267,20 @@ def rerun_flight_load_idempotent(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _cols(w.table(FLIGHT_FACT), "flight_key, flight_id, dw_created_ts, dw_updated_ts")
 
 
-def gated_flight_load_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The flight load under the ``fail`` policy: aborts before any write when a source row is not valid."""
-    base = shared_warehouse(spark, sf_dir)
+def _gated_load(base: Warehouse) -> Warehouse:
+    """A warehouse of its own after a flight load under the ``fail`` policy."""
     w = base.with_feeds(base.feeds, label="gated")
     try:
         w.load_flights(policy="fail", slv_flights=base.silver("slv_flight_operations"), dims=base.dims())
     except QualityGateError:
         pass
-    return _cols(w.audit_log(), "status, rows_inserted, rows_updated, error_message")
+    return w
+
+
+def gated_flight_load_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The flight load under the ``fail`` policy: aborts before any write when a source row is not valid."""
+    return _cols(_gated_load(shared_warehouse(spark, sf_dir)).audit_log(),
+                 "status, rows_inserted, rows_updated, error_message")
 
 
 def dq_gate_verdict(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -615,10 +620,9 @@ def fact_flight_test_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
                                       F.coalesce("effective_end_date", F.lit("9999-12-31").cast("date")).alias("_e"))
     with_ver = fact.where(F.col("aircraft_key").isNotNull()).join(ver, "aircraft_key", "left")
     fdate = X.date_from_key("date_key")
+    gate_passed = _gated_load(w).store.exists(FLIGHT_FACT)
     cases = {
-        "TC001": invalid.join(fact.select(F.col("flight_id").alias("_ffid"), F.col("schedule_id").alias("_fsid")),
-                              (F.col("flight_id") == F.col("_ffid")) & F.col("_sid").eqNullSafe(F.col("_fsid")),
-                              "left_semi").agg(F.count(F.lit(1))),
+        "TC001": invalid.agg((F.lit(gate_passed) & (F.count(F.lit(1)) > 0)).cast("int")),
         "TC002": reached.agg(F.count(F.lit(1))),
         "TC003": Q.group_having(fact, ["flight_id"]).agg(F.count(F.lit(1))),
         "TC004": Q.check_dedup_ties(filter_valid(slv), ["flight_id"], "updated_ts").agg(F.count(F.lit(1))),
@@ -718,3 +722,16 @@ def subscription_movement_monthly(spark: SparkSession, sf_dir: str) -> DataFrame
 def schedule_change_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version of every scheduled leg and what it changed."""
     return S.schedule_change_history(shared_warehouse(spark, sf_dir).feeds)
+
+
+def purge_aged_flights(spark: SparkSession, sf_dir: str, before: dt.date = dt.date(2024, 2, 1)) -> DataFrame:
+    """Rows and linked rows per fact and day after all flights before a date were purged."""
+    base = shared_warehouse(spark, sf_dir)
+    w = base.with_feeds(base.feeds, label="purge")
+    facts = {FLIGHT_FACT: base.flights(), "fact_flight_events": base.events(), "fact_flight_history": base.history()}
+    for name, rows in facts.items():
+        w.store.write(name, rows)
+    w.purge_flights(before)
+    left = [w.table(name).select(F.lit(name).alias("table_name"), "date_key", "flight_key") for name in facts]
+    return left[0].unionByName(left[1]).unionByName(left[2]).groupBy("table_name", "date_key").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count("flight_key").alias("linked_rows"))

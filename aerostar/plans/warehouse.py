@@ -314,6 +314,32 @@ class Warehouse:
             loaded.append(y)
         return loaded
 
+    def reload_history_year(self, year: int, source: DataFrame, run_ts=None,
+                            target: str = "fact_flight_history") -> tuple[int, int]:
+        """Merge one year of a backfilled archive again, e.g. after its source was corrected; returns (inserted, updated).
+
+        Known rows keep their key and creation time, new ones are keyed after the whole table's maximum. Only the year's
+        slice is read and written, so the stored files of all other years stay as they are.
+        """
+        slice_name, schema = f"year={year}", GOLD[target].schema
+        stored = self.store.read(target, schema, slices=[slice_name])
+        start = max_key(self.store.read(target, schema), "history_key")
+        merged = G.merge_history(stored, source.where(F.col("year") == year), run_ts or self.run_ts, start_after=start)
+        return self._write_merge(target, merged, slice_name=slice_name)
+
+    def purge_flights(self, before: dt.date) -> None:
+        """Remove flights dated before ``before``. Events and archive rows stay and lose only their link to them.
+
+        Links are cleared first and the flights removed last, so a purge that was stopped can simply be run again.
+        """
+        flights = self.table(FLIGHT_FACT)
+        aged = F.coalesce(F.col("date_key") < int(before.strftime("%Y%m%d")), F.lit(False))
+        for name in ("fact_flight_events", "fact_flight_history"):
+            for slice_name in self.store.committed_slices(name):
+                rows = self.store.read(name, slices=[slice_name])
+                self.store.write(name, G.unlink_flights(rows, flights.where(aged)), slice_name=slice_name)
+        self.store.write(FLIGHT_FACT, flights.where(~aged))
+
     def load_subscriptions(self, target: str = "fact_product_subscriptions") -> tuple[int, int]:
         src = G.subscription_source(self.silver("slv_subscription"), self.dim("dim_customer"),
                                     self.dim("dim_data_product"))
