@@ -164,5 +164,22 @@ def overlapping_intervals(df: DataFrame, key: str, id_col: str, start: str, end:
                         hours_between(ov_start, ov_end).alias("overlap_hours"))
 
 
+def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str], surrogate: str | None) -> DataFrame:
+    """One row on how a table changed between two loads: rows before and after, natural keys gained and lost, and known
+    keys whose surrogate key changed (NULL if the table's surrogate keys are not meant to last)."""
+    def side(df: DataFrame, name: str) -> DataFrame:
+        number = F.col(surrogate) if surrogate else F.lit(0)
+        return df.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], number.alias(f"{name}_key"),
+                         F.lit(True).alias(name))
+
+    same = [F.col(f"a_{k}") == F.col(f"b_{k}") for k in keys]
+    both = side(before, "a").join(side(after, "b"), same, "full_outer")
+    moved = F.count_if(F.col("a") & F.col("b") & (F.col("a_key") != F.col("b_key")))
+    return both.agg(
+        F.count("a").alias("rows_first"), F.count("b").alias("rows_second"),
+        F.count_if(F.col("a").isNull()).alias("new_rows"), F.count_if(F.col("b").isNull()).alias("lost_rows"),
+        (moved if surrogate else F.lit(None).cast("bigint")).alias("rekeyed_rows"))
+
+
 def empty_frame(spark, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)

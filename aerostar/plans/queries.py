@@ -22,6 +22,7 @@ from aerostar.plans import reports as R
 from aerostar.plans import silver as S
 from aerostar.plans.warehouse import (AUDIT_TABLE, DEFAULT_CUTOFF, DEFAULT_RUN_TS, FLIGHT_FACT, SECOND_RUN_TS,
                                       Warehouse)
+from aerostar.session import new_run_folder
 from aerostar.sources.feeds import Feeds
 
 _SHARED: dict[tuple[int, str], Warehouse] = {}
@@ -735,3 +736,34 @@ def purge_aged_flights(spark: SparkSession, sf_dir: str, before: dt.date = dt.da
     left = [w.table(name).select(F.lit(name).alias("table_name"), "date_key", "flight_key") for name in facts]
     return left[0].unionByName(left[1]).unionByName(left[2]).groupBy("table_name", "date_key").agg(
         F.count(F.lit(1)).alias("row_count"), F.count("flight_key").alias("linked_rows"))
+
+
+#: Natural keys and lasting surrogate key of the tables that a nightly run loads.
+NIGHTLY_KEYS = {
+    "dim_airline": (["airline_code"], "airline_key"),
+    "dim_airport": (["airport_code"], "airport_key"),
+    "dim_route": (["route_id"], "route_key"),
+    "dim_event_type": (["event_type_code"], "event_type_key"),
+    "dim_aircraft": (["tail_number", "effective_start_date"], "aircraft_key"),
+    FLIGHT_FACT: (["flight_id"], "flight_key"),
+    "fact_flight_events": (["event_id"], "event_key"),
+    "fact_flight_history": (["history_id"], "history_key"),
+    "fact_route_performance": (["route_id", "date_key"], None),
+    "fact_aircraft_utilization": (["tail_number", "date_key"], None),
+}
+
+
+def second_nightly_run(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """How each table changed when the nightly load ran again, after a first run on what was known at ``cutoff``."""
+    feeds = Feeds(spark, sf_dir)
+    early = Warehouse(spark, feeds.as_of(cutoff), new_run_folder(spark, "two-nights"), DEFAULT_RUN_TS)
+    early.nightly()
+    first = {name: early.table(name) for name in NIGHTLY_KEYS}
+    late = Warehouse(spark, feeds, early.store.root, SECOND_RUN_TS)
+    late.nightly()
+    out = None
+    for name, (keys, surrogate) in NIGHTLY_KEYS.items():
+        part = Q.compare_versions(first[name], late.table(name), keys, surrogate).select(
+            F.lit(name).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out

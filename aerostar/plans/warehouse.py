@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerostar.contracts import GOLD, SILVER
 from aerostar.functions import expressions as X
@@ -28,6 +29,7 @@ SECOND_RUN_TS = dt.datetime(2024, 4, 2, 2, 0, 0)
 DEFAULT_CUTOFF = dt.datetime(2024, 2, 15, 0, 0, 0)
 AUDIT_TABLE = "etl_audit_log"
 FLIGHT_FACT = "fact_flight_operations"
+APPLIED_EXTRACTS = "dim_aircraft_extracts"
 # Holidays on the same month and day every year (New Year's Day, Christmas Day); an input table can replace them.
 DEFAULT_HOLIDAYS = ((1, 1), (12, 25))
 FISCAL_START_MONTH = 4
@@ -188,7 +190,15 @@ class Warehouse:
         merged = scd2_merge(target, self.aircraft_source(snapshot_date), "tail_number", ["operator_airline_code"],
                             G.AIRCRAFT_ATTRS, snapshot_date, run_ts or self.run_ts, "aircraft_key",
                             GOLD["dim_aircraft"].names)
-        return self._write_merge("dim_aircraft", merged)
+        counts = self._write_merge("dim_aircraft", merged)
+        self.store.append(APPLIED_EXTRACTS, self.spark.createDataFrame([(snapshot_date,)], "snapshot_date date"))
+        return counts
+
+    def pending_snapshot_dates(self) -> list:
+        """Registry extracts that the aircraft dimension has not seen yet, ascending."""
+        applied = self.store.read(APPLIED_EXTRACTS, T.StructType([T.StructField("snapshot_date", T.DateType())]))
+        done = {r["snapshot_date"] for r in applied.collect()}  # one row per monthly extract
+        return [d for d in self.snapshot_dates() if d not in done]
 
     def load_dim_aircraft(self, snapshots=None) -> None:
         """Replay registry extracts in date order, one merge each."""
@@ -365,15 +375,14 @@ class Warehouse:
 
         Each run reads the feeds anew. Dimensions, flights, history and subscriptions are merged into what is stored and
         keep their keys, events are appended, and the daily aggregates are built again from all flights. Of the aircraft
-        registry only extracts from the latest stored version on are replayed.
+        registry only extracts that were not applied before are replayed.
         """
         for name in SILVER:
             self._build_silver(name)
         self.load_dim_date()
         for name in SCD1_DIMS:
             self.load_scd1(name)
-        newest = self.gold_or_empty("dim_aircraft").agg(F.max("effective_start_date")).first()[0]
-        self.load_dim_aircraft([d for d in self.snapshot_dates() if newest is None or d >= newest])
+        self.load_dim_aircraft(self.pending_snapshot_dates())
         self.load_flights(policy=policy, audit_table=audit_table)
 
         def wrap(target: str, fn: Callable[[], object]) -> None:

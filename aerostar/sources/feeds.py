@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, TS, D, L, I = T.StringType(), T.TimestampNTZType(), T.DateType(), T.LongType(), T.IntegerType()
@@ -79,22 +80,30 @@ def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 class Feeds:
     """Lazy access to every raw feed under one folder, optionally cut to rows received up to a time."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, received_until=None):
+    def __init__(self, spark: SparkSession, base_dir: str, received_until=None, arrival: dict[str, str] | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.received_until = received_until
+        self.arrival = arrival or ARRIVAL_CUT_FEEDS
 
     def __call__(self, name: str) -> DataFrame:
         df = read_feed(self.spark, self.base_dir, name)
-        if self.received_until is not None and "received_at" in df.columns and name in ARRIVAL_CUT_FEEDS:
-            from pyspark.sql import functions as F
-
-            df = df.where(F.col("received_at") <= F.lit(self.received_until))
-        return df
+        if self.received_until is None or name not in self.arrival:
+            return df
+        column = self.arrival[name]
+        return df.where(F.col(column) <= F.lit(self.received_until).cast(df.schema[column].dataType))
 
     def until(self, received_until) -> "Feeds":
+        """Operational feeds cut to what was received up to a time; master data stays whole."""
         return Feeds(self.spark, self.base_dir, received_until)
 
+    def as_of(self, time) -> "Feeds":
+        """Every feed that says when its rows came, cut to what was known at a time."""
+        return Feeds(self.spark, self.base_dir, time, {**ARRIVAL_CUT_FEEDS, **MASTER_TIMES})
+
 
-# Feeds whose rows arrive over time and are cut by an arrival time for an incremental batch.
-ARRIVAL_CUT_FEEDS = ("flight_schedule", "ooooi_feed", "tracking_feed", "mro_work_orders")
+# Feeds whose rows arrive over time, with their time of arrival: the cut of an incremental batch.
+ARRIVAL_CUT_FEEDS = {feed: "received_at" for feed in ("flight_schedule", "ooooi_feed", "tracking_feed", "mro_work_orders")}
+# Times of the other feeds that have one.
+MASTER_TIMES = {"flight_messages": "published_at", "airline_master": "extracted_at", "event_type_ref": "updated_at",
+                "aircraft_registry": "snapshot_date"}
