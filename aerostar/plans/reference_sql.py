@@ -122,8 +122,9 @@ h AS (
          try_cast(trim(load_factor) AS DECIMAL(5,2)) AS load_factor, data_source
   FROM best),
 slv AS (
-  SELECT *, origin_airport_code || '-' || destination_airport_code AS route_id,
-         NOT (coalesce(load_factor < 0 OR load_factor > 100, false) OR cancelled_flag IS NULL) AS dq_valid_flag
+  SELECT * REPLACE (coalesce(h.cancelled_flag, false) AS cancelled_flag),
+         origin_airport_code || '-' || destination_airport_code AS route_id,
+         NOT (coalesce(load_factor < 0 OR load_factor > 100, false) OR h.cancelled_flag IS NULL) AS dq_valid_flag
   FROM h WHERE flight_date IS NOT NULL)
 """
 

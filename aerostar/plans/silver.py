@@ -426,4 +426,5 @@ def slv_flight_history(feeds: Feeds, run_ts) -> tuple[DataFrame, DataFrame]:
                          "year": F.year("flight_date")})
     df = flag_rejects(df, [(out_of_range(F.col("load_factor"), 0, 100), "load factor out of range"),
                            (F.col("cancelled_flag").isNull(), "unknown cancelled flag")])
+    df = df.withColumn("cancelled_flag", F.coalesce("cancelled_flag", F.lit(False)))
     return cast_to_contract(df, SILVER["slv_flight_history"], run_ts), quarantine
