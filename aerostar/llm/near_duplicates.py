@@ -8,10 +8,10 @@ Jaccard similarity of their sets is at least 0.8, and linked documents form clas
   sets share. Sets that picked the same shingles meet in a bucket. As similar sets share picks often and others seldom,
   a few steps leave small buckets. A similar pair may miss each other in one run, so runs are repeated until the wanted
   recall is reached at the threshold.
-* A small bucket compares all of its members by sketches; a large one is first split again on further picks. Links that
-  would only join members that the same bucket has already joined are left out, so a group of many near copies gives
-  links in proportion to its size, not to its square.
-* Every link is then checked on the whole sets, and classes are the connected parts of what remains.
+* Buckets only decide which sets are compared. The members of a bucket are gathered by sketches, and
+  gatherings with a common member are one.
+* Within a gathering every set is compared with every other one. This gives the number of links of each set, and classes
+  are the connected parts.
 
 Documents without words have no similar ones. Rows without an id are left out of the search and come back without a
 class. Rows that share an id count as one document. Other columns of the input are not looked at.
@@ -37,9 +37,9 @@ RECALL = 0.9999
 ORDERS = 64
 #: Picks on a path before buckets are formed.
 STEPS = 3
-#: Buckets above this size are split on further picks.
-SPLIT_ABOVE = 4096
-#: Sketches that agree on this share of the orders are worth a check on the whole sets.
+#: Shingles that more sets of a block have are counted by matrix products, others one by one.
+COMMON = 64
+#: Sketches that agree on this share of the orders are gathered.
 SKETCH_SIMILARITY = 0.6
 
 _RANDOM = np.random.default_rng(20240229)
@@ -109,19 +109,9 @@ def _expand(runs: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
     return expand
 
 
-def bucket_links(ids: np.ndarray, sketches: np.ndarray, depth: int = 0) -> Iterator[tuple[int, int]]:
-    """Pairs of similar members that hold a bucket's groups together: for each member the most similar earlier one in
-    every group it belongs to."""
-    if len(ids) > SPLIT_ABOVE and depth < 4:
-        parts = []
-        for order in range(depth * 4, depth * 4 + 4):
-            by_pick = np.argsort(sketches[:, order], kind="stable")
-            cuts = np.flatnonzero(np.diff(sketches[by_pick, order])) + 1
-            parts += [p for p in np.split(by_pick, cuts) if len(p) > 1]
-        if max(map(len, parts), default=0) < 0.7 * len(ids):
-            for part in parts:
-                yield from bucket_links(ids[part], sketches[part], depth + 1)
-            return
+def bucket_links(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of members with similar sketches that hold a bucket's groups together: for each member the most similar
+    earlier one in every group it belongs to."""
     group = np.arange(len(ids))
     for i in range(1, len(ids)):
         same = np.count_nonzero(sketches[:i] == sketches[i], axis=1)
@@ -134,69 +124,155 @@ def bucket_links(ids: np.ndarray, sketches: np.ndarray, depth: int = 0) -> Itera
             group[:i][np.isin(group[:i], joined)] = i
 
 
-def _link_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links of all buckets of a partition that is sorted by bucket; a bucket may go on over several batches."""
+def _by_key(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Rows of a partition that is sorted by ``key``, and the bounds of the keys in them; no key is cut in two."""
     held: list[pd.DataFrame] = []
 
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
-        key, ids = rows["bucket"].to_numpy(), rows["doc_id"].to_numpy()
-        bounds = np.concatenate([[0], np.flatnonzero(np.diff(key)) + 1, [len(key)]])
-        found: list[tuple[int, int]] = []
-        for k in np.flatnonzero(np.diff(bounds) > 1):
-            lo, hi = bounds[k], bounds[k + 1]
-            sketches = np.frombuffer(b"".join(rows["sketch"].iloc[lo:hi]), np.uint8).reshape(hi - lo, ORDERS)
-            found += bucket_links(ids[lo:hi], sketches)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
+    def bounded(rows: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+        cuts = np.flatnonzero(np.diff(rows[key].to_numpy())) + 1
+        return rows, np.concatenate([[0], cuts, [len(rows)]])
 
     for batch in batches:
         if not len(batch):
             continue
-        last = batch["bucket"].iloc[-1]
-        if held and held[0]["bucket"].iloc[-1] == last:
+        last = batch[key].iloc[-1]
+        if held and held[0][key].iloc[-1] == last:
             held.append(batch)
             continue
         rows = pd.concat([*held, batch], ignore_index=True) if held else batch
-        open_from = int(np.searchsorted(rows["bucket"].to_numpy(), last))
+        open_from = int(np.searchsorted(rows[key].to_numpy(), last))
         held = [rows.iloc[open_from:]]
         if open_from:
-            yield links(rows.iloc[:open_from])
+            yield bounded(rows.iloc[:open_from])
     if held:
-        yield links(pd.concat(held, ignore_index=True))
-
-
-def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "items": [shingles(t).tobytes() for t in batch["text"]]})
+        yield bounded(pd.concat(held, ignore_index=True))
 
 
-def _check(threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["items_a"], batch["items_b"], strict=True):
-                x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both >= threshold * (len(x) + len(y) - both))
-            yield batch.loc[keep, ["a", "b"]]
-
-    return check
+def _link_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows, bounds in _by_key(batches, "bucket"):
+        ids, found = rows["doc_id"].to_numpy(), []
+        for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
+            sketches = np.frombuffer(b"".join(rows["sketch"].iloc[lo:hi]), np.uint8).reshape(hi - lo, ORDERS)
+            found += bucket_links(ids[lo:hi], sketches)
+        yield pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
 
 
-def similar_pairs(docs: DataFrame, sketches: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Checked links (a < b) between documents of different content: enough to hold every group together."""
+def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"gathering": batch["gathering"], "doc_id": batch["doc_id"],
+                            "items": [shingles(t).tobytes() for t in batch["text"]]})
+
+
+def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Whether each set of ``left`` is similar to each set of ``right``, as a matrix."""
+    sizes = np.array([len(x) for x in right])
+    items, owner = np.concatenate(right), np.repeat(np.arange(len(right)), sizes)
+    order = np.argsort(items, kind="stable")
+    items, owner = items[order], owner[order]
+    found = np.zeros((len(left), len(right)), bool)
+    for top in range(0, len(left), 256):
+        slab = left[top : top + 256]
+        own_sizes = np.array([len(x) for x in slab])
+        own, row = np.concatenate(slab), np.repeat(np.arange(len(slab)), own_sizes)
+        start = np.searchsorted(items, own)
+        n = np.searchsorted(items, own, "right") - start
+        both = np.zeros((len(slab), len(right)), np.float32)
+        rare = np.flatnonzero((n > 0) & (n <= COMMON))
+        for part in np.array_split(rare, len(rare) // 50_000 + 1):
+            ends = np.cumsum(n[part])
+            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[part] - ends + n[part], n[part])
+            cells = np.repeat(row[part], n[part]) * len(right) + owner[at]
+            if len(cells) * 8 > both.size:
+                both += np.bincount(cells, minlength=both.size).reshape(both.shape)
+            else:
+                np.add.at(both.reshape(-1), cells, 1)
+        common = np.flatnonzero(n > COMMON)
+        shared, first, column = np.unique(own[common], return_index=True, return_inverse=True)
+        for k in range(0, len(shared), 1024):
+            width = min(1024, len(shared) - k)
+            x, y = np.zeros((len(slab), width), np.float32), np.zeros((len(right), width), np.float32)
+            here = (column >= k) & (column < k + width)
+            x[row[common[here]], column[here] - k] = 1
+            for j, c in enumerate(common[first[k : k + width]]):
+                y[owner[start[c] : start[c] + n[c]], j] = 1
+            both += x @ y.T
+        found[top : top + 256] = both >= threshold * (own_sizes[:, None] + sizes[None, :] - both)
+    return found
+
+
+def parts_of(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the ids on both sides of a matrix of links the smallest id that each is connected with."""
+    roots = left.copy(), right.copy()
+    open_rows = links.any(axis=1)
+    free = np.ones(len(right), bool)
+    for i in range(len(left)):
+        if not open_rows[i]:
+            continue
+        rows, all_rows, all_columns = np.array([i]), [], []
+        while len(rows):
+            open_rows[rows] = False
+            columns = np.flatnonzero(links[rows].any(axis=0) & free)
+            free[columns] = False
+            all_rows.append(rows)
+            all_columns.append(columns)
+            rows = np.flatnonzero(links[:, columns].any(axis=1) & open_rows)
+        rows, columns = np.concatenate(all_rows), np.concatenate(all_columns)
+        roots[0][rows] = roots[1][columns] = min(left[rows].min(), right[columns].min())
+    return roots
+
+
+def _compare(threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, bounds in _by_key(batches, "cell"):
+            ids, second = rows["doc_id"].to_numpy(), rows["second"].to_numpy()
+            out = []
+            for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
+                sets = [np.frombuffer(x, np.uint32) for x in rows["items"].iloc[lo:hi]]
+                b = np.flatnonzero(second[lo:hi])
+                a = np.flatnonzero(~second[lo:hi])
+                within = rows["within"].iloc[lo]
+                if within:
+                    b = a
+                if not len(a) or not len(b):
+                    continue
+                links = similar([sets[i] for i in a], [sets[i] for i in b], threshold)
+                roots = parts_of(links, ids[lo:hi][a], ids[lo:hi][b])
+                sides = [(a, links.sum(axis=1) - int(within), roots[0])]
+                if not within:
+                    sides.append((b, links.sum(axis=0), roots[1]))
+                for side, n, root in sides:
+                    linked = n > 0
+                    out.append(np.stack([ids[lo:hi][side][linked], root[linked], n[linked]]))
+            if out:
+                yield pd.DataFrame(np.concatenate(out, axis=1).T, columns=["doc_id", "root", "n"])
+
+    return compare
+
+
+def gatherings(sketches: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Which documents are to be compared with each other: doc_id, gathering."""
     keyed = sketches.select("doc_id", "picks").mapInPandas(
         _expand(runs_for(recall, threshold)), "bucket long, doc_id long, sketch binary")
-    candidates = stored(
+    links = (
         keyed.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
-        .mapInPandas(_link_buckets, "a long, b long").distinct(), "candidates")
-    ends = stored(candidates.select(F.explode(F.array("a", "b")).alias("end")).distinct(), "ends")
-    sets = stored(
-        docs.join(broadcast_if_small(ends), F.col("doc_id") == F.col("end"), "left_semi")
-        .mapInPandas(_sets, "doc_id long, items binary").dropDuplicates(["doc_id"]), "sets")
-    return (
-        candidates.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
-        .mapInPandas(_check(threshold), "a long, b long")
+        .mapInPandas(_link_buckets, "a long, b long")
     )
+    members = connected(links.distinct())
+    roots = members.select(F.col("root").alias("member"), "root").distinct()
+    return stored(members.unionByName(roots).toDF("doc_id", "gathering"), "gatherings")
+
+
+def similar_sets(docs: DataFrame, sketches: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Links between documents of different content, counted per block: doc_id, root (the smallest id that the document
+    is connected with there), n (its links there)."""
+    found = gatherings(sketches, threshold, recall)
+    sets = stored(
+        docs.join(broadcast_if_small(found), "doc_id").select("gathering", "doc_id", "text")
+        .mapInPandas(_sets, "gathering long, doc_id long, items binary").dropDuplicates(["doc_id"]), "sets")
+    cells = sets.select(F.col("gathering").alias("cell"), "doc_id", "items", F.lit(False).alias("second"),
+                        F.lit(True).alias("within"))
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(
+        _compare(threshold), "doc_id long, root long, n long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -220,8 +296,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """One row per document: doc_id, class_id (the smallest id of its class), n_copies (other documents with the same
-    shingles), n_links (checked links to documents with other shingles; they hold the class together, and a document
-    of a class whose texts differ has at least one through the first of its copies)."""
+    shingles), n_links (how many texts with other shingles are similar to it)."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(
         texts.where("doc_id is not null").mapInPandas(_sketch, "doc_id long, content long, picks binary"), "sketches")
@@ -229,9 +304,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
         sketches.groupBy("content").agg(F.min("doc_id").alias("first"), (F.count("*") - 1).alias("n_copies")), "firsts")
     distinct = sketches.join(
         firsts, (sketches.content == firsts.content) & (F.col("doc_id") == F.col("first"))).select("doc_id", "picks")
-    links = stored(similar_pairs(texts, distinct, threshold, recall), "links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(
-        F.count("*").alias("n_links"))
+    linked = stored(similar_sets(texts, distinct, threshold, recall), "links")
+    links = linked.where("root < doc_id").select(F.col("root").alias("a"), F.col("doc_id").alias("b")).distinct()
+    degree = linked.groupBy(F.col("doc_id").alias("first")).agg(F.sum("n").alias("n_links"))
     classes = firsts.join(connected(links), F.col("first") == F.col("member"), "left").join(degree, "first", "left")
     by_content = sketches.select("doc_id", "content").join(classes, "content").select(
         F.col("doc_id").alias("id__"), F.coalesce("root", "first").alias("class_id"), "n_copies", "n_links")

@@ -67,8 +67,37 @@ def test_near_duplicates_of_a_corpus_equal_brute_force(spark, corpus):
     assert {r.doc_id: r.class_id for r in nd.near_duplicates(docs).collect()} == want
 
 
+def edited_copies(n: int) -> dict[int, str]:
+    """Invented texts: copies of a text with a passage of their own each, and last the text itself. Each copy is similar
+    to the text and to no other copy."""
+    words = [f"w{i}" for i in range(504)]
+    copies = {i: " ".join([*words[: 14 * i], *(f"c{i}x{k}" for k in range(40)), *words[14 * i + 40 :]]) for i in range(n)}
+    return copies | {n: " ".join(words)}
+
+
+def test_edited_copies_join_their_original_and_count_all_links(spark):
+    texts = edited_copies(30) | {100 + i: t for i, t in varied_texts().items()}
+    want, links = brute_classes(texts)
+    assert {want[i] for i in range(31)} == {0}
+    degree, sets = Counter(), {i: nd.shingles(t).tobytes() for i, t in texts.items()}
+    for i in texts:
+        degree[i] = len({sets[a + b - i] for a, b in links if i in (a, b)} - {sets[i]})
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r for r in nd.near_duplicates(docs).collect()}
+    assert {i: (r.class_id, r.n_links) for i, r in got.items()} == {i: (want[i], degree[i]) for i in texts}
+
+
+def test_common_and_rare_shingles_count_alike(monkeypatch):
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.choice(120, 100, replace=False)).astype(np.uint32) for _ in range(300)]
+    want = np.array([[len(np.intersect1d(x, y)) >= 0.7 * len(np.union1d(x, y)) for y in sets[:90]] for x in sets])
+    for common in (0, 75, 1000):
+        monkeypatch.setattr(nd, "COMMON", common)
+        assert (nd.similar(sets, sets[:90], 0.7) == want).all()
+
+
 def test_large_buckets_link_groups_once(monkeypatch):
-    monkeypatch.setattr(nd, "SPLIT_ABOVE", 50)
+    monkeypatch.setattr(nd, "SPLIT_ABOVE", 50, raising=False)
     rng = np.random.default_rng(1)
     group = rng.integers(0, 256, nd.ORDERS, dtype=np.uint8)
     near = np.where(rng.random((300, nd.ORDERS)) < 0.05, 7, group).astype(np.uint8)
