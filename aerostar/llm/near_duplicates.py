@@ -8,10 +8,11 @@ Jaccard similarity of their sets is at least 0.8, and linked documents form clas
   sets share. Sets that picked the same shingles meet in a bucket. As similar sets share picks often and others seldom,
   a few steps leave small buckets. A similar pair may miss each other in one run, so runs are repeated until the wanted
   recall is reached at the threshold.
-* Buckets only decide which sets are compared. The members of a bucket are gathered by sketches, and
-  gatherings with a common member are one.
-* Within a gathering every set is compared with every other one. This gives the number of links of each set, and classes
-  are the connected parts.
+* Buckets only decide which sets are compared. The members of a small bucket are gathered by sketches, a large bucket is
+  gathered whole, and gatherings with a common member are one.
+* Within a gathering every set is compared with every other one. A large gathering is cut into blocks of bounded size,
+  and each pair of blocks is compared on its own. This gives the number of links of each set, and classes are the
+  connected parts.
 
 Documents without words have no similar ones. Rows without an id are left out of the search and come back without a
 class. Rows that share an id count as one document. Other columns of the input are not looked at.
@@ -37,6 +38,10 @@ RECALL = 0.9999
 ORDERS = 64
 #: Picks on a path before buckets are formed.
 STEPS = 3
+#: Buckets above this size are gathered whole, and gatherings above it are cut into blocks.
+SPLIT_ABOVE = 4096
+#: Bytes of shingles in a block.
+BLOCK_BYTES = 8_000_000
 #: Shingles that more sets of a block have are counted by matrix products, others one by one.
 COMMON = 64
 #: Sketches that agree on this share of the orders are gathered.
@@ -253,11 +258,17 @@ def gatherings(sketches: DataFrame, threshold: float, recall: float) -> DataFram
     """Which documents are to be compared with each other: doc_id, gathering."""
     keyed = sketches.select("doc_id", "picks").mapInPandas(
         _expand(runs_for(recall, threshold)), "bucket long, doc_id long, sketch binary")
-    links = (
-        keyed.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
-        .mapInPandas(_link_buckets, "a long, b long")
+    shared = broadcast_if_small(stored(
+        keyed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("least")).where("size > 1"),
+        "buckets"))
+    met = keyed.join(shared, "bucket")
+    small = (
+        met.where(F.col("size") <= SPLIT_ABOVE).select("bucket", "doc_id", "sketch").repartition("bucket")
+        .sortWithinPartitions("bucket", "doc_id").mapInPandas(_link_buckets, "a long, b long")
     )
-    members = connected(links.distinct())
+    whole = met.where((F.col("size") > SPLIT_ABOVE) & (F.col("doc_id") > F.col("least"))).select(
+        F.col("least").alias("a"), F.col("doc_id").alias("b"))
+    members = connected(small.unionByName(whole).distinct())
     roots = members.select(F.col("root").alias("member"), "root").distinct()
     return stored(members.unionByName(roots).toDF("doc_id", "gathering"), "gatherings")
 
@@ -269,8 +280,17 @@ def similar_sets(docs: DataFrame, sketches: DataFrame, threshold: float, recall:
     sets = stored(
         docs.join(broadcast_if_small(found), "doc_id").select("gathering", "doc_id", "text")
         .mapInPandas(_sets, "gathering long, doc_id long, items binary").dropDuplicates(["doc_id"]), "sets")
-    cells = sets.select(F.col("gathering").alias("cell"), "doc_id", "items", F.lit(False).alias("second"),
-                        F.lit(True).alias("within"))
+    blocks = F.ceil(F.greatest(F.count("*") / SPLIT_ABOVE, F.sum(F.length("items")) / BLOCK_BYTES)).cast("int")
+    sizes = broadcast_if_small(stored(
+        sets.groupBy("gathering").agg(blocks.alias("blocks")).where("blocks > 1"), "sizes"))
+    own, other = F.col("block"), F.col("other")
+    cells = (
+        sets.join(sizes, "gathering", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.xxhash64("gathering", F.least(own, other), F.greatest(own, other)).alias("cell"), "doc_id", "items",
+                (own > other).alias("second"), (own == other).alias("within"))
+    )
     return cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(
         _compare(threshold), "doc_id long, root long, n long")
 

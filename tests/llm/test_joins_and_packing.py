@@ -75,7 +75,9 @@ def edited_copies(n: int) -> dict[int, str]:
     return copies | {n: " ".join(words)}
 
 
-def test_edited_copies_join_their_original_and_count_all_links(spark):
+@pytest.mark.parametrize("split_above", [nd.SPLIT_ABOVE, 7])
+def test_edited_copies_join_their_original_and_count_all_links(spark, monkeypatch, split_above):
+    monkeypatch.setattr(nd, "SPLIT_ABOVE", split_above)
     texts = edited_copies(30) | {100 + i: t for i, t in varied_texts().items()}
     want, links = brute_classes(texts)
     assert {want[i] for i in range(31)} == {0}
@@ -97,7 +99,7 @@ def test_common_and_rare_shingles_count_alike(monkeypatch):
 
 
 def test_large_buckets_link_groups_once(monkeypatch):
-    monkeypatch.setattr(nd, "SPLIT_ABOVE", 50, raising=False)
+    monkeypatch.setattr(nd, "SPLIT_ABOVE", 50)
     rng = np.random.default_rng(1)
     group = rng.integers(0, 256, nd.ORDERS, dtype=np.uint8)
     near = np.where(rng.random((300, nd.ORDERS)) < 0.05, 7, group).astype(np.uint8)
