@@ -62,7 +62,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is not in the only column of ``ids``; rows with a null id stay."""
-    drop = stored(ids.toDF("dropped_id__").where("dropped_id__ is not null").distinct(), "dropped")
-    return docs.join(broadcast_if_small(drop), docs[id_col] == F.col("dropped_id__"), "left_anti")
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, ``row__``, stored so that it never changes."""
+    return stored(docs.withColumn("row__", F.monotonically_increasing_id()), "keyed")
+
+
+def without_rows(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of a table from :func:`with_row_keys` whose key is not in the only column of ``rows``, without keys."""
+    drop = stored(rows.toDF("dropped__").distinct(), "dropped")
+    return keyed.join(broadcast_if_small(drop), F.col("row__") == F.col("dropped__"), "left_anti").drop("row__")

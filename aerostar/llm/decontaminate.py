@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from aerostar.llm.common import broadcast_if_small, explode_words, split_words, stored, without_ids
+from aerostar.llm.common import broadcast_if_small, explode_words, split_words, stored, with_row_keys, without_rows
 
 
 def item_phrases(items: DataFrame, window: int) -> DataFrame:
@@ -124,6 +124,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, window: int = 10) ->
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    found = contamination(docs, items, window).where("n_hit > 0")
-    return without_ids(docs, found.select("doc_id"))
+    """The rows that hold no benchmark passage, with all their columns. Each row is judged by its own text."""
+    keyed = with_row_keys(docs)
+    found = contamination(keyed.select(F.col("row__").alias("doc_id"), "text"), items, window).where("n_hit > 0")
+    return without_rows(keyed, found.select("doc_id"))

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostar.llm.common import WORD_BYTES, broadcast_if_small, stored, without_ids
+from aerostar.llm.common import WORD_BYTES, broadcast_if_small, stored, with_row_keys, without_rows
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -337,5 +337,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """The first document of each class of near duplicates, with all its columns."""
-    return without_ids(docs, near_duplicates(docs, threshold, recall).where("class_id <> doc_id").select("doc_id"))
+    """The row with the smallest id of each class of near duplicates, with all its columns. Each row is judged by its own
+    text; one without an id is kept if no other of its class has one."""
+    keyed = with_row_keys(docs)
+    classes = near_duplicates(keyed.select(F.col("row__").alias("doc_id"), "text"), threshold, recall)
+    members = stored(
+        classes.where("n_copies > 0 or n_links > 0").select(F.col("doc_id").alias("row__"), "class_id")
+        .join(keyed.select("row__", "doc_id"), "row__"), "members")
+    kept = members.groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row__"))["row__"].alias("kept"))
+    return without_rows(keyed, members.join(kept, "class_id").where("row__ <> kept").select("row__"))

@@ -14,8 +14,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostar.llm.common import without_ids
-
 WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 LETTERS = bytes(b for b in range(256) if b >= 0x80 or chr(b).isalpha())
@@ -75,18 +73,26 @@ def measure(text: str | None) -> tuple[int, ...]:
 
 def _measure_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = pd.DataFrame([measure(t) for t in batch["text"]], columns=list(MEASURES), dtype="int64")
+        out = _measure_texts(batch["text"])
         out.insert(0, "doc_id", batch["doc_id"].array)
         yield out
 
 
+def _measure_texts(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([measure(t) for t in texts], columns=list(MEASURES), dtype="int64")
+
+
+def _failures() -> Column:
+    bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]
+    return sum(bits[1:], bits[0]).cast("long")
+
+
 def quality_ledger(docs: DataFrame) -> DataFrame:
     """doc_id, the measurements and ``failures``, a bit mask with one bit per rule of :data:`RULES`."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, " + ", ".join(f"{m} long" for m in MEASURES)
     measured = docs.select("doc_id", "text").mapInPandas(_measure_batches, schema)
-    bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]
-    return measured.withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
+    return measured.withColumn("failures", _failures())
 
 
 def policy_mask(policy: str) -> int:
@@ -124,4 +130,8 @@ def quality_report(docs: DataFrame, policy: str = "all-rules") -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, policy: str = "all-rules") -> DataFrame:
     """The documents that pass a policy, with all their columns."""
-    return without_ids(docs, quality_ledger(docs).where(~passes(policy)).select("doc_id"))
+    measures = F.pandas_udf(_measure_texts, ", ".join(f"{m} long" for m in MEASURES))
+    return (
+        docs.select(F.struct("*").alias("doc"), measures("text").alias("measures")).select("doc", "measures.*")
+        .withColumn("failures", _failures()).where(passes(policy)).select("doc.*")
+    )

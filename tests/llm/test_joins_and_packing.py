@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from aerostar.llm import near_duplicates as nd
-from aerostar.llm import packing, preferences, url_rules
+from aerostar.llm import decontaminate, packing, preferences, quality, url_rules
 from aerostar.llm.queries import URL_RULES, table
 
 
@@ -117,6 +117,26 @@ def test_documents_without_ids_and_empty_tables(spark):
     assert nd.near_duplicates(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_filters_judge_each_row_by_its_own_text(spark):
+    # Invented texts.
+    good = [" ".join(f"{a}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(80)) for a in ("red", "blue", "sun")]
+    passage = " ".join(f"item{i}" for i in range(12))
+    docs = spark.createDataFrame(
+        [(None, "short"), (1, "short"), (1, good[0]), (1, good[0]), (None, good[0]), (None, good[1]), (None, good[1]),
+         (2, good[2]), (2, f"{good[2]} {passage}"), (None, passage)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+
+    def rows(kept):
+        return Counter((r.doc_id, r.text) for r in kept.collect())
+
+    every = rows(docs)
+    assert rows(quality.drop_low_quality(docs)) == Counter({k: n for k, n in every.items() if len(k[1]) > 200})
+    assert rows(decontaminate.drop_contaminated(docs, items)) == Counter(
+        {k: n for k, n in every.items() if passage not in k[1]})
+    kept = rows(nd.keep_one_per_class(docs))
+    assert sum(kept.values()) == 5 and kept[1, "short"] == kept[1, good[0]] == kept[None, good[1]] == 1
+
+
 def expected_verdict(url: str | None) -> tuple:
     m = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
     host, path = (re.sub("[A-Z]", lambda x: x[0].lower(), m[1]), m[2]) if m else ("", "")
