@@ -3,7 +3,7 @@
 Templates are cut into runs of three words. Every run of three words of every text is joined to the template positions
 of the same run by hash; each match votes for the diagonal (text position minus template position) on which the template
 would lie. Diagonals next to each other are merged, which bridges inserted or missing words. A span counts if enough of
-the template's runs voted for it. Templates marked ``exact`` are phrases: each diagonal with all of their runs is a
+the template's runs voted for it and the text names the same version: licences often differ in nothing else. Templates marked ``exact`` are phrases: each diagonal with all of their runs is a
 place where the phrase stands.
 
 Null texts have no words. Rows that share a ``doc_id`` count as one document. Other columns are not looked at.
@@ -60,16 +60,32 @@ def _run_at(index: Column) -> list[Column]:
     return [F.get("words", index + k) for k in range(RUN)]
 
 
+def _is_number(word: Column) -> Column:
+    return word.rlike("^[0-9]+$")
+
+
+def _same_version(start: Column) -> Column:
+    """Whether the first number near the place of the template's version is that version; true if it names none.
+    ``start`` is the index at which the template would start."""
+    at = start + F.col("version_place") + 1
+    first = F.greatest(at - SLACK, F.lit(1))
+    near = F.slice("words", first, F.greatest(at + SLACK - first + 1, F.lit(0)))
+    return F.col("version").isNull() | F.coalesce(F.get(F.filter(near, _is_number), F.lit(0)) == F.col("version"), F.lit(False))
+
+
 def template_runs(licence_texts: DataFrame) -> DataFrame:
-    """hash, run, template, label, exact, n_runs and place (its position in the template) of every run of words."""
+    """hash, run, template, label, exact, n_runs and place (its position in the template) of every run of words, with
+    version (the template's first number) and version_place."""
     words = licence_texts.select("template", "label", "exact",
                                  F.array_remove(split_words(F.col("text")), "").alias("words"))
     n_runs = F.size("words") - RUN + 1
+    version = F.get(F.filter("words", _is_number), F.lit(0))
     return (
         words.where(n_runs > 0)
-        .select("*", n_runs.alias("n_runs"), F.explode(F.sequence(F.lit(0), n_runs - 1)).alias("place"))
+        .select("*", n_runs.alias("n_runs"), version.alias("version"),
+                (F.array_position("words", version) - 1).cast("int").alias("version_place"), F.explode(F.sequence(F.lit(0), n_runs - 1)).alias("place"))
         .select(F.xxhash64(*_run_at(F.col("place"))).alias("hash"), F.array(*_run_at(F.col("place"))).alias("run"),
-                "template", "label", "exact", "n_runs", "place")
+                "template", "label", "exact", "n_runs", "place", "version", "version_place")
     )
 
 
@@ -85,12 +101,15 @@ def scan_licences(docs: DataFrame, licence_texts: DataFrame) -> DataFrame:
         .join(runs, F.col("hash_here") == F.col("hash"), "left")
         .where(((F.col("word") == "") & F.col("template").isNull()) | (F.col("run") == F.array(*here)))
         .select("doc_id", "template", "label", "exact", "n_runs", "place",
-                (F.col("position") - F.coalesce("place", F.lit(0))).cast("long").alias("diagonal"))
-        .distinct(), "votes")
+                (F.col("position") - F.coalesce("place", F.lit(0))).cast("long").alias("diagonal"),
+                _same_version(F.col("index") - F.col("place")).alias("same_version"))
+        .groupBy("doc_id", "template", "label", "exact", "n_runs", "place", "diagonal")
+        .agg(F.max("same_version").alias("same_version")), "votes")
 
     lengths = votes.where("template is null").groupBy("doc_id").agg(F.max("diagonal").alias("n_words"))
     template = ["doc_id", "template", "label", "exact", "n_runs"]
-    lines = votes.where("template is not null").groupBy(*template, "diagonal").agg(F.count("*").alias("votes"))
+    lines = votes.where("template is not null").groupBy(*template, "diagonal").agg(
+        F.count("*").alias("votes"), F.max("same_version").alias("same_version"))
     phrases = lines.where("exact and votes = n_runs").select(
         "doc_id", "label", F.col("diagonal").alias("start"), F.lit(1.0).alias("cover"))
 
@@ -99,8 +118,9 @@ def scan_licences(docs: DataFrame, licence_texts: DataFrame) -> DataFrame:
     notices = (
         lines.where("not exact").withColumn("apart", apart)
         .withColumn("span", F.sum("apart").over(order))
-        .groupBy(*template, "span").agg(F.least(F.lit(1.0), F.sum("votes") / F.col("n_runs")).alias("cover"))
-        .where(F.col("cover") >= COVER)
+        .groupBy(*template, "span").agg(F.least(F.lit(1.0), F.sum("votes") / F.col("n_runs")).alias("cover"),
+                                        F.max("same_version").alias("same_version"))
+        .where((F.col("cover") >= COVER) & F.col("same_version"))
         .select("doc_id", "label", F.lit(None).cast("long").alias("start"), "cover")
     )
     found = phrases.unionByName(notices).groupBy(F.col("doc_id").alias("found_id")).agg(

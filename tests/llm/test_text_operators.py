@@ -110,6 +110,22 @@ def test_licence_phrases_equal_brute_force(spark, corpus, source):
             assert "gpl-3" in row.labels
 
 
+def test_notices_get_the_label_of_their_version_only(spark):
+    notices = {
+        "licensed under the GNU General Public License, version 3": "gpl-3",
+        "It is licensed under the GNU General Public License, version 2.": "gpl-2",
+        "licensed under the GNU General Public License, version number 3": "gpl-3",
+        "licensed under the GNU General Public License, version 1": "",
+        "subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
+        "subject to the terms of the Mozilla Public License, v. 1.1": "",
+        "licensed under the GNU General Public License, version 2; licensed under the GNU General Public License, "
+        "version 3": "gpl-2,gpl-3",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licences.licence_report(docs).collect()}
+    assert got == dict(enumerate(notices.values()))
+
+
 def expected_measures(text: str | None) -> tuple:
     own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(zip(own, own[1:], own[2:]))
