@@ -119,6 +119,15 @@ def test_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_articles_keep_a_passage_that_several_pages_quote(spark):
+    quote = "<blockquote>the same words</blockquote>"
+    rows = [(i, "http://a.org/", invented_page(f"<article><p>text {i}</p>{quote if i < 6 else ''}</article>"))
+            for i in range(12)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"text {i}" + ("\nthe same words" if i < 6 else "") for i in range(12)}
+
+
 def test_wording_of_a_template_is_left_out(spark):
     def page(i: int) -> str:
         return invented_page(f"<p>{uuid.uuid5(uuid.NAMESPACE_URL, str(i))}</p>", "All rights reserved")
