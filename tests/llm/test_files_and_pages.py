@@ -108,6 +108,9 @@ def test_text_of_pages(spark):
         "<main><p>x &lt;b&gt; y</p><section id=comments><p>me too</p></section><p>z</p></main>": "x <b> y\nz",
         "<article><form>mail</form><!-- <p>no</p> --><ul><li>a<li>b</ul><aside>side</aside></article>": "a\nb",
         "<article><p>not closed": "not closed",
+        "<article><p>a<svg class='x/y'/>b<svg/>c<svg width=1 /></p><p>d</p></article>": "abc\nd",
+        "<article><p>a<svg viewBox='0 0'><path d='M0'/><text>no</text></svg>b</p></article>": "ab",
+        "<article><svg-icon name='x'></svg-icon><title-bar>bar</title-bar><p>text</p></article>": "bar\ntext",
     }
     rows = [(i, "http://a.org/", invented_page(b) if b[-1] == ">" else b) for i, b in enumerate(cases)]
     rows += [(100, None, None), (101, "", ""), (101, "", "plain"), (102, "x", "<p>a < b</p>")]
