@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerostar.llm import (
-    decontaminate, licences, near_duplicates, packing, page_text, quality, token_ids, url_rules, warc,
+    decontaminate, hard_negatives, lexical_search, licences, near_duplicates, packing, page_text, quality, token_ids, toxicity,
+    url_rules, warc,
 )
 
 #: Host, start of the path, verdict.
@@ -69,3 +71,20 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     return page_text.extract_text(table(spark, folder, "pages"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones outside the held-out fifth."""
+    return toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector. Labels of every seventh one are moved by one, as if mislabelled."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
