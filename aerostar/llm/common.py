@@ -57,6 +57,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def dealt_out(files: DataFrame) -> DataFrame:
+    """Deal the rows of a list of files evenly to tasks. The number is fixed, as adaptive execution would give such a short table
+    to one task, whatever the files hold."""
+    tasks = min(files.count(), max(32, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return files.repartition(max(1, tasks))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast if a stored table has at most ``max_rows`` rows; beyond that the join shuffles both sides."""
     return F.broadcast(df) if df.count() <= max_rows else df

@@ -14,6 +14,7 @@ first and are stored as the smallest integer; rows that share an id are all kept
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostar.llm.common import stored
+from aerostar.llm.common import dealt_out, stored
 from aerostar.llm.files import create_file, open_file
 from aerostar.session import new_run_folder
 
@@ -39,6 +40,18 @@ READ_DOCS = 5_000
 REMEMBERED = 400_000
 
 _LAST_STOP = re.compile(r"(.*[^\W_])([.,]+)", re.S)
+#: Characters beyond those of European languages in composed form, and the one of these that becomes two in lower case.
+_CHANGING = re.compile("[^\x00-\u012f\u0131-\u02ff]")
+#: Rules under which words can be encoded one by one: composed and lower-case characters, white space dropped, and runs that
+#: hold either letters, a digit or other signs.
+WORD_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
@@ -84,10 +97,10 @@ class IdFile:
 
 
 class Encoder:
-    """Ids of texts as little-endian 32-bit bytes.
+    """Ids of texts as little-endian 32-bit bytes, equal to those of the tokenizer for the whole text.
 
-    Some tokenizers drop white space and never join what it separates, nor a word and the stop after it. Their words
-    are encoded once and remembered, which gives the same ids in a fraction of the time. Others encode whole texts.
+    A tokenizer with the rules of ``WORD_RULES`` drops white space and lets nothing reach across it, so the ids of a text are those
+    of its words. These are encoded once and remembered. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -96,14 +109,14 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
-        probe = ["The", "naïve", "12", ".", "end", "."]
-        apart = [i for e in self._encode([w.lower() for w in probe]) for i in e.ids]
-        self.word_wise = self._encode(["The  naïve\n12. end."])[0].ids == apart
+        rules = json.loads(self.tokenizer.to_str())
+        self.word_wise = {k: rules[k] for k in WORD_RULES} == WORD_RULES
+        self.marks = [t["content"].encode() for t in rules["added_tokens"]]
 
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch(texts, add_special_tokens=False)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn_plain(self, words: list[str]) -> None:
         """Encode many words as one text and cut the ids where the words end."""
         for at in range(0, len(words), 2000):
             part = words[at : at + 2000]
@@ -113,25 +126,36 @@ class Encoder:
             cuts = np.searchsorted([s for s, _ in encoded.offsets], starts)
             self.known.update((w.encode(), ids[cuts[i] : cuts[i + 1]].tobytes()) for i, w in enumerate(part))
 
-    def _learn_with_stops(self, words: set[bytes]) -> None:
-        """Learn words; one that ends in stops takes the ids of the bare word and of the stops."""
-        parts = {w: m.groups() if (m := _LAST_STOP.fullmatch(w.decode())) else (w.decode(),) for w in words}
-        self._learn([w for w in {x for p in parts.values() for x in p} if w.encode() not in self.known])
+    def _learn(self, words: set[bytes]) -> None:
+        """Learn words. One that ends in stops takes the ids of the bare word and of the stops. Words with characters that the
+        tokenizer may join, split or reorder are encoded one by one."""
+        parts, single = {}, []
+        for word in words:
+            text = word.decode()
+            if not text.isascii() and _CHANGING.search(text):
+                single.append(word)
+            else:
+                parts[word] = m.groups() if (m := _LAST_STOP.fullmatch(text)) else (text,)
+        self._learn_plain([w for w in {x for p in parts.values() for x in p} if w.encode() not in self.known])
         self.known.update((w, b"".join(self.known[x.encode()] for x in p)) for w, p in parts.items() if len(p) > 1)
+        for at in range(0, len(single), 2000):
+            part = single[at : at + 2000]
+            found = self._encode([w.decode() for w in part])
+            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        if not self.word_wise:
-            for text in texts:
-                yield np.array(self._encode([text])[0].ids, "<u4").tobytes()
-            return
         for text in texts:
             raw = text.encode()
-            words = (raw if b"<|" in raw else raw.lower()).split()
+            if not self.word_wise or any(mark in raw for mark in self.marks):
+                yield np.array(self._encode([text])[0].ids, "<u4").tobytes()
+                continue
+            # Some letters join a mark of U+0300 to U+036F only in lower case, and the tokenizer joins them before it lowers.
+            words = (raw if b"\xcc" in raw or b"\xcd" in raw else raw.lower()).split()
             if new := set(words).difference(self.known):
                 if len(self.known) > REMEMBERED:
                     self.known.clear()
                     new = set(words)
-                self._learn_with_stops(new)
+                self._learn(new)
             yield b"".join(map(self.known.__getitem__, words))
 
 
@@ -217,7 +241,7 @@ def read_token_ids(files: DataFrame) -> DataFrame:
     32-bit integers."""
     parts = files.select("file", "start", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("n_docs") - 1, F.lit(READ_DOCS).cast("long"))).alias("first_doc"))
-    return parts.repartition("file", "first_doc").mapInPandas(_read, "doc_id long, start long, ids binary")
+    return dealt_out(parts).mapInPandas(_read, "doc_id long, start long, ids binary")
 
 
 def token_id_report(docs: DataFrame, tokenizer_file: str) -> DataFrame:

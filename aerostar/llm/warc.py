@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostar.llm.common import broadcast_if_small, stored
+from aerostar.llm.common import broadcast_if_small, dealt_out, stored
 from aerostar.llm.files import create_file, open_file
 from aerostar.session import new_run_folder
 
@@ -202,7 +202,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     """The pages of archives: page_id, url, record_type, refers_to, payload_bytes, payload_digest, and payload, which
     is null for revisits."""
     read = stored(
-        files.repartition("file").mapInPandas(
+        dealt_out(files).mapInPandas(
             _read, f"{RECORD}, payload binary, origin string, number long, total long, fields map<string, string>, "
                    "data binary"), "records")
     segments = read.where("origin is not null").groupBy("origin").agg(
