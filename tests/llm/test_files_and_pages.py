@@ -19,7 +19,7 @@ DOCS = "doc_id long, text string, file string, start string"
 PAGES = "page_id long, url string, html string, sha1 string, first string, host string"
 
 
-@pytest.fixture(scope="module", params=["word_bpe_49k.json"])
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def tokenizer(request) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], request.param)
 
@@ -36,7 +36,8 @@ def odd_texts() -> list[str | None]:
     """Invented texts with all kinds of white space, stops, capitals and marks that a tokenizer may treat in its own way."""
     rng = random.Random(3)
     parts = ["word", "Word", "ÉCOLE", "naïve", "12,5", "3.14.", "end.", "end...", "a.b", ",", ".", "x,", "ß", "<|end|>", "don't",
-             "日本語", "é", " ", " ", "\x85", "\x1c", "🙂", "A.B.", "-", "#"]
+             "日本語", "é", " ", " ", "\x85", "\x1c", "🙂", "A.B.", "-", "#", "BİR", "İ.", "i\u0307,",
+             "J\u030c", "T\u0308.", "e\u0301", "\u3000", "ǅ", "'ll", "½."]
     mixed = ["".join(rng.choice(parts) + rng.choice(["", " ", "  ", "\n", "\t"]) for _ in range(60)) for _ in range(150)]
     return [None, "", " ", "\n", "word " * 70_000, *mixed]
 
@@ -62,6 +63,13 @@ def test_token_ids_of_repeated_null_and_no_rows(spark, tokenizer):
     assert token_ids.token_id_report(docs.limit(0), tokenizer).count() == 0
 
 
+def test_token_ids_are_read_back_by_many_tasks(spark, tokenizer):
+    files = spark.createDataFrame([(f"f{i}", 1, 1, i) for i in range(40)], "file string, n_docs long, n_ids long, start long")
+    from aerostar.llm.common import dealt_out
+    tasks = dealt_out(files).mapInPandas(lambda parts: [p.head(1)[["start"]] for p in parts], "start long").count()
+    assert tasks >= 20
+
+
 def test_chunked_round_trip_and_broken_framing():
     for size in (0, 1, warc.CHUNK_BYTES, 3 * warc.CHUNK_BYTES + 5):
         body = warc.chunked(os.urandom(size))
