@@ -91,6 +91,15 @@ def consolidate_feeds(base: DataFrame, feeds: Sequence[DataFrame], keys: Sequenc
     return out
 
 
+def _joined(systems: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(F.filter(systems, lambda s: s.isNotNull()))), "+")
+
+
+def sorted_sources(*values: Column) -> Column:
+    """The distinct systems that a row's values name, sorted and joined by ``+``. A value may name several or be NULL."""
+    return _joined(F.split(F.concat_ws("+", *values), r"\+"))
+
+
 def concat_sources(c: Column) -> Column:
     """Aggregate: the distinct contributing systems, sorted and joined by ``+``. A value may itself name several."""
-    return F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.split(c, r"\+"))))), "+")
+    return _joined(F.flatten(F.collect_set(F.split(c, r"\+"))))

@@ -32,19 +32,13 @@ def build_calendar(span: DataFrame, fiscal_start_month: int = 4, holidays: DataF
         flags["holiday_flag"].alias("holiday_flag"))
 
 
-def fixed_date_holidays(span: DataFrame, month_days: Sequence[tuple[int, int]]) -> DataFrame:
-    """Holidays that fall on the same month and day every year, for every year of the span."""
-    years = span.select(F.explode(F.sequence(F.year("start"), F.year("end"))).alias("y"))
-    dates = [F.make_date(F.col("y"), F.lit(m), F.lit(d)) for m, d in month_days]
-    return years.select(F.explode(F.array(*dates)).alias("holiday_date"))
-
-
 def scd1_merge(dim: DataFrame, source: DataFrame, natural_key: str, key_col: str, run_ts,
-               columns: Sequence[str], key_order: Sequence[str] | None = None) -> DataFrame:
+               columns: Sequence[str], key_order: Sequence[str] | None = None,
+               start_after: int | None = None) -> DataFrame:
     """Type 1: overwrite attributes in place, keep surrogate keys and ``dw_created_ts``, add new members above the
     current maximum key in natural-key order. Nothing is deleted."""
     return merge_upsert(dim, source, [natural_key], key_col, list(key_order or [natural_key]), run_ts, columns,
-                        key_type="int")
+                        key_type="int", start_after=start_after)
 
 
 def validity_intervals(df: DataFrame, key: str, start: str, end: str = "effective_end_date",

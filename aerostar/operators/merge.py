@@ -36,14 +36,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[Column | str], order: Sequence[
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def count_ties(df: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
-    """Per key: the number of distinct rows sharing the key's latest ``time_col`` (only keys with more than one)."""
-    distinct_rows = df.distinct()
-    latest = distinct_rows.groupBy(*keys).agg(F.max(time_col).alias("_latest"))
-    tied = distinct_rows.join(latest, list(keys)).where(F.col(time_col).eqNullSafe(F.col("_latest")))
-    return tied.groupBy(*keys).agg(F.count(F.lit(1)).alias("tied_rows")).where(F.col("tied_rows") > 1)
-
-
 # ``monotonically_increasing_id`` holds the partition id above the lower 33 bits and the row's position below.
 _POSITION_BITS = 33
 
@@ -86,14 +78,6 @@ def max_key(df: DataFrame, key_col: str) -> int:
     return int(row["m"]) if row is not None and row["m"] is not None else 0
 
 
-def stamp_audit_columns(df: DataFrame, run_ts, is_new: Column | None = None, created_col: str = "dw_created_ts",
-                        updated_col: str = "dw_updated_ts") -> DataFrame:
-    """``dw_created_ts`` on insert (or on every row when ``is_new`` is not given) and ``dw_updated_ts`` always."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
-    created = ts if is_new is None else F.when(is_new, ts).otherwise(F.col(created_col))
-    return df.withColumns({created_col: created, updated_col: ts})
-
-
 def merge_upsert(
     target: DataFrame,
     source: DataFrame,
@@ -112,37 +96,38 @@ def merge_upsert(
     get keys above the current maximum ranked by ``key_order``; target rows without a match are kept as they are.
     Nothing is deleted. ``on`` lists equality keys; ``match_on`` instead gives (source, target) column pairs
     compared NULL-safely, for keys built from nullable parts. The result has ``columns`` plus an ``_action``
-    column (INSERT, UPDATE or KEEP) for :func:`merge_counts`.
+    column (INSERT, UPDATE or KEEP), which :func:`observed_counts` counts during the write.
+
+    ``source`` has one row per key. It is read twice, first for the keys of new rows alone, so pass a stored table if it comes
+    from a long plan.
     """
+    pairs = match_on if match_on is not None else [(k, k) for k in on]
+
+    def matches(left: DataFrame, right: DataFrame, names: Sequence[tuple[str, str]]) -> list[Column]:
+        if match_on is None:
+            return [left[a] == right[b] for a, b in names]
+        return [left[a].eqNullSafe(right[b]) for a, b in names]
+
     attrs = [c for c in columns if c not in (key_col, "dw_created_ts", "dw_updated_ts")]
     t = target.select(*[F.col(c).alias(f"t__{c}") for c in target.columns], F.lit(True).alias("_in_t"))
     s = source.select(*[F.col(c).alias(f"s__{c}") for c in source.columns], F.lit(True).alias("_in_s"))
-    pairs = match_on if match_on is not None else [(k, k) for k in on]
-    cond = [s[f"s__{a}"].eqNullSafe(t[f"t__{b}"]) if match_on is not None else s[f"s__{a}"] == t[f"t__{b}"]
-            for a, b in pairs]
-    j = s.join(t, cond, "full_outer")
+    known = t.select(*[f"t__{b}" for _, b in pairs])
+    new = s.join(known, matches(s, known, [(f"s__{a}", f"t__{b}") for a, b in pairs]), "left_anti")
+    base = max_key(target, key_col) if start_after is None else start_after
+    narrow = dict.fromkeys([*[f"s__{c}" for c in key_order], *[f"s__{a}" for a, _ in pairs]])
+    keys = assign_surrogate_keys(new.select(*narrow), "_new_key", [f"s__{c}" for c in key_order], base, key_type)
+    keys = keys.select("_new_key", *[F.col(f"s__{a}").alias(f"k__{a}") for a, _ in pairs])
+    s = s.join(keys, matches(s, keys, [(f"s__{a}", f"k__{a}") for a, _ in pairs]), "left")
+    j = s.join(t, matches(s, t, [(f"s__{a}", f"t__{b}") for a, b in pairs]), "full_outer")
     in_s, in_t = F.coalesce(F.col("_in_s"), F.lit(False)), F.coalesce(F.col("_in_t"), F.lit(False))
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    out = j.select(
+    return j.select(
         *[F.when(in_s, F.col(f"s__{c}")).otherwise(F.col(f"t__{c}")).alias(c) for c in attrs],
-        F.col(f"t__{key_col}").alias(key_col),
+        F.coalesce(f"t__{key_col}", "_new_key").alias(key_col),
         F.when(in_t, F.col("t__dw_created_ts")).otherwise(ts).alias("dw_created_ts"),
         F.when(in_s, ts).otherwise(F.col("t__dw_updated_ts")).alias("dw_updated_ts"),
         F.when(in_s & in_t, F.lit(UPDATE)).when(in_s, F.lit(INSERT)).otherwise(F.lit(KEEP)).alias(ACTION),
-    )
-    base = max_key(target, key_col) if start_after is None else start_after
-    new_rows = assign_surrogate_keys(out.where(F.col(ACTION) == INSERT).drop(key_col), key_col, key_order, base,
-                                     key_type)
-    old_rows = out.where(F.col(ACTION) != INSERT)
-    return old_rows.unionByName(new_rows).select(*columns, ACTION)
-
-
-def merge_counts(merged: DataFrame) -> DataFrame:
-    """One row: rows inserted and rows updated by a merge."""
-    return merged.agg(
-        F.count_if(F.col(ACTION) == INSERT).alias("rows_inserted"),
-        F.count_if(F.col(ACTION) == UPDATE).alias("rows_updated"),
-    )
+    ).select(*columns, ACTION)
 
 
 def append_new(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -150,13 +135,8 @@ def append_new(target: DataFrame, source: DataFrame, key: Sequence[str]) -> Data
     return source.join(target.select(*key), list(key), "left_anti")
 
 
-def refresh_dates(existing: DataFrame, fresh: DataFrame, date_col: str, dates: Column) -> DataFrame:
-    """Existing rows of other dates, plus the fresh rows of the refreshed dates (``dates`` is a predicate)."""
-    return existing.where(~dates(F.col(date_col))).unionByName(fresh.where(dates(F.col(date_col))))
-
-
-def observed_counts(df: DataFrame, name: str):
-    """Attach an observation that counts inserts and updates while ``df`` is written."""
+def observed_counts(df: DataFrame, name: str, key_col: str | None = None):
+    """Attach an observation that counts inserts and updates, and finds the highest key, while ``df`` is written."""
     from pyspark.sql import Observation
 
     obs = Observation(name)
@@ -164,13 +144,13 @@ def observed_counts(df: DataFrame, name: str):
         obs,
         F.count_if(F.col(ACTION) == INSERT).alias("rows_inserted"),
         F.count_if(F.col(ACTION) == UPDATE).alias("rows_updated"),
+        F.max(F.col(key_col) if key_col else F.lit(None)).alias("last_key"),
     )
     return observed, obs
 
 
 __all__ = [
-    "latest_per_key", "count_ties", "assign_surrogate_keys", "max_key", "stamp_audit_columns", "merge_upsert",
-    "merge_counts", "append_new", "refresh_dates", "observed_counts", "INSERT", "UPDATE", "KEEP", "ACTION", "_c",
+    "latest_per_key", "assign_surrogate_keys", "max_key", "merge_upsert", "append_new", "observed_counts", "INSERT", "UPDATE", "KEEP", "ACTION", "_c",
 ]
 
 

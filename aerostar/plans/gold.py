@@ -6,18 +6,16 @@ tables around them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostar.contracts import GOLD
 from aerostar.functions import expressions as X
 from aerostar.operators.conform import dq_gate, filter_valid
-from aerostar.operators.consolidate import concat_sources
+from aerostar.operators.consolidate import concat_sources, sorted_sources
 from aerostar.operators.lookups import (link_parent_fact, lookup_as_of, lookup_key, lookup_roles, lookup_route,
                                        match_history, operator_as_of)
-from aerostar.operators.merge import (ACTION, INSERT, assign_surrogate_keys, latest_per_key, max_key, merge_upsert)
+from aerostar.operators.merge import append_new, assign_surrogate_keys, latest_per_key, max_key, merge_upsert
 
 DELAY_THRESHOLD = 15
 HOURS_PER_DAY = 24
@@ -134,17 +132,18 @@ def flight_fact_source(slv_flights: DataFrame, dims: dict[str, DataFrame], polic
 FLIGHT_COLUMNS = GOLD["fact_flight_operations"].names
 
 
-def merge_flights(target: DataFrame, source: DataFrame, run_ts, mode: str = "flight_id") -> DataFrame:
+def merge_flights(target: DataFrame, source: DataFrame, run_ts, mode: str = "flight_id",
+                  start_after: int | None = None) -> DataFrame:
     """Upsert flight rows into the fact: by ``flight_id``, or in ``schedule`` mode by schedule id with the five-column
     fallback for rows that lack one on both sides (NULL keys compared as -1, a NULL time as 1900-01-01)."""
     src = source.select(*[c for c in FLIGHT_COLUMNS if c in source.columns])
     if mode == "flight_id":
         return merge_upsert(target, src, ["flight_id"], "flight_key", ["date_key", "flight_id"], run_ts,
-                            FLIGHT_COLUMNS)
+                            FLIGHT_COLUMNS, start_after=start_after)
     s, t = _schedule_match_columns(src), _schedule_match_columns(target)
     pairs = [(m, m) for m in SCHEDULE_MATCH]
     merged = merge_upsert(t, _pair_fallback_rows(s, t), [], "flight_key", ["date_key", "schedule_id", "flight_id"],
-                          run_ts, FLIGHT_COLUMNS + SCHEDULE_MATCH, match_on=pairs)
+                          run_ts, FLIGHT_COLUMNS + SCHEDULE_MATCH, match_on=pairs, start_after=start_after)
     return merged.drop(*SCHEDULE_MATCH)
 
 
@@ -204,7 +203,7 @@ def event_fact_rows(slv_events: DataFrame, fact_flights: DataFrame, dim_event_ty
 
 def append_events(target: DataFrame, rows: DataFrame, run_ts, start_after: int | None = None) -> DataFrame:
     """New event ids only, keyed above the current maximum by (date_key, event_id), stamped with the run time."""
-    new = rows.join(target.select("event_id"), "event_id", "left_anti")
+    new = append_new(target, rows, ["event_id"])
     base = max_key(target, "event_key") if start_after is None else start_after
     keyed = assign_surrogate_keys(new, "event_key", ["date_key", "event_id"], base)
     ts = F.lit(run_ts).cast("timestamp_ntz")
@@ -327,8 +326,7 @@ def utilization_rows(slv_flights: DataFrame, slv_maint: DataFrame, dim_aircraft:
         "utilization_hours", "average_delay_minutes", "maintenance_hours", "total_labor_hours",
         F.col("total_parts_used").cast("int").alias("total_parts_used"),
         F.col("total_discrepancies").cast("int").alias("total_discrepancies"),
-        F.concat_ws("+", F.array_distinct(F.array(F.col("_fly_src"), F.when(
-            F.col("b.flight_date").isNotNull(), F.lit("MRO"))))).alias("source_system"))
+        sorted_sources(F.col("_fly_src"), F.when(F.col("b.flight_date").isNotNull(), F.lit("MRO"))).alias("source_system"))
     gh = ground_hours(f, cover).withColumnsRenamed({"tail_number": "_gh_tail", "flight_date": "_gh_date"})
     day = day.join(gh, (day["tail_number"] == gh["_gh_tail"]) & (day["flight_date"] == gh["_gh_date"]),
                    "left").drop("_gh_tail", "_gh_date")
@@ -387,13 +385,6 @@ def subscription_source(slv_subscription: DataFrame, dim_customer: DataFrame, di
                     "subscription_status", "source_system")
 
 
-def merge_subscriptions(target: DataFrame, source: DataFrame, run_ts) -> DataFrame:
+def merge_subscriptions(target: DataFrame, source: DataFrame, run_ts, start_after: int | None = None) -> DataFrame:
     return merge_upsert(target, source, ["subscription_id"], "subscription_key", ["subscription_id"], run_ts,
-                        SUBSCRIPTION_COLUMNS)
-
-
-def new_keys_only(merged: DataFrame) -> DataFrame:
-    return merged.where(F.col(ACTION) == INSERT)
-
-
-__all__: Sequence[str] = ()
+                        SUBSCRIPTION_COLUMNS, start_after=start_after)

@@ -507,12 +507,10 @@ WHERE a.dq_valid_flag AND b.dq_valid_flag AND a.e IS NOT NULL AND b.e IS NOT NUL
 
 
 _SLV_EVENTS = f"""
-WITH ok AS (
-  SELECT * FROM flight_messages
-  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
-best AS (
+WITH best AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY published_at ASC NULLS LAST,
-                                              payload ASC) AS rn FROM ok) WHERE rn = 1),
+                                              payload ASC NULLS FIRST) AS rn FROM flight_messages)
+  WHERE rn = 1 AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
 p AS (
   SELECT message_id, published_at,
          coalesce(json_type(payload, '$.flight'), 'NULL') <> 'NULL' AS has_flight,
@@ -941,7 +939,7 @@ WITH d AS (
 span AS (SELECT make_date(year(min(d)), 1, 1) AS lo, make_date(year(max(d)), 12, 31) AS hi FROM d),
 days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span),
 f AS (
-  SELECT date, (month(date) = 1 AND day(date) = 1) OR (month(date) = 12 AND day(date) = 25) AS holiday,
+  SELECT date, date IN (SELECT holiday_date FROM holidays WHERE holiday_date IS NOT NULL) AS holiday,
          dayofweek(date) IN (0, 6) AS weekend, CAST(date - INTERVAL 3 MONTH AS DATE) AS fdate FROM days)
 SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, date, CAST(day(date) AS SMALLINT) AS day,
        CAST(weekofyear(date) AS SMALLINT) AS week, CAST(month(date) AS SMALLINT) AS month,
@@ -1054,7 +1052,8 @@ WITH t AS (
   UNION ALL SELECT 'slv_aircraft_maintenance', dq_valid_flag FROM ({LOAD_SLV_AIRCRAFT_MAINTENANCE_SQL})
   UNION ALL SELECT 'slv_flight_history', dq_valid_flag FROM ({LOAD_SLV_FLIGHT_HISTORY_SQL})),
 q AS (
-  SELECT 'slv_flight_events' AS table_name, count(*) AS n FROM flight_messages
+  SELECT 'slv_flight_events' AS table_name, count(*) AS n FROM (
+    SELECT arg_min(payload, (published_at, payload)) AS payload FROM flight_messages GROUP BY message_id)
     WHERE NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
   UNION ALL SELECT 'slv_flight_history', count(*) FROM flight_history_archive
     WHERE coalesce(try_strptime(trim(flight_date), '%Y-%m-%d'), try_strptime(trim(flight_date), '%m/%d/%Y')) IS NULL)

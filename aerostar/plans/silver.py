@@ -16,7 +16,8 @@ from aerostar.contracts import SILVER
 from aerostar.functions import expressions as X
 from aerostar.operators.conform import cast_to_contract, flag_rejects, out_of_range, validate_references
 from aerostar.operators.consolidate import (coalesce_with_source, consolidate_feeds, join_header_details,
-                                            pivot_milestones, resolve_code, rollup_details, top_contributor)
+                                            pivot_milestones, resolve_code, rollup_details, sorted_sources,
+                                            top_contributor)
 from aerostar.operators.merge import latest_by_max, latest_per_key
 from aerostar.sources.feeds import Feeds
 
@@ -326,8 +327,7 @@ def slv_flight_operations(feeds: Feeds, airlines: DataFrame, airports: DataFrame
         "taxi_out_minutes": F.when(flown, taxi_out), "taxi_in_minutes": F.when(flown, taxi_in),
         "block_hours": X.hours_between("actual_departure_ts", "actual_arrival_ts", 6),
         "updated_ts": F.col("received_at"),
-        "source_system": F.concat_ws("+", F.array_distinct(F.array(
-            F.lit("SCHEDULE"), F.col("actual_departure_source"), F.col("actual_arrival_source")))),
+        "source_system": sorted_sources(F.lit("SCHEDULE"), F.col("actual_departure_source"), F.col("actual_arrival_source")),
     })
     distances = routes.select(F.col("route_id").alias("_rid"), F.col("route_distance_miles").alias("flight_distance_miles"))
     df = df.join(distances, df["route_id"] == distances["_rid"], "left").drop("_rid")
@@ -353,10 +353,12 @@ def slv_flight_events(feeds: Feeds, event_types: DataFrame, run_ts) -> tuple[Dat
 
 
 def events_from_messages(raw: DataFrame, event_types: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
-    """Parse bus messages (``message_id``, ``published_at``, ``payload``) into typed events and a quarantine."""
+    """Parse bus messages (``message_id``, ``published_at``, ``payload``) into typed events and a quarantine.
+
+    The first delivery of a message counts, even if it is broken: a later one never takes its place."""
+    first = latest_per_key(raw, ["message_id"], [F.asc_nulls_last("published_at")])
     ok = X.is_json_object("payload")
-    quarantine = raw.where(~ok)
-    good = latest_per_key(raw.where(ok), ["message_id"], [F.asc_nulls_last("published_at")])
+    quarantine, good = first.where(~ok), first.where(ok)
     p = X.parse_payload("payload", PAYLOAD_SCHEMA)
     df = good.select("message_id", "published_at", p.alias("p"))
     flight = F.col("p.flight")

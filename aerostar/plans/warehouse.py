@@ -9,13 +9,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerostar.contracts import GOLD, SILVER
 from aerostar.functions import expressions as X
-from aerostar.operators.dimensions import build_calendar, fixed_date_holidays, scd1_merge, scd2_merge
+from aerostar.operators.dimensions import build_calendar, scd1_merge, scd2_merge
 from aerostar.operators.merge import ACTION, max_key, observed_counts
 from aerostar.plans import gold as G
 from aerostar.plans import silver as S
@@ -29,9 +29,8 @@ SECOND_RUN_TS = dt.datetime(2024, 4, 2, 2, 0, 0)
 DEFAULT_CUTOFF = dt.datetime(2024, 2, 15, 0, 0, 0)
 AUDIT_TABLE = "etl_audit_log"
 FLIGHT_FACT = "fact_flight_operations"
+RETENTION = "flight_retention"
 APPLIED_EXTRACTS = "dim_aircraft_extracts"
-# Holidays on the same month and day every year (New Year's Day, Christmas Day); an input table can replace them.
-DEFAULT_HOLIDAYS = ((1, 1), (12, 25))
 FISCAL_START_MONTH = 4
 
 SCD1_DIMS = {
@@ -45,16 +44,25 @@ SCD1_DIMS = {
 }
 
 
+def month_of(date_key: str = "date_key") -> Column:
+    """The month of a date key, as a number like 202401; it names the slice of a fact that holds the row."""
+    return F.floor(F.col(date_key) / 100).cast("int")
+
+
+def months_of(rows: DataFrame) -> set[str]:
+    """The slices that hold the months of ``rows``; one short row per month comes back."""
+    months = [r[0] for r in rows.select(month_of()).distinct().collect()]
+    return {f"month={'__HIVE_DEFAULT_PARTITION__' if m is None else m}" for m in months}
+
+
 class Warehouse:
     """Silver and Gold tables of one warehouse under ``root``, built from ``feeds`` at ``run_ts``."""
 
-    def __init__(self, spark: SparkSession, feeds: Feeds, root: str, run_ts=DEFAULT_RUN_TS,
-                 holidays: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, feeds: Feeds, root: str, run_ts=DEFAULT_RUN_TS):
         self.spark = spark
         self.feeds = feeds
         self.store = TableStore(spark, root)
         self.run_ts = run_ts
-        self.holidays = holidays
 
     @classmethod
     def fresh(cls, spark: SparkSession, sf_dir: str, label: str = "warehouse", **kw) -> "Warehouse":
@@ -63,7 +71,7 @@ class Warehouse:
 
     def with_feeds(self, feeds: Feeds, run_ts=None, label: str = "batch") -> "Warehouse":
         """A warehouse over other feeds (e.g. an arrival cut) sharing nothing with this one."""
-        return Warehouse(self.spark, feeds, new_run_folder(self.spark, label), run_ts or self.run_ts, self.holidays)
+        return Warehouse(self.spark, feeds, new_run_folder(self.spark, label), run_ts or self.run_ts)
 
     # -- generic helpers ----------------------------------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -74,14 +82,34 @@ class Warehouse:
             build()
         return self.store.read(name)
 
-    def _write_merge(self, name: str, merged: DataFrame, before_commit=None, partition_by=(),
-                     slice_name: str = "all") -> tuple[int, int]:
-        observed, obs = observed_counts(merged, f"{name}_merge")
-        self.store.write(name, observed.drop(ACTION), before_commit=before_commit, partition_by=partition_by,
-                         slice_name=slice_name)
+    def _write_merge(self, name: str, merged: DataFrame, key_col: str, before_commit=None, partition_by=(),
+                     slice_name: str = "all", by: str | None = None, replaced=()) -> tuple[int, int]:
+        """Publish merged rows as one slice, or with ``by`` as a slice per value of that column; returns the rows inserted and
+        updated. The highest key is kept with the table, so no load has to look for it."""
+        observed, obs = observed_counts(merged, f"{name}_merge", key_col)
+
+        def keep_key(path: str) -> None:
+            if before_commit is not None:
+                before_commit(path)
+            if obs.get.get("last_key") is not None:
+                self.store.keep_last_key(name, int(obs.get["last_key"]))
+
+        if by:
+            self.store.write_slices(name, observed.drop(ACTION), by, replaced, keep_key)
+        else:
+            self.store.write(name, observed.drop(ACTION), slice_name, partition_by, keep_key)
         counts = obs.get
         return int(counts.get("rows_inserted") or 0), int(counts.get("rows_updated") or 0)
 
+    def last_key(self, name: str, key_col: str) -> int:
+        """The highest surrogate key given out for a table. Only a table that was copied here is searched for it."""
+        return self.store.last_key(name) or max_key(self.store.read(name), key_col) if self.store.exists(name) else 0
+
+    def _staged(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows written once, so that a merge that reads them several times does not repeat their lookups."""
+        self.store.write(f"{name}_staged", rows)
+        return self.store.read(f"{name}_staged")
+
     def gold_or_empty(self, name: str) -> DataFrame:
         return self.store.read(name, GOLD[name].schema)
 
@@ -148,8 +176,7 @@ class Warehouse:
                  self.feeds("flight_history_archive").select(
                      X.parse_date("flight_date", X.ISO_DATE, X.US_DATE).alias("d"))]
         span = G.calendar_span(*[d.where(F.col("d").isNotNull()) for d in dates])
-        holidays = self.holidays if self.holidays is not None else fixed_date_holidays(span, DEFAULT_HOLIDAYS)
-        self.store.write("dim_date", build_calendar(span, FISCAL_START_MONTH, holidays))
+        self.store.write("dim_date", build_calendar(span, FISCAL_START_MONTH, self.feeds("holidays")))
 
     def scd1_source(self, name: str) -> DataFrame:
         if name == "dim_airline":
@@ -174,11 +201,13 @@ class Warehouse:
         cols = GOLD[name].names
         if order == "_order":
             target = target.withColumn("_order", F.col(natural).cast("bigint"))
-            merged = scd1_merge(target, src, natural, key, run_ts or self.run_ts, cols + ["_order"], ["_order"])
+            merged = scd1_merge(target, src, natural, key, run_ts or self.run_ts, cols + ["_order"], ["_order"],
+                                self.last_key(name, key))
             merged = merged.drop("_order")
         else:
-            merged = scd1_merge(target, src, natural, key, run_ts or self.run_ts, cols, [order])
-        return self._write_merge(name, merged)
+            merged = scd1_merge(target, src, natural, key, run_ts or self.run_ts, cols, [order],
+                                self.last_key(name, key))
+        return self._write_merge(name, merged, key)
 
     def aircraft_source(self, snapshot_date) -> DataFrame:
         slv = S.slv_aircraft(self.feeds, self.silver("slv_airline"), self.run_ts, snapshot_date)
@@ -190,7 +219,7 @@ class Warehouse:
         merged = scd2_merge(target, self.aircraft_source(snapshot_date), "tail_number", ["operator_airline_code"],
                             G.AIRCRAFT_ATTRS, snapshot_date, run_ts or self.run_ts, "aircraft_key",
                             GOLD["dim_aircraft"].names)
-        counts = self._write_merge("dim_aircraft", merged)
+        counts = self._write_merge("dim_aircraft", merged, "aircraft_key")
         self.store.append(APPLIED_EXTRACTS, self.spark.createDataFrame([(snapshot_date,)], "snapshot_date date"))
         return counts
 
@@ -212,18 +241,33 @@ class Warehouse:
     def load_flights(self, policy: str = "filter", mode: str = "flight_id", target: str = FLIGHT_FACT,
                      audit_table: str = AUDIT_TABLE, run_ts=None, slv_flights: DataFrame | None = None,
                      dims: dict[str, DataFrame] | None = None, before_commit=None) -> tuple[int, int]:
-        """Audited load of the flight fact: gate, dedup, six lookups, upsert, publish; returns (inserted, updated)."""
+        """Audited load of the flight fact: gate, dedup, six lookups, upsert, publish; returns (inserted, updated).
+
+        The fact has a slice per month. A flight id never leaves its month, so only the months of the source are read and
+        written. A schedule id can, so that mode compares all months. Flights past retention are left out."""
         run_ts = run_ts or self.run_ts
         slv = slv_flights if slv_flights is not None else self.silver("slv_flight_operations")
         dims = dims or self.dims()
 
         def load() -> tuple[int, int]:
-            src = G.flight_fact_source(slv, dims, policy, mode)
-            merged = G.merge_flights(self.gold_or_empty(target), src, run_ts, mode)
-            return self._write_merge(target, merged, before_commit=before_commit)
+            src = self._staged(target, G.flight_fact_source(self._retained(slv), dims, policy, mode))
+            slices = sorted(self.store.committed_slices(target))
+            if mode == "flight_id":
+                slices = [s for s in slices if s in months_of(src)]
+            stored = self.store.read(target, GOLD[FLIGHT_FACT].schema, slices)
+            merged = G.merge_flights(stored, src, run_ts, mode, self.last_key(target, "flight_key"))
+            return self._write_merge(target, merged.withColumn("month", month_of()), "flight_key", before_commit,
+                                     by="month", replaced=slices)
 
         return audited_load(self.store, audit_table, target, "load_fact_flight_operations", load)
 
+    def _retained(self, slv_flights: DataFrame) -> DataFrame:
+        """Flights dated on or after the latest retention date that a purge has set."""
+        if not self.store.exists(RETENTION):
+            return slv_flights
+        since = self.store.read(RETENTION).agg(F.max("retained_from")).first()[0]
+        return slv_flights.where(F.col("flight_date") >= F.lit(since))
+
     def flights(self) -> DataFrame:
         return self._ensure(FLIGHT_FACT, self.load_flights)
 
@@ -238,9 +282,13 @@ class Warehouse:
         rows = G.event_fact_rows(slv_events if slv_events is not None else self.silver("slv_flight_events"),
                                  fact_flights if fact_flights is not None else self.flights(),
                                  self.dim("dim_event_type"))
-        new = G.append_events(self.gold_or_empty(target), rows, run_ts or self.run_ts)
-        observed, obs = observed_counts(new.withColumn(ACTION, F.lit("INSERT")), f"{target}_append")
-        self.store.append(target, observed.drop(ACTION))
+        new = G.append_events(self.gold_or_empty(target), rows, run_ts or self.run_ts, self.last_key(target, "event_key"))
+        observed, obs = observed_counts(new.withColumn(ACTION, F.lit("INSERT")), f"{target}_append", "event_key")
+
+        def keep_key(path: str) -> None:
+            self.store.keep_last_key(target, int(obs.get.get("last_key") or 0))
+
+        self.store.append(target, observed.drop(ACTION), keep_key)
         return int(obs.get.get("rows_inserted") or 0)
 
     def events(self) -> DataFrame:
@@ -249,18 +297,28 @@ class Warehouse:
     def load_route_performance(self, dates: Callable | None = None, flights: DataFrame | None = None,
                                run_ts=None, target: str = "fact_route_performance") -> None:
         """Build the daily route aggregate. With ``dates`` (a predicate on a date column) replace only those dates,
-        from ``flights`` (e.g. a later, fuller Silver table); other dates keep their rows untouched."""
+        from ``flights`` (e.g. a later, fuller Silver table). Other dates keep their rows, and other months their files."""
         flights = flights if flights is not None else self.silver("slv_flight_operations")
         run_ts = run_ts or self.run_ts
         if dates is None:
-            self.store.write(target, G.route_performance_rows(flights, self.dim("dim_date"), self.dim("dim_route"),
-                                                              run_ts))
+            self._write_days(target, G.route_performance_rows(flights, self.dim("dim_date"), self.dim("dim_route"), run_ts),
+                             "route_perf_key")
             return
-        existing = self.store.read(target)
         fresh = G.route_performance_rows(flights.where(dates(F.col("flight_date"))), self.dim("dim_date"),
-                                         self.dim("dim_route"), run_ts, max_key(existing, "route_perf_key"))
-        kept = existing.where(~dates(X.date_from_key("date_key")))
-        self.store.write(target, kept.unionByName(fresh))
+                                         self.dim("dim_route"), run_ts, self.last_key(target, "route_perf_key"))
+        self._write_days(target, fresh, "route_perf_key", dates)
+
+    def _write_days(self, target: str, fresh: DataFrame, key_col: str, dates: Callable | None = None) -> None:
+        """Publish a daily fact by month: all of it, or only the months with days that ``dates`` chooses. Rows of these months'
+        other days are written again as they are."""
+        slices = sorted(self.store.committed_slices(target))
+        if dates is not None:
+            days = self.dim("dim_date").where(dates(F.col("date"))).select("date_key")
+            slices = [s for s in slices if s in months_of(days)]
+            kept = self.store.read(target, GOLD[target].schema, slices).where(~dates(X.date_from_key("date_key")))
+            fresh = kept.unionByName(fresh)
+        self._write_merge(target, fresh.withColumns({ACTION: F.lit("INSERT"), "month": month_of()}), key_col, by="month",
+                          replaced=slices)
 
     def route_performance(self) -> DataFrame:
         return self._ensure("fact_route_performance", self.load_route_performance)
@@ -273,14 +331,13 @@ class Warehouse:
         maint = maint if maint is not None else self.silver("slv_aircraft_maintenance")
         run_ts = run_ts or self.run_ts
         if dates is None:
-            self.store.write(target, G.utilization_rows(flights, maint, self.dim("dim_aircraft"), run_ts))
+            self._write_days(target, G.utilization_rows(flights, maint, self.dim("dim_aircraft"), run_ts),
+                             "utilization_key")
             return
-        existing = self.store.read(target)
         fresh = G.utilization_rows(flights.where(dates(F.col("flight_date"))),
                                    maint.where(dates(F.to_date("maintenance_start_ts"))), self.dim("dim_aircraft"),
-                                   run_ts, max_key(existing, "utilization_key"), cover_maint=maint)
-        kept = existing.where(~dates(X.date_from_key("date_key")))
-        self.store.write(target, kept.unionByName(fresh))
+                                   run_ts, self.last_key(target, "utilization_key"), cover_maint=maint)
+        self._write_days(target, fresh, "utilization_key", dates)
 
     def utilization(self) -> DataFrame:
         return self._ensure("fact_aircraft_utilization", self.load_utilization)
@@ -290,8 +347,9 @@ class Warehouse:
                                 self.flights())
 
     def load_history(self, target: str = "fact_flight_history") -> tuple[int, int]:
-        merged = G.merge_history(self.gold_or_empty(target), self.history_source(), self.run_ts)
-        return self._write_merge(target, merged, partition_by=["year"])
+        merged = G.merge_history(self.gold_or_empty(target), self._staged(target, self.history_source()), self.run_ts,
+                                 self.last_key(target, "history_key"))
+        return self._write_merge(target, merged.repartitionByRange("year", "history_id"), "history_key", partition_by=["year"])
 
     def history(self) -> DataFrame:
         return self._ensure("fact_flight_history", self.load_history)
@@ -312,14 +370,14 @@ class Warehouse:
             years = [r["year"] for r in src.select("year").distinct().orderBy("year").collect()]
         schema = GOLD[target].schema
         done = self.store.committed_slices(target)
-        start = max_key(self.store.read(target, schema), "history_key") if done else 0
+        start = self.last_key(target, "history_key")
         empty = self.spark.createDataFrame([], schema)
         loaded = []
         for y in years:
             if f"year={y}" in done:
                 continue
             merged = G.merge_history(empty, src.where(F.col("year") == y), self.run_ts, start_after=start)
-            inserted, _ = self._write_merge(target, merged, slice_name=f"year={y}")
+            inserted, _ = self._write_merge(target, merged, "history_key", slice_name=f"year={y}")
             start += inserted
             loaded.append(y)
         return loaded
@@ -333,27 +391,33 @@ class Warehouse:
         """
         slice_name, schema = f"year={year}", GOLD[target].schema
         stored = self.store.read(target, schema, slices=[slice_name])
-        start = max_key(self.store.read(target, schema), "history_key")
+        start = self.last_key(target, "history_key")
         merged = G.merge_history(stored, source.where(F.col("year") == year), run_ts or self.run_ts, start_after=start)
-        return self._write_merge(target, merged, slice_name=slice_name)
+        return self._write_merge(target, merged, "history_key", slice_name=slice_name)
 
     def purge_flights(self, before: dt.date) -> None:
         """Remove flights dated before ``before``. Events and archive rows stay and lose only their link to them.
 
-        Links are cleared first and the flights removed last, so a purge that was stopped can simply be run again.
+        The date is kept first, so later loads leave such flights out even if the feeds still hold them. Links are cleared next and
+        the flights removed last, so a purge that was stopped can simply be run again. Later months keep their files.
         """
+        self.store.append(RETENTION, self.spark.createDataFrame([(before,)], "retained_from date"))
         flights = self.table(FLIGHT_FACT)
         aged = F.coalesce(F.col("date_key") < int(before.strftime("%Y%m%d")), F.lit(False))
         for name in ("fact_flight_events", "fact_flight_history"):
             for slice_name in self.store.committed_slices(name):
                 rows = self.store.read(name, slices=[slice_name])
                 self.store.write(name, G.unlink_flights(rows, flights.where(aged)), slice_name=slice_name)
-        self.store.write(FLIGHT_FACT, flights.where(~aged))
+        for slice_name in self.store.committed_slices(FLIGHT_FACT):
+            if slice_name <= f"month={before:%Y%m}":
+                rows = self.store.read(FLIGHT_FACT, slices=[slice_name])
+                self.store.write(FLIGHT_FACT, rows.where(~aged), slice_name=slice_name)
 
     def load_subscriptions(self, target: str = "fact_product_subscriptions") -> tuple[int, int]:
         src = G.subscription_source(self.silver("slv_subscription"), self.dim("dim_customer"),
                                     self.dim("dim_data_product"))
-        return self._write_merge(target, G.merge_subscriptions(self.gold_or_empty(target), src, self.run_ts))
+        return self._write_merge(target, G.merge_subscriptions(
+            self.gold_or_empty(target), self._staged(target, src), self.run_ts, self.last_key(target, "subscription_key")), "subscription_key")
 
     def subscriptions(self) -> DataFrame:
         return self._ensure("fact_product_subscriptions", self.load_subscriptions)

@@ -9,6 +9,9 @@ committed attempt of every slice and union the slices. This gives:
 * appends (a new slice per append), for audit logs and append-only facts;
 * independently committed pieces such as one slice per year, so a stopped backfill can resume.
 
+A load can also replace several slices with one Spark job (:meth:`TableStore.write_slices`), e.g. the months it touches.
+The markers of these slices then say where their rows are.
+
 Nothing is ever deleted or overwritten in place, so a restart never depends on cleaning up after a crash.
 """
 
@@ -49,9 +52,21 @@ class TableStore:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def _touch(self, path: str) -> None:
+    def _touch(self, path: str, text: str = "") -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, False)
+        out.write(text.encode())
+        out.close()
+
+    def _text(self, path: str) -> str:
         fs, p = self._fs(path)
-        fs.create(p, False).close()
+        if not fs.getFileStatus(p).getLen():
+            return ""
+        stream = fs.open(p)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -64,7 +79,8 @@ class TableStore:
         for s in self._children(base):
             attempts = [a for a in self._children(f"{base}/{s}") if self._has(f"{base}/{s}/{a}/{COMMIT_MARKER}")]
             if attempts:
-                out[s] = f"{base}/{s}/{attempts[-1]}"
+                newest = f"{base}/{s}/{attempts[-1]}"
+                out[s] = self._text(f"{newest}/{COMMIT_MARKER}") or newest
         return out
 
     def exists(self, name: str) -> bool:
@@ -95,11 +111,42 @@ class TableStore:
         self._touch(f"{path}/{COMMIT_MARKER}")
         return path
 
-    def append(self, name: str, df: DataFrame) -> str:
+    def write_slices(self, name: str, df: DataFrame, by: str, replaced: Sequence[str] = (),
+                     before_commit: Callable[[str], None] | None = None) -> list[str]:
+        """Write ``df`` in one job and publish each value of the column ``by`` as a slice ``by=value``.
+
+        Slices without rows in ``df`` keep their files, unless they are listed in ``replaced``: these become empty. Slices are
+        published one after the other, so a load that stopped between two of them must be run again. Returns the slices written.
+        """
+        path = f"{self.table_path(name)}.loads/{uuid.uuid4().hex}"
+        df.write.partitionBy(by).parquet(path)
+        if before_commit is not None:
+            before_commit(path)
+        written = {s: f"{path}/{s}" for s in self._children(path) if s.startswith(f"{by}=")}
+        emptied = sorted(set(replaced) - set(written))
+        if emptied:
+            df.drop(by).limit(0).write.parquet(f"{path}.empty")
+            written |= dict.fromkeys(emptied, f"{path}.empty")
+        for slice_name, rows in written.items():
+            self._touch(f"{self._next_attempt(name, slice_name)}/{COMMIT_MARKER}", rows)
+        return sorted(written)
+
+    # -- surrogate keys ----------------------------------------------------------------------------------------------
+    def last_key(self, name: str) -> int:
+        """The highest surrogate key that any load of a table has given out; 0 before the first load."""
+        return max((int(k) for k in self._children(f"{self.table_path(name)}.keys")), default=0)
+
+    def keep_last_key(self, name: str, key: int) -> None:
+        """Remember the highest key of a load. Call it before the load is published: a load that stops in between leaves a gap
+        in the keys, never a key that is given out twice."""
+        fs, p = self._fs(f"{self.table_path(name)}.keys/{key:020d}")
+        fs.mkdirs(p)
+
+    def append(self, name: str, df: DataFrame, before_commit: Callable[[str], None] | None = None) -> str:
         """Append rows as a new slice; every slice of an appended table stays visible."""
         existing = [s for s in self._children(self.table_path(name)) if s.startswith("append-")]
         seq = 1 + max((int(s.split("-")[1]) for s in existing), default=0)
-        return self.write(name, df, slice_name=f"append-{seq:08d}")
+        return self.write(name, df, slice_name=f"append-{seq:08d}", before_commit=before_commit)
 
     def read(self, name: str, schema: StructType | None = None, slices: Sequence[str] | None = None) -> DataFrame:
         """Union of the newest committed attempt of every slice (or of the chosen slices)."""

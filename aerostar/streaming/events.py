@@ -3,9 +3,10 @@
 Each micro-batch is parsed with the batch Silver rules, keyed, and committed as its own slice of the target, named by
 the stream (its checkpoint) and the batch id. A replayed batch (after a crash between the slice commit and the stream's
 own commit) finds its slice and is skipped, so no event is written twice; a batch that stopped mid-write left no commit
-marker and is simply written again. Payloads that are not JSON objects go to a quarantine table of the same slices. Deliveries of one message may arrive in any batch order: a row is only written when its message is
-new or was published earlier than the stored delivery, and readers see, per event id, the earliest delivery. No
-watermark is used, so no late message is ever dropped.
+marker and is simply written again. Payloads that are not JSON objects go to a quarantine table of the same slices.
+Deliveries of one message may arrive in any batch order: a row is only written when its message is new or was published
+earlier than the stored delivery, and readers see, per event id, the earliest delivery, or nothing if that was rejected.
+No watermark is used, so no late message is ever dropped.
 """
 
 from __future__ import annotations
@@ -24,12 +25,16 @@ from aerostar.sources.feeds import FEED_SCHEMAS
 from aerostar.sources.store import TableStore
 
 STREAM_TARGET = "fact_flight_events_stream"
+REJECTED = "event_id string, published_at timestamp_ntz"
 
 
 def visible_events(store: TableStore, target: str = STREAM_TARGET) -> DataFrame:
-    """Per event id, the row of the earliest delivery (ties by the smaller event key)."""
+    """Per event id, the row of the earliest delivery (ties by the smaller event key), unless an earlier one was rejected."""
     rows = store.read(target, GOLD["fact_flight_events"].schema)
-    return latest_per_key(rows, ["event_id"], [F.asc_nulls_last("published_at"), F.asc("event_key")])
+    best = latest_per_key(rows, ["event_id"], [F.asc_nulls_last("published_at"), F.asc("event_key")])
+    rejected = store.read(f"{target}_rejected", REJECTED).groupBy("event_id").agg(F.min("published_at").alias("_rejected_at"))
+    return best.join(rejected, "event_id", "left").where(
+        F.col("_rejected_at").isNull() | (F.col("published_at") <= F.col("_rejected_at"))).drop("_rejected_at")
 
 
 def _batch_writer(store: TableStore, target: str, event_types: DataFrame, flights: DataFrame,
@@ -40,6 +45,9 @@ def _batch_writer(store: TableStore, target: str, event_types: DataFrame, flight
             return
         slv, unparsable = S.events_from_messages(batch, event_types, run_ts)
         store.write(f"{target}_quarantine", unparsable, slice_name=slice_name)
+        # A rejected delivery hides all later ones of its message, whichever batch they come in.
+        store.write(f"{target}_rejected", unparsable.select(F.col("message_id").alias("event_id"), "published_at").unionByName(
+            slv.where(~F.col("dq_valid_flag")).select("event_id", "published_at")), slice_name=slice_name)
         rows = G.event_fact_rows(slv, flights, dim_event_type)
         existing = store.read(target, GOLD["fact_flight_events"].schema)
         # Only the stored deliveries of this batch's events are compared.
