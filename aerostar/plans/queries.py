@@ -669,6 +669,21 @@ def stream_fact_flight_events(spark: SparkSession, sf_dir: str) -> DataFrame:
                  "event_key, event_id, flight_key, event_type_key, date_key, event_count")
 
 
+def stream_flight_actuals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The flight fact loaded without airline messages, then kept current by a stream of them."""
+    from aerostar.sources.feeds import feed_path
+    from aerostar.streaming.actuals import keep_fallback_times, start_actuals_stream
+
+    base = shared_warehouse(spark, sf_dir)
+    w = base.with_feeds(base.feeds.without("ooooi_feed"), label="actuals-stream")
+    w.load_flights(slv_flights=w.silver("slv_flight_operations"), dims=base.dims())
+    keep_fallback_times(w)
+    start_actuals_stream(spark, feed_path(sf_dir, "ooooi_feed"), w.store, w.store.root + "/_checkpoint",
+                         SECOND_RUN_TS).awaitTermination()
+    return _cols(w.table(FLIGHT_FACT), "flight_key, flight_id, actual_departure_ts, actual_arrival_ts, delay_minutes, "
+                                       "taxi_out_minutes, taxi_in_minutes, block_hours")
+
+
 # -- reports beyond the listed ones --------------------------------------------------------------------------------------
 def tail_day_rotation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each aircraft's flown legs per day, in order, with turnaround minutes."""

@@ -1146,6 +1146,12 @@ def _schedule_mode(sql: str) -> str:
 
 # Match key of the schedule mode: the schedule id, else the five fallback values (NULL keys as -1, a NULL time as
 # 1900-01-01) with the row's rank by flight id inside its fallback group.
+STREAM_FLIGHT_ACTUALS_SQL = f"""
+SELECT flight_key, flight_id, actual_departure_ts, actual_arrival_ts, delay_minutes, taxi_out_minutes, taxi_in_minutes,
+       block_hours
+FROM ({LOAD_FACT_FLIGHT_OPERATIONS_SQL})
+"""
+
 _SCHEDULE_MATCH = """CASE WHEN schedule_id IS NOT NULL THEN 'S|' || schedule_id ELSE 'F|' ||
   concat_ws('|', coalesce(date_key, -1), coalesce(airline_key, -1), coalesce(origin_airport_key, -1),
             coalesce(destination_airport_key, -1), strftime(coalesce(scheduled_departure_ts,
@@ -1433,6 +1439,7 @@ REFERENCE_SQL: dict[str, str] = {
     "refresh_route_performance_dates": REFRESH_ROUTE_PERFORMANCE_DATES_SQL,
     "refresh_utilization_dates": REFRESH_UTILIZATION_DATES_SQL,
     "upsert_flights_schedule_key": UPSERT_FLIGHTS_SCHEDULE_KEY_SQL,
+    "stream_flight_actuals": STREAM_FLIGHT_ACTUALS_SQL,
     "fact_flight_test_suite": FACT_FLIGHT_TEST_SUITE_SQL,
     "gated_flight_load_failure": GATED_FLIGHT_LOAD_FAILURE_SQL,
     "route_block_time_drift": ROUTE_BLOCK_TIME_DRIFT_SQL,

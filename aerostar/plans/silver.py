@@ -251,7 +251,11 @@ LEG_KEYS = ["carrier_code", "flight_number", "flight_date"]
 
 def ooooi_milestones(feeds: Feeds) -> DataFrame:
     """One row per leg with the earliest OUT, OFF, ON and IN times and the number of distinct messages."""
-    raw = feeds("ooooi_feed")
+    return milestones_of(feeds("ooooi_feed"))
+
+
+def milestones_of(raw: DataFrame) -> DataFrame:
+    """The same for some rows of the airline message feed."""
     df = raw.select(X.norm_code("carrier_code").alias("carrier_code"),
                     X.strip_leading_zeros("flight_number").alias("flight_number"),
                     X.parse_date("flight_date", X.ISO_DATE).alias("flight_date"), "milestone",

@@ -44,9 +44,9 @@ SCD1_DIMS = {
 }
 
 
-def month_of(date_key: str = "date_key") -> Column:
+def month_of(date_key: str | Column = "date_key") -> Column:
     """The month of a date key, as a number like 202401; it names the slice of a fact that holds the row."""
-    return F.floor(F.col(date_key) / 100).cast("int")
+    return F.floor((F.col(date_key) if isinstance(date_key, str) else date_key) / 100).cast("int")
 
 
 def months_of(rows: DataFrame) -> set[str]:

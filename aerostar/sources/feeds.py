@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,13 +82,17 @@ def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 class Feeds:
     """Lazy access to every raw feed under one folder, optionally cut to rows received up to a time."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, received_until=None, arrival: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, received_until=None, arrival: dict[str, str] | None = None,
+                 pending: Sequence[str] = ()):
         self.spark = spark
         self.base_dir = base_dir
         self.received_until = received_until
         self.arrival = arrival or ARRIVAL_CUT_FEEDS
+        self.pending = pending
 
     def __call__(self, name: str) -> DataFrame:
+        if name in self.pending:
+            return self.spark.createDataFrame([], FEED_SCHEMAS[name])
         df = read_feed(self.spark, self.base_dir, name)
         if self.received_until is None or name not in self.arrival:
             return df
@@ -97,6 +103,10 @@ class Feeds:
         """Operational feeds cut to what was received up to a time; master data stays whole."""
         return Feeds(self.spark, self.base_dir, received_until)
 
+    def without(self, *names: str) -> "Feeds":
+        """The same feeds, of which some have no rows yet."""
+        return Feeds(self.spark, self.base_dir, self.received_until, self.arrival, names)
+
     def as_of(self, time) -> "Feeds":
         """Every feed that says when its rows came, cut to what was known at a time."""
         return Feeds(self.spark, self.base_dir, time, {**ARRIVAL_CUT_FEEDS, **MASTER_TIMES})

@@ -21,8 +21,8 @@ from aerostar.contracts import GOLD
 from aerostar.operators.merge import assign_surrogate_keys, latest_per_key, max_key
 from aerostar.plans import gold as G
 from aerostar.plans import silver as S
-from aerostar.sources.feeds import FEED_SCHEMAS
 from aerostar.sources.store import TableStore
+from aerostar.streaming.source import stream_feed
 
 STREAM_TARGET = "fact_flight_events_stream"
 REJECTED = "event_id string, published_at timestamp_ntz"
@@ -69,16 +69,7 @@ def start_event_stream(spark: SparkSession, messages: str, store: TableStore, ch
                        available_now: bool = True) -> StreamingQuery:
     """Start the stream over the message feed, a Parquet file or a folder of them; progress is checkpointed in
     ``checkpoint``. Raises ``FileNotFoundError`` if nothing is there."""
-    reader = (spark.readStream.schema(FEED_SCHEMAS["flight_messages"])
-              .option("maxFilesPerTrigger", max_files_per_trigger))
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(messages)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    if not found:
-        raise FileNotFoundError(f"no messages at {messages}")
-    if len(found) == 1 and found[0].isFile():  # streams read folders only
-        stream = reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
-    else:
-        stream = reader.parquet(messages)
+    stream = stream_feed(spark, "flight_messages", messages, max_files_per_trigger)
     stream_name = hashlib.sha1(checkpoint.encode()).hexdigest()
     writer = (stream.writeStream.foreachBatch(_batch_writer(store, target, event_types, flights, dim_event_type,
                                                             run_ts, stream_name))
