@@ -181,5 +181,18 @@ def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str], s
         (moved if surrogate else F.lit(None).cast("bigint")).alias("rekeyed_rows"))
 
 
-def empty_frame(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def changed_days(before: DataFrame, after: DataFrame, member: str, values: Sequence[str]) -> DataFrame:
+    """The days on which two versions of a daily fact differ: date_key, rows added, removed and changed, and the flights of the
+    day before and after. Rows are matched by ``member`` and day and compared by ``values``; NULLs are equal."""
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.col(member).alias(f"{name}_m"), F.col("date_key").alias(f"{name}_d"),
+                         F.col("flight_count").alias(f"{name}_n"), F.struct(*values).alias(name))
+
+    same = [F.col("a_m").eqNullSafe(F.col("b_m")), F.col("a_d") == F.col("b_d")]
+    only_a, only_b = F.col("b_d").isNull(), F.col("a_d").isNull()
+    return side(before, "a").join(side(after, "b"), same, "full_outer").groupBy(
+        F.coalesce("a_d", "b_d").alias("date_key")).agg(
+        F.count_if(only_b).alias("added_rows"), F.count_if(only_a).alias("removed_rows"),
+        F.count_if(~only_a & ~only_b & ~F.col("a").eqNullSafe(F.col("b"))).alias("changed_rows"),
+        F.coalesce(F.sum("a_n"), F.lit(0)).alias("flights_before"), F.coalesce(F.sum("b_n"), F.lit(0)).alias("flights_after"),
+    ).where("added_rows + removed_rows + changed_rows > 0")

@@ -53,7 +53,8 @@ def lookup_as_of(df: DataFrame, dim: DataFrame, on: str, date_col: str, key: str
 
 
 def exists_in(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` that have a match in ``other`` (a decorrelated ``EXISTS``)."""
+    """Rows of ``df`` that have a match in ``other`` (a decorrelated ``EXISTS``). If ``df`` is partitioned by one of the columns and
+    ``other`` is small and filtered, Spark reads only the partitions that ``other`` names."""
     return df.join(other.select(*on), list(on), "left_semi")
 
 
@@ -62,21 +63,25 @@ def lookup_route(df: DataFrame, dim_route: DataFrame, route_col: str = "route_id
     return lookup_key(df, dim_route, {route_col: "route_id"}, "route_key")
 
 
-def lookup_via_bridge(df: DataFrame, bridge: DataFrame, dim: DataFrame, on: str, via: str, dim_on: str,
-                      key: str) -> DataFrame:
-    """Resolve a key through a bridge table when the dimension lacks the fact's natural key.
+def members_via_bridge(bridge: DataFrame, dim: DataFrame, natural_key: str, attributes: Sequence[str], key: str) -> DataFrame:
+    """Find the members of a dimension that lacks its natural key, through a bridge: the cleaned table that it was built from.
 
-    ``bridge`` maps ``on`` to ``via``; it is reduced to one row per ``on`` value that maps to exactly one ``via``.
-    """
-    unique = (bridge.select(on, via).distinct().groupBy(on)
-              .agg(F.count(F.lit(1)).alias("_n"), F.min(via).alias(via)).where(F.col("_n") == 1).drop("_n"))
-    return lookup_key(lookup_key(df, unique, {on: on}, via, "_bridge_via"), dim, {"_bridge_via": dim_on},
-                      key).drop("_bridge_via")
+    A member is a candidate for a natural key if it equals the key's row in every attribute (NULLs are equal). Returns per row of
+    ``bridge`` the natural key, the number of ``candidates`` and ``key``, which is NULL unless there is exactly one, so a lookup
+    never guesses. Members are counted per set of attributes first, so ones that look alike are not multiplied."""
+    counted = dim.groupBy(*[F.col(a).alias(f"_m_{a}") for a in attributes]).agg(
+        F.count(F.lit(1)).alias("candidates"), F.min(key).alias("_first"))
+    same = [F.col(a).eqNullSafe(F.col(f"_m_{a}")) for a in attributes]
+    return bridge.select(natural_key, *attributes).join(counted, same, "left").select(
+        natural_key, F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("_first")).alias(key))
 
 
 def link_parent_fact(child: DataFrame, parent: DataFrame, on: str, key: str) -> DataFrame:
-    """Child-to-parent fact link (e.g. event to flight); NULL while the parent is not loaded yet."""
-    return lookup_key(child, parent, {on: on}, key)
+    """Child-to-parent fact link (e.g. event to flight); NULL while the parent is not loaded yet. Rows without a parent id skip
+    the join, so they never meet in one task."""
+    linked = lookup_key(child.where(F.col(on).isNotNull()), parent, {on: on}, key)
+    return linked.unionByName(child.where(F.col(on).isNull()).withColumn(key, F.lit(None).cast(parent.schema[key].dataType)))
 
 
 def match_history(history: DataFrame, flights: DataFrame, keys: Sequence[str], key: str) -> DataFrame:

@@ -6,11 +6,14 @@ tables around them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostar.contracts import GOLD
 from aerostar.functions import expressions as X
+from aerostar.operators.dimensions import validity_intervals
 from aerostar.operators.conform import dq_gate, filter_valid
 from aerostar.operators.consolidate import concat_sources, sorted_sources
 from aerostar.operators.lookups import (link_parent_fact, lookup_as_of, lookup_key, lookup_roles, lookup_route,
@@ -66,15 +69,35 @@ AIRCRAFT_ATTRS = ["aircraft_type", "manufacturer", "delivery_year", "retirement_
                   "operator_airline_code", "source_system"]
 
 
-def dim_aircraft_source(slv_aircraft: DataFrame, dim_airline: DataFrame) -> DataFrame:
+def dim_aircraft_source(slv_aircraft: DataFrame, dim_airline: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     src = filter_valid(slv_aircraft).select(
-        "tail_number", "aircraft_type", "manufacturer", F.year("delivery_date").cast("smallint").alias("delivery_year"),
+        *keep, "tail_number", "aircraft_type", "manufacturer", F.year("delivery_date").cast("smallint").alias("delivery_year"),
         F.year("retirement_date").cast("smallint").alias("retirement_year"), "operator_airline_code",
         F.lit("REGISTRY").alias("source_system"))
     return lookup_key(src, dim_airline, {"operator_airline_code": "airline_code"}, "airline_key",
                       "operator_airline_key")
 
 
+def aircraft_versions(slv_aircraft: DataFrame, dim_airline: DataFrame, run_ts) -> DataFrame:
+    """All versions of the aircraft dimension from all registry extracts in one pass, e.g. to rebuild it.
+
+    A version begins where an aircraft first appears or has another operator than in its previous extract, and keeps the newest
+    attributes seen in it. The rows equal those of one merge per extract, keys included, as these number new versions by date and
+    tail number."""
+    extracts = dim_aircraft_source(slv_aircraft, dim_airline, ["snapshot_date"])
+    w = Window.partitionBy("tail_number").orderBy("snapshot_date")
+    same = F.lag("operator_airline_code").over(w).eqNullSafe(F.col("operator_airline_code")) & F.lag("tail_number").over(w).isNotNull()
+    started = extracts.withColumn("_starts", F.when(same, 0).otherwise(1)).withColumn("_version", F.sum("_starts").over(w))
+    versions = started.groupBy("tail_number", "_version").agg(
+        F.min("snapshot_date").alias("effective_start_date"),
+        F.max_by(F.struct(*AIRCRAFT_ATTRS), "snapshot_date").alias("_newest"))
+    versions = validity_intervals(versions.select("tail_number", "effective_start_date", "_newest.*"), "tail_number",
+                                  "effective_start_date")
+    ts = F.lit(run_ts).cast("timestamp_ntz")
+    keyed = assign_surrogate_keys(versions, "aircraft_key", ["effective_start_date", "tail_number"], key_type="int")
+    return keyed.withColumns({"dw_created_ts": ts, "dw_updated_ts": ts}).select(*GOLD["dim_aircraft"].names)
+
+
 def calendar_span(*date_columns: DataFrame) -> DataFrame:
     """Whole calendar years around the dates in the given one-column DataFrames (``d``)."""
     dates = date_columns[0]

@@ -16,7 +16,7 @@ from aerostar.contracts import SILVER
 from aerostar.functions import expressions as X
 from aerostar.operators import checks as Q
 from aerostar.operators.conform import QualityGateError, filter_valid, gate_verdict
-from aerostar.operators.lookups import add_unknown_member, default_unknown_member
+from aerostar.operators.lookups import add_unknown_member, default_unknown_member, exists_in, members_via_bridge
 from aerostar.plans import gold as G
 from aerostar.plans import reports as R
 from aerostar.plans import silver as S
@@ -684,6 +684,91 @@ def stream_flight_actuals(spark: SparkSession, sf_dir: str) -> DataFrame:
                                        "taxi_out_minutes, taxi_in_minutes, block_hours")
 
 
+def restate_late_days(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The published days of both daily facts that late feed rows changed, after only these were replaced."""
+    base = shared_warehouse(spark, sf_dir)
+    w = base.with_feeds(base.feeds.until(cutoff), label="restate")
+    for name in ("dim_date", "dim_route", "dim_aircraft"):
+        w.store.write(name, base.dim(name))
+    w.load_route_performance()
+    w.load_utilization()
+    flights, maint = base.silver("slv_flight_operations"), base.silver("slv_aircraft_maintenance")
+    return w.restate_route_performance(flights, SECOND_RUN_TS).unionByName(w.restate_utilization(flights, maint, SECOND_RUN_TS))
+
+
+def retention_across_nightly_runs(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                                  before: dt.date = dt.date(2024, 2, 1)) -> DataFrame:
+    """The flights left, and their archive rows, after a purge and a later load of feeds that still hold the purged flights."""
+    base = shared_warehouse(spark, sf_dir)
+    w = base.with_feeds(base.feeds, label="retention")
+    cut = base.with_feeds(base.feeds.until(cutoff), label="retention-cut")
+    dims = base.dims()
+    for name in ("dim_airline", "dim_route"):
+        w.store.write(name, dims[name])
+    w.store.write("slv_flight_history", base.silver("slv_flight_history"))
+    w.load_flights(run_ts=DEFAULT_RUN_TS, slv_flights=cut.silver("slv_flight_operations"), dims=dims)
+    w.load_history()
+    w.purge_flights(before)
+    w.load_flights(run_ts=SECOND_RUN_TS, slv_flights=base.silver("slv_flight_operations"), dims=dims)
+    w.load_history()
+    archived = w.history().where("flight_key is not null").groupBy("flight_key").agg(F.count(F.lit(1)).alias("archive_rows"))
+    return w.table(FLIGHT_FACT).join(archived, "flight_key", "left").select(
+        "flight_id", "flight_key", "date_key", "delay_minutes", "cancelled_flag",
+        F.coalesce("archive_rows", F.lit(0)).cast("bigint").alias("archive_rows"))
+
+
+def rebuild_aircraft_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The aircraft dimension rebuilt from all registry extracts in one pass."""
+    w = shared_warehouse(spark, sf_dir)
+    extracts = S.slv_aircraft(w.feeds, w.silver("slv_airline"), w.run_ts, every_extract=True)
+    return _cols(G.aircraft_versions(extracts, w.dim("dim_airline"), w.run_ts), DIM_COLUMNS["dim_aircraft"])
+
+
+#: Dimensions without their natural key: Silver table, natural key, surrogate key, and the attributes that both tables have.
+BRIDGED_DIMS = {
+    "dim_customer": ("slv_customer", "customer_id", "customer_key",
+                     ["customer_name", "customer_type", "country", "segment", "active_flag"]),
+    "dim_data_product": ("slv_data_product", "product_code", "product_key",
+                         ["product_name", "domain", "delivery_type", "active_flag"]),
+    "dim_event_type": ("slv_event_type", "event_type_code", "event_type_key",
+                       ["event_type_name", "event_category", "description"]),
+}
+
+
+def load_facts_through_silver_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Subscriptions and events loaded into dimensions without natural keys: per natural key its fact rows, how many members it may
+    be, and the member taken if that is only one."""
+    base = shared_warehouse(spark, sf_dir)
+    w = base.with_feeds(base.feeds, label="bridged")
+    facts = {"dim_customer": base.silver("slv_subscription"), "dim_data_product": base.silver("slv_subscription"),
+             "dim_event_type": base.silver("slv_flight_events")}
+    out, found = None, {}
+    for name, (silver, natural, key, attributes) in BRIDGED_DIMS.items():
+        members = members_via_bridge(filter_valid(base.silver(silver)), base.dim(name).drop(natural), natural, attributes, key)
+        w.store.write(f"{name}_members", members)
+        found[name] = w.table(f"{name}_members")
+        carried = filter_valid(facts[name]).where(F.col(natural).isNotNull()).groupBy(natural).agg(
+            F.count(F.lit(1)).alias("fact_rows"))
+        part = carried.join(found[name], natural, "left").select(
+            F.lit(name).alias("dimension_name"), F.col(natural).alias("natural_key"), "fact_rows",
+            F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"), F.col(key).alias("member_key"))
+        out = part if out is None else out.unionByName(part)
+    subscriptions = G.subscription_source(facts["dim_customer"], found["dim_customer"], found["dim_data_product"])
+    w.load_subscriptions(source=subscriptions)
+    w.store.write("dim_event_type", found["dim_event_type"])
+    w.load_events(w.gold_or_empty(FLIGHT_FACT), slv_events=facts["dim_event_type"])
+    return out
+
+
+def archived_current_flights(spark: SparkSession, sf_dir: str, since: int = 20240101) -> DataFrame:
+    """Archive rows per day and route that repeat flights of the flight fact, so that long-term reports don't count them twice."""
+    w = shared_warehouse(spark, sf_dir)
+    flown = w.silver("slv_flight_operations").where(X.date_key("flight_date") >= since).select(
+        F.year("flight_date").alias("year"), "flight_date", "route_id", "carrier_code").distinct()
+    repeated = exists_in(filter_valid(w.silver("slv_flight_history")), flown, ["year", "flight_date", "route_id", "carrier_code"])
+    return repeated.groupBy("flight_date", "route_id").agg(F.count(F.lit(1)).alias("archive_rows"))
+
+
 # -- reports beyond the listed ones --------------------------------------------------------------------------------------
 def tail_day_rotation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each aircraft's flown legs per day, in order, with turnaround minutes."""

@@ -1146,6 +1146,83 @@ def _schedule_mode(sql: str) -> str:
 
 # Match key of the schedule mode: the schedule id, else the five fallback values (NULL keys as -1, a NULL time as
 # 1900-01-01) with the row's rank by flight id inside its fallback group.
+def _changed_days(table: str, sql: str, member: str, values: str) -> str:
+    """Days on which a daily fact over the early cut differs from the one over all rows."""
+    return f"""
+SELECT '{table}' AS table_name, coalesce(a.date_key, b.date_key) AS date_key,
+       count(*) FILTER (WHERE a.date_key IS NULL) AS added_rows, count(*) FILTER (WHERE b.date_key IS NULL) AS removed_rows,
+       count(*) FILTER (WHERE a.v IS DISTINCT FROM b.v AND a.date_key IS NOT NULL AND b.date_key IS NOT NULL) AS changed_rows,
+       CAST(coalesce(sum(a.flight_count), 0) AS BIGINT) AS flights_before,
+       CAST(coalesce(sum(b.flight_count), 0) AS BIGINT) AS flights_after
+FROM (SELECT coalesce({member}, '') AS m, date_key, flight_count, row({values}) AS v FROM ({_cut(sql)})) a
+FULL JOIN (SELECT coalesce({member}, '') AS m, date_key, flight_count, row({values}) AS v FROM ({sql})) b
+  ON a.m = b.m AND a.date_key = b.date_key
+GROUP BY 2 HAVING count(*) FILTER (WHERE a.v IS DISTINCT FROM b.v OR a.date_key IS NULL OR b.date_key IS NULL) > 0
+"""
+
+
+RESTATE_LATE_DAYS_SQL = _changed_days(
+    "fact_route_performance", LOAD_FACT_ROUTE_PERFORMANCE_SQL, "route_id",
+    "route_key, flight_count, delay_count, cancel_count, avg_delay_minutes, otp_percentage",
+) + " UNION ALL " + _changed_days(
+    "fact_aircraft_utilization", LOAD_FACT_AIRCRAFT_UTILIZATION_SQL, "tail_number",
+    "aircraft_key, operator_airline_key, flight_count, utilization_hours, ground_hours, maintenance_hours, available_hours, "
+    "total_labor_hours, total_parts_used, total_discrepancies, average_delay_minutes")
+
+RETENTION_ACROSS_NIGHTLY_RUNS_SQL = f"""
+WITH b1 AS (SELECT * FROM ({_cut(LOAD_FACT_FLIGHT_OPERATIONS_SQL)})),
+b2 AS (SELECT * FROM ({LOAD_FACT_FLIGHT_OPERATIONS_SQL}) WHERE date_key >= 20240201),
+kept AS (
+  SELECT coalesce(b2.flight_id, b1.flight_id) AS flight_id, b1.flight_key AS old_key,
+         coalesce(b2.date_key, b1.date_key) AS date_key,
+         CASE WHEN b2.flight_id IS NULL THEN b1.delay_minutes ELSE b2.delay_minutes END AS delay_minutes,
+         coalesce(b2.cancelled_flag, b1.cancelled_flag) AS cancelled_flag,
+         CASE WHEN b2.flight_id IS NULL THEN b1.airline_key ELSE b2.airline_key END AS airline_key,
+         CASE WHEN b2.flight_id IS NULL THEN b1.route_key ELSE b2.route_key END AS route_key
+  FROM b2 FULL JOIN (SELECT * FROM b1 WHERE date_key >= 20240201) b1 ON b2.flight_id = b1.flight_id),
+keyed AS (
+  SELECT *, CAST(coalesce(old_key, (SELECT coalesce(max(flight_key), 0) FROM b1)
+                 + row_number() OVER (PARTITION BY old_key IS NULL ORDER BY date_key, flight_id)) AS BIGINT) AS flight_key
+  FROM kept),
+archive AS (
+  SELECT airline_key, route_key, date_key, count(*) AS n FROM ({LOAD_FACT_FLIGHT_HISTORY_SQL}) GROUP BY ALL),
+single AS (SELECT airline_key, route_key, date_key FROM keyed GROUP BY ALL HAVING count(*) = 1)
+SELECT flight_id, flight_key, date_key, delay_minutes, cancelled_flag,
+       CAST(CASE WHEN single.date_key IS NOT NULL THEN coalesce(archive.n, 0) ELSE 0 END AS BIGINT) AS archive_rows
+FROM keyed LEFT JOIN single USING (airline_key, route_key, date_key) LEFT JOIN archive USING (airline_key, route_key, date_key)
+"""
+
+
+def _bridged(dimension: str, fact: str, silver: str, dim: str, natural: str, key: str, attributes: list[str]) -> str:
+    """Members of a dimension without natural key for each natural key that a fact carries."""
+    same = " AND ".join(f"d.{a} IS NOT DISTINCT FROM s.{a}" for a in attributes)
+    return f"""
+SELECT '{dimension}' AS dimension_name, f.{natural} AS natural_key, any_value(f.n) AS fact_rows,
+       count(d.{key}) AS candidates, CASE WHEN count(d.{key}) = 1 THEN min(d.{key}) END AS member_key
+FROM (SELECT {natural}, count(*) AS n FROM ({fact}) WHERE dq_valid_flag AND {natural} IS NOT NULL GROUP BY 1) f
+LEFT JOIN (SELECT * FROM ({silver}) WHERE dq_valid_flag) s ON f.{natural} = s.{natural}
+LEFT JOIN ({dim}) d ON s.{natural} IS NOT NULL AND {same}
+GROUP BY f.{natural}
+"""
+
+
+LOAD_FACTS_THROUGH_SILVER_KEYS_SQL = " UNION ALL ".join([
+    _bridged("dim_customer", LOAD_SLV_SUBSCRIPTION_SQL, LOAD_SLV_CUSTOMER_SQL, LOAD_DIM_CUSTOMER_SQL, "customer_id",
+             "customer_key", ["customer_name", "customer_type", "country", "segment", "active_flag"]),
+    _bridged("dim_data_product", LOAD_SLV_SUBSCRIPTION_SQL, LOAD_SLV_DATA_PRODUCT_SQL, LOAD_DIM_DATA_PRODUCT_SQL,
+             "product_code", "product_key", ["product_name", "domain", "delivery_type", "active_flag"]),
+    _bridged("dim_event_type", LOAD_SLV_FLIGHT_EVENTS_SQL, LOAD_SLV_EVENT_TYPE_SQL, LOAD_DIM_EVENT_TYPE_SQL,
+             "event_type_code", "event_type_key", ["event_type_name", "event_category", "description"])])
+
+ARCHIVED_CURRENT_FLIGHTS_SQL = f"""
+SELECT flight_date, route_id, count(*) AS archive_rows FROM ({LOAD_SLV_FLIGHT_HISTORY_SQL}) h
+WHERE dq_valid_flag AND EXISTS (
+  SELECT 1 FROM ({LATEST_SCHEDULE_LEGS_SQL}) l
+  WHERE l.flight_date >= DATE '2024-01-01' AND l.flight_date = h.flight_date AND l.carrier_code = h.carrier_code
+    AND l.origin || '-' || l.destination = h.route_id)
+GROUP BY ALL
+"""
+
 STREAM_FLIGHT_ACTUALS_SQL = f"""
 SELECT flight_key, flight_id, actual_departure_ts, actual_arrival_ts, delay_minutes, taxi_out_minutes, taxi_in_minutes,
        block_hours
@@ -1440,6 +1517,11 @@ REFERENCE_SQL: dict[str, str] = {
     "refresh_utilization_dates": REFRESH_UTILIZATION_DATES_SQL,
     "upsert_flights_schedule_key": UPSERT_FLIGHTS_SCHEDULE_KEY_SQL,
     "stream_flight_actuals": STREAM_FLIGHT_ACTUALS_SQL,
+    "restate_late_days": RESTATE_LATE_DAYS_SQL,
+    "retention_across_nightly_runs": RETENTION_ACROSS_NIGHTLY_RUNS_SQL,
+    "load_facts_through_silver_keys": LOAD_FACTS_THROUGH_SILVER_KEYS_SQL,
+    "rebuild_aircraft_versions": LOAD_DIM_AIRCRAFT_SQL,
+    "archived_current_flights": ARCHIVED_CURRENT_FLIGHTS_SQL,
     "fact_flight_test_suite": FACT_FLIGHT_TEST_SUITE_SQL,
     "gated_flight_load_failure": GATED_FLIGHT_LOAD_FAILURE_SQL,
     "route_block_time_drift": ROUTE_BLOCK_TIME_DRIFT_SQL,

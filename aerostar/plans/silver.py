@@ -135,16 +135,17 @@ def latest_snapshot(registry: DataFrame) -> DataFrame:
     return registry.join(newest, "snapshot_date")
 
 
-def slv_aircraft(feeds: Feeds, airlines: DataFrame, run_ts, snapshot_date=None) -> DataFrame:
-    """One aircraft per normalised tail from one registry extract (the newest by default)."""
+def slv_aircraft(feeds: Feeds, airlines: DataFrame, run_ts, snapshot_date=None, every_extract: bool = False) -> DataFrame:
+    """One aircraft per normalised tail from one registry extract (the newest by default), or from each extract."""
     reg = feeds("aircraft_registry")
-    reg = latest_snapshot(reg) if snapshot_date is None else reg.where(
-        F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
+    if not every_extract:
+        reg = latest_snapshot(reg) if snapshot_date is None else reg.where(
+            F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
     df = reg.select(X.normalize_identifier("tail_number").alias("tail_number"), "aircraft_type", "manufacturer",
                     "serial_number", F.nullif(F.trim("delivery_dt"), F.lit("")).alias("_deliv"),
                     F.nullif(F.trim("retirement_dt"), F.lit("")).alias("_retire"),
                     X.norm_code("operator_code").alias("_operator"), "registry_country", "snapshot_date")
-    df = latest_per_key(df, ["tail_number"], [F.asc_nulls_last("serial_number")])
+    df = latest_per_key(df, ["snapshot_date", "tail_number"], [F.asc_nulls_last("serial_number")])
     df = df.withColumns({"delivery_date": X.parse_date("_deliv", X.ISO_DATE, X.US_DATE),
                          "retirement_date": X.parse_date("_retire", X.ISO_DATE, X.US_DATE)})
     df = resolve_code(df, "_operator", airlines, "airline_code", ["airline_code", "iata_code", "icao_code"],

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerostar.contracts import GOLD, SILVER
+from aerostar.operators.checks import changed_days
 from aerostar.functions import expressions as X
 from aerostar.operators.dimensions import build_calendar, scd1_merge, scd2_merge
 from aerostar.operators.merge import ACTION, max_key, observed_counts
@@ -320,6 +321,35 @@ class Warehouse:
         self._write_merge(target, fresh.withColumns({ACTION: F.lit("INSERT"), "month": month_of()}), key_col, by="month",
                           replaced=slices)
 
+    def _restate(self, target: str, fresh: DataFrame, member: str, key_col: str) -> DataFrame:
+        """Replace the published days of a daily fact that differ from ``fresh``, log them in ``restated_days`` and return this
+        log. Days without a difference keep their rows, and months without one their files."""
+        fresh = self._staged(target, fresh)
+        values = [c for c in GOLD[target].names if c not in (
+            key_col, member, "date_key", "source_system", "dw_created_ts", "dw_updated_ts")]
+        log = changed_days(self.store.read(target, GOLD[target].schema), fresh, member, values)
+        path = self.store.append("restated_days", log.select(F.lit(target).alias("table_name"), "*"))
+        log = self.spark.read.parquet(path)
+        days = [r.date_key for r in log.select("date_key").collect()]  # one short row per day
+        if days:
+            self._write_days(target, fresh.where(F.col("date_key").isin(days)), key_col, lambda d: X.date_key(d).isin(days))
+        return log
+
+    def restate_route_performance(self, flights: DataFrame | None = None, run_ts=None) -> DataFrame:
+        """Bring the days of the route aggregate up to date with (later) Silver flights; returns what changed."""
+        flights = flights if flights is not None else self.silver("slv_flight_operations")
+        fresh = G.route_performance_rows(flights, self.dim("dim_date"), self.dim("dim_route"), run_ts or self.run_ts,
+                                         self.last_key("fact_route_performance", "route_perf_key"))
+        return self._restate("fact_route_performance", fresh, "route_id", "route_perf_key")
+
+    def restate_utilization(self, flights: DataFrame | None = None, maint: DataFrame | None = None, run_ts=None) -> DataFrame:
+        """Bring the days of the aircraft utilisation up to date with (later) Silver tables; returns what changed."""
+        flights = flights if flights is not None else self.silver("slv_flight_operations")
+        maint = maint if maint is not None else self.silver("slv_aircraft_maintenance")
+        fresh = G.utilization_rows(flights, maint, self.dim("dim_aircraft"), run_ts or self.run_ts,
+                                   self.last_key("fact_aircraft_utilization", "utilization_key"))
+        return self._restate("fact_aircraft_utilization", fresh, "tail_number", "utilization_key")
+
     def route_performance(self) -> DataFrame:
         return self._ensure("fact_route_performance", self.load_route_performance)
 
@@ -413,8 +443,9 @@ class Warehouse:
                 rows = self.store.read(FLIGHT_FACT, slices=[slice_name])
                 self.store.write(FLIGHT_FACT, rows.where(~aged), slice_name=slice_name)
 
-    def load_subscriptions(self, target: str = "fact_product_subscriptions") -> tuple[int, int]:
-        src = G.subscription_source(self.silver("slv_subscription"), self.dim("dim_customer"),
+    def load_subscriptions(self, target: str = "fact_product_subscriptions",
+                           source: DataFrame | None = None) -> tuple[int, int]:
+        src = source if source is not None else G.subscription_source(self.silver("slv_subscription"), self.dim("dim_customer"),
                                     self.dim("dim_data_product"))
         return self._write_merge(target, G.merge_subscriptions(
             self.gold_or_empty(target), self._staged(target, src), self.run_ts, self.last_key(target, "subscription_key")), "subscription_key")
@@ -438,7 +469,7 @@ class Warehouse:
         """Every Silver table, then the dimensions, then the facts in dependency order; returns the audit log.
 
         Each run reads the feeds anew. Dimensions, flights, history and subscriptions are merged into what is stored and
-        keep their keys, events are appended, and the daily aggregates are built again from all flights. Of the aircraft
+        keep their keys, events are appended, and of the daily aggregates the days that changed are replaced. Of the aircraft
         registry only extracts that were not applied before are replayed.
         """
         for name in SILVER:
@@ -458,8 +489,10 @@ class Warehouse:
             audited_load(self.store, audit_table, target, f"load_{target}", run)
 
         wrap("fact_flight_events", self.load_events)
-        wrap("fact_route_performance", self.load_route_performance)
-        wrap("fact_aircraft_utilization", self.load_utilization)
+        daily = {"fact_route_performance": (self.load_route_performance, self.restate_route_performance),
+                 "fact_aircraft_utilization": (self.load_utilization, self.restate_utilization)}
+        for name, (load, restate) in daily.items():
+            wrap(name, restate if self.store.exists(name) else load)
         wrap("fact_flight_history", self.load_history)
         wrap("fact_product_subscriptions", self.load_subscriptions)
         return self.audit_log(audit_table)
