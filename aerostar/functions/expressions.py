@@ -202,11 +202,6 @@ def parse_payload(c: ColumnOrName, schema) -> Column:
     return F.from_json(_c(c), schema)
 
 
-def null_default(c: ColumnOrName, value) -> Column:
-    """``COALESCE`` / ``NVL`` with a typed literal."""
-    return F.coalesce(_c(c), F.lit(value))
-
-
 def text_flag(c: ColumnOrName, true_values=("Y", "TRUE"), false_values=None) -> Column:
     """Text flags to booleans, compared trimmed and in any case.
 

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aerostar.contracts import Contract
 from aerostar.functions.expressions import OPEN_END_DATE, hours_between
 
 
-def count_where(df: DataFrame, predicates: Mapping[str, Column]) -> DataFrame:
-    """One row of ``COUNT(*) WHERE p`` for every named predicate, in one aggregate."""
-    return df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in predicates.items()])
-
-
 def group_having(df: DataFrame, keys: Sequence[str | Column], min_count: int = 2) -> DataFrame:
     """Key values occurring on at least ``min_count`` rows, with ``row_count``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") >= min_count)
@@ -121,12 +115,11 @@ def check_dedup_ties(df: DataFrame, keys: Sequence[str], time_col: str) -> DataF
     return tied.groupBy(*keys).agg(F.count(F.lit(1)).alias("tied_rows")).where(F.col("tied_rows") > 1)
 
 
-def contract_violations(df: DataFrame, contract: Contract) -> DataFrame:
-    """Per declared rule of the contract (NOT NULL, maximum length, decimal precision): the number of values that
-    break it, zeros included, from one aggregate over the table."""
+def contract_rules(contract: Contract, columns: Sequence[str]) -> list[tuple[str, str, Column]]:
+    """Column, rule (NOT NULL, maximum length, decimal precision) and number of values that break it, as an aggregate."""
     rules: list[tuple[str, str, Column]] = []
     for c in contract.columns:
-        if c.name not in df.columns:
+        if c.name not in columns:
             continue
         col = F.col(c.name)
         if c.not_null:
@@ -136,12 +129,31 @@ def contract_violations(df: DataFrame, contract: Contract) -> DataFrame:
         if c.dtype.startswith("decimal"):
             rules.append((c.name, "PRECISION", col.isNotNull() & col.try_cast(c.dtype).isNull()
                           | (col.isNotNull() & (col.try_cast(c.dtype) != col))))
-    agg = df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(f"_v{i}") for i, (_, _, p) in enumerate(rules)])
-    stack = F.explode(F.array(*[F.struct(F.lit(n).alias("column_name"), F.lit(r).alias("rule"),
+    return [(name, rule, F.count_if(F.coalesce(broken, F.lit(False)))) for name, rule, broken in rules]
+
+
+VIOLATIONS = "table_name string, column_name string, rule string, violations bigint"
+
+
+def contract_violations(df: DataFrame, contract: Contract) -> DataFrame:
+    """Per declared rule of the contract the number of values that break it, zeros included, from one aggregate."""
+    rules = contract_rules(contract, df.columns)
+    counts = df.agg(*[n.alias(f"_v{i}") for i, (_, _, n) in enumerate(rules)])
+    found = F.explode(F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"),
                                          F.col(f"_v{i}").cast("bigint").alias("violations"))
-                                for i, (n, r, _) in enumerate(rules)]))
-    return agg.select(stack.alias("s")).select(F.lit(contract.name).alias("table_name"), "s.column_name", "s.rule",
-                                               "s.violations")
+                                for i, (name, rule, _) in enumerate(rules)]))
+    return counts.select(found.alias("s")).select(F.lit(contract.name).alias("table_name"), "s.*")
+
+
+def observe_contract(df: DataFrame, contract: Contract) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Count the same while ``df`` is written: returns the frame to write, and what gives the counts afterwards."""
+    rules, seen = contract_rules(contract, df.columns), Observation()
+
+    def counts() -> DataFrame:
+        rows = [(contract.name, name, rule, seen.get[f"_v{i}"]) for i, (name, rule, _) in enumerate(rules)]
+        return df.sparkSession.createDataFrame(rows, VIOLATIONS)
+
+    return df.observe(seen, *[n.alias(f"_v{i}") for i, (_, _, n) in enumerate(rules)]), counts
 
 
 def overlapping_intervals(df: DataFrame, key: str, id_col: str, start: str, end: str) -> DataFrame:

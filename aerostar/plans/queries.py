@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.contracts import SILVER
 from aerostar.functions import expressions as X
 from aerostar.operators import checks as Q
 from aerostar.operators.conform import QualityGateError, filter_valid, gate_verdict
@@ -552,11 +551,9 @@ AVIATION_SILVER = ["slv_airline", "slv_airport", "slv_route", "slv_event_type",
 def contract_violation_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Values in the cleaned tables that break declared nullability, length or precision (zeros included)."""
     w = shared_warehouse(spark, sf_dir)
-    out = None
     for name in AVIATION_SILVER:
-        part = Q.contract_violations(w.silver(name), SILVER[name])
-        out = part if out is None else out.unionByName(part)
-    return out
+        w.silver(name)
+    return w.store.read("contract_violations", slices=AVIATION_SILVER)  # counted while the tables were written
 
 
 def overlapping_work_orders(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerostar.contracts import GOLD, SILVER
-from aerostar.operators.checks import changed_days
+from aerostar.operators.checks import changed_days, observe_contract
 from aerostar.functions import expressions as X
 from aerostar.operators.dimensions import build_calendar, scd1_merge, scd2_merge
 from aerostar.operators.merge import ACTION, max_key, observed_counts
@@ -151,11 +151,13 @@ class Warehouse:
         elif name == "slv_flight_history":
             df, q = S.slv_flight_history(f, ts)
             self.store.write(f"{name}_quarantine", q)
-            self.store.write(name, df, partition_by=["year"])
-            return
         else:
             raise KeyError(name)
-        self.store.write(name, df)
+        df, violations = observe_contract(df, SILVER[name])
+        if name == "slv_flight_history":  # a few large files a year
+            df = df.repartitionByRange("year", "history_id")
+        self.store.write(name, df, partition_by=["year"] if name == "slv_flight_history" else ())
+        self.store.write("contract_violations", violations(), slice_name=name)
 
     def snapshot_dates(self) -> list:
         """Registry extract dates, ascending (one small distinct list)."""

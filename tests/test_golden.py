@@ -347,6 +347,9 @@ def test_contract_violations_count_rules(spark):
     df = spark.createDataFrame([("X", None, "d" * 1001)], "event_type_code string, event_type_name string, "
                                                          "description string")
     got = {(r.column_name, r.rule): r.violations for r in Q.contract_violations(df, c).collect()}
+    observed, counts = Q.observe_contract(df, c)
+    observed.write.format("noop").mode("overwrite").save()
+    assert {(r.column_name, r.rule): r.violations for r in counts().collect()} == got
     assert got[("event_type_name", "NOT_NULL")] == 1 and got[("description", "LENGTH")] == 1
     assert got[("event_type_code", "LENGTH")] == 0
 
