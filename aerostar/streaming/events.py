@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerostar.contracts import GOLD
-from aerostar.operators.merge import assign_surrogate_keys, latest_per_key, max_key
+from aerostar.operators.merge import ACTION, INSERT, assign_surrogate_keys, latest_per_key, observed_counts
 from aerostar.plans import gold as G
 from aerostar.plans import silver as S
 from aerostar.sources.store import TableStore
@@ -55,10 +55,12 @@ def _batch_writer(store: TableStore, target: str, event_types: DataFrame, flight
                 .groupBy("event_id").agg(F.min("published_at").alias("_seen_at")))
         fresh = rows.join(seen, "event_id", "left").where(
             F.col("_seen_at").isNull() | (F.col("published_at") < F.col("_seen_at"))).drop("_seen_at")
-        keyed = assign_surrogate_keys(fresh, "event_key", ["date_key", "event_id"], max_key(existing, "event_key"))
+        keyed = assign_surrogate_keys(fresh, "event_key", ["date_key", "event_id"], store.last_key(target))
         ts = F.lit(run_ts).cast("timestamp_ntz")
         out = keyed.withColumns({"dw_created_ts": ts, "dw_updated_ts": ts}).select(*G.EVENT_COLUMNS)
-        store.write(target, out, slice_name=slice_name)
+        observed, seen = observed_counts(out.withColumn(ACTION, F.lit(INSERT)), slice_name, "event_key")
+        store.write(target, observed.drop(ACTION), slice_name=slice_name,
+                    before_commit=lambda path: store.keep_last_key(target, int(seen.get["last_key"] or 0)))
 
     return write_batch
 
