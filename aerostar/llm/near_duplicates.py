@@ -4,12 +4,14 @@ A document is the set of its runs of five words (a shorter text is one shingle).
 Jaccard similarity of their sets is at least 0.8, and linked documents form classes.
 
 * Texts with equal sets are one class from the start; only the first of them goes on.
-* In each run a set follows a path: at every step it picks the shingle that comes first in a random order which all
-  sets share. Sets that picked the same shingles meet in a bucket. As similar sets share picks often and others seldom,
-  a few steps leave small buckets. A similar pair may miss each other in one run, so runs are repeated until the wanted
-  recall is reached at the threshold.
-* Buckets only decide which sets are compared. The members of a small bucket are gathered by sketches, a large bucket is
-  gathered whole, and gatherings with a common member are one.
+* A set is represented by its first shingle in each of 64 random orders that all sets share. In each run all sets start
+  together and are split again and again: a bucket samples one or two of the orders, and each set goes on to the buckets
+  of the shingles it has there. Similar sets share most shingles and stay together on some path, others part soon.
+* A bucket that has become small is compared by brute force, on the sets' sketches. A bucket whose sets hardly part any
+  more holds similar sets only and is gathered whole. All others are split further.
+* A similar pair may miss each other in one run, so runs are repeated until the wanted recall is reached at the threshold.
+* Buckets only decide which sets are compared: sets that are linked there are gathered, and gatherings with a common
+  member are one.
 * Within a gathering every set is compared with every other one. A large gathering is cut into blocks of bounded size,
   and each pair of blocks is compared on its own. This gives the number of links of each set, and classes are the
   connected parts.
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -36,9 +39,12 @@ THRESHOLD = 0.8
 RECALL = 0.9999
 #: Random orders of the shingles; each set keeps the first shingle of each order.
 ORDERS = 64
-#: Picks on a path before buckets are formed.
-STEPS = 3
-#: Buckets above this size are gathered whole, and gatherings above it are cut into blocks.
+#: Splits before the sets of a bucket are first counted, and the most on a path.
+FIRST_SPLITS = 3
+MOST_SPLITS = 10
+#: Buckets above this size are split again.
+BUCKET_SETS = 1000
+#: Gatherings above this size are cut into blocks.
 SPLIT_ABOVE = 4096
 #: Bytes of shingles in a block.
 BLOCK_BYTES = 8_000_000
@@ -51,15 +57,45 @@ _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(1, 2**31, ORDERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def runs_for(recall: float, threshold: float = THRESHOLD, steps: int = STEPS) -> int:
-    """Runs after which a pair at the threshold has met with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**steps))
+def chance_to_meet(threshold: float, splits: int = MOST_SPLITS) -> float:
+    """How likely a pair at the threshold still shares a bucket after ``splits`` splits of one run, if each bucket samples
+    1 / ``threshold`` orders on average."""
+    always, sometimes = divmod(1 / threshold, 1)
+    chance = 1.0
+    for _ in range(splits):
+        kept = threshold * chance
+        chance = 1 - (1 - kept) ** always * (1 - sometimes * kept)
+    return chance
 
 
-def paths(runs: int) -> np.ndarray:
-    """The orders that each run picks by: as evenly used as possible, different within a run."""
-    rng = np.random.default_rng(7)
-    return np.array([rng.choice(ORDERS, STEPS, replace=False) for _ in range(runs)])
+def runs_for(recall: float, threshold: float = THRESHOLD) -> int:
+    """Runs after which a pair at the threshold has met with probability ``recall``, however deep its paths are."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - min(chance_to_meet(threshold), recall)))
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return keys ^ (keys >> np.uint64(32))
+
+
+def split(buckets: np.ndarray, owners: np.ndarray, picks: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Split buckets once: the new buckets and the sets in them.
+
+    Set ``owners[i]``, a row of ``picks``, is in ``buckets[i]``. The bucket alone decides which orders are sampled, so sets
+    in it go on together if they have the same shingle there."""
+    always, sometimes = divmod(1 / threshold, 1)
+    drawn = _mixed(buckets)
+    first, step = drawn % np.uint64(ORDERS), (drawn >> np.uint64(8)) % np.uint64(ORDERS) | np.uint64(1)
+    samples = always + ((drawn >> np.uint64(16)) % np.uint64(65536) < sometimes * 65536)
+    new_buckets, new_owners = [], []
+    for k in range(math.ceil(1 / threshold)):
+        at = np.flatnonzero(samples > k)
+        order = (first[at] + np.uint64(k) * step[at]) % np.uint64(ORDERS)
+        shingle = picks[owners[at], order.astype(np.int64)].astype(np.uint64)
+        new_buckets.append(_mixed(drawn[at] + _mixed(order << np.uint64(32) | shingle)))
+        new_owners.append(owners[at])
+    return np.concatenate(new_buckets), np.concatenate(new_owners)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -96,22 +132,32 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "content", "picks"])
 
 
-def _expand(runs: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    chosen = paths(runs)
-
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _first_buckets(runs: int, threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def first_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 picks = np.frombuffer(b"".join(batch["picks"]), np.uint32).reshape(len(batch), ORDERS)
-                sketches = [row.tobytes() for row in (picks >> np.uint32(8)).astype(np.uint8)]
-                for run, steps in enumerate(chosen):
-                    key = np.full(len(batch), run, np.uint64)
-                    for step in steps:
-                        key = (key ^ picks[:, step]) * np.uint64(0x9E3779B97F4A7C15)
-                        key ^= key >> np.uint64(31)
-                    yield pd.DataFrame({"bucket": key.view(np.int64), "doc_id": batch["doc_id"], "sketch": sketches})
+                ids = batch["doc_id"].to_numpy()
+                sketches = np.array([row.tobytes() for row in (picks >> np.uint32(8)).astype(np.uint8)], object)
+                for run in range(runs):
+                    buckets, owners = np.full(len(batch), run + 1, np.uint64), np.arange(len(batch))
+                    for _ in range(FIRST_SPLITS):
+                        buckets, owners = split(buckets, owners, picks, threshold)
+                    yield pd.DataFrame({"bucket": buckets.view(np.int64), "doc_id": ids[owners], "sketch": sketches[owners]})
+
+    return first_buckets
 
-    return expand
+
+def _next_buckets(threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def next_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                picks = np.frombuffer(b"".join(batch["sketch"]), np.uint8).reshape(len(batch), ORDERS)
+                buckets, owners = split(
+                    batch["bucket"].to_numpy().view(np.uint64), np.arange(len(batch)), picks, threshold)
+                yield batch.iloc[owners].assign(bucket=buckets.view(np.int64))[["bucket", "doc_id", "sketch", "parent_size"]]
+
+    return next_buckets
 
 
 def bucket_links(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -254,21 +300,39 @@ def _compare(threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
     return compare
 
 
+def chosen_path_links(sketches: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Pairs of documents that hold together what is to be compared: a, b (a < b).
+
+    Each pass counts the sets of all open buckets, links those in small and in dense ones, and splits the others."""
+    level = sketches.select("doc_id", "picks").mapInPandas(
+        _first_buckets(runs_for(recall, threshold), threshold), "bucket long, doc_id long, sketch binary"
+    ).withColumn("parent_size", F.lit(None).cast("long"))
+    found = []
+    for splits in range(FIRST_SPLITS, MOST_SPLITS + 1):
+        dense = F.lit(splits == MOST_SPLITS) | F.coalesce(F.col("size") >= threshold * F.col("parent_size"), F.lit(False))
+        sizes = stored(
+            level.groupBy("bucket")
+            .agg(F.count("*").alias("size"), F.min("doc_id").alias("least"), F.max("parent_size").alias("parent_size"))
+            .where("size > 1").select("bucket", "size", "least", dense.alias("dense")), "buckets")
+        members, small = level.drop("parent_size"), F.col("size") <= BUCKET_SETS
+        found.append(stored(
+            members.join(broadcast_if_small(sizes.where(small)), "bucket").select("bucket", "doc_id", "sketch")
+            .repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInPandas(_link_buckets, "a long, b long")
+            .distinct(), "bucket-links"))
+        large = sizes.where(~small)
+        if large.isEmpty():
+            break
+        held = stored(members.join(broadcast_if_small(large), "bucket"), "large-buckets")
+        found.append(held.where("dense and doc_id > least").select(F.col("least").alias("a"), F.col("doc_id").alias("b")))
+        level = stored(
+            held.where("not dense").select("bucket", "doc_id", "sketch", F.col("size").alias("parent_size"))
+            .mapInPandas(_next_buckets(threshold), "bucket long, doc_id long, sketch binary, parent_size long"), "split")
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
 def gatherings(sketches: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Which documents are to be compared with each other: doc_id, gathering."""
-    keyed = sketches.select("doc_id", "picks").mapInPandas(
-        _expand(runs_for(recall, threshold)), "bucket long, doc_id long, sketch binary")
-    shared = broadcast_if_small(stored(
-        keyed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("least")).where("size > 1"),
-        "buckets"))
-    met = keyed.join(shared, "bucket")
-    small = (
-        met.where(F.col("size") <= SPLIT_ABOVE).select("bucket", "doc_id", "sketch").repartition("bucket")
-        .sortWithinPartitions("bucket", "doc_id").mapInPandas(_link_buckets, "a long, b long")
-    )
-    whole = met.where((F.col("size") > SPLIT_ABOVE) & (F.col("doc_id") > F.col("least"))).select(
-        F.col("least").alias("a"), F.col("doc_id").alias("b"))
-    members = connected(small.unionByName(whole).distinct())
+    members = connected(chosen_path_links(sketches, threshold, recall))
     roots = members.select(F.col("root").alias("member"), "root").distinct()
     return stored(members.unionByName(roots).toDF("doc_id", "gathering"), "gatherings")
 

@@ -75,9 +75,10 @@ def edited_copies(n: int) -> dict[int, str]:
     return copies | {n: " ".join(words)}
 
 
-@pytest.mark.parametrize("split_above", [nd.SPLIT_ABOVE, 7])
-def test_edited_copies_join_their_original_and_count_all_links(spark, monkeypatch, split_above):
+@pytest.mark.parametrize(("split_above", "bucket_sets"), [(nd.SPLIT_ABOVE, nd.BUCKET_SETS), (7, 4)])
+def test_edited_copies_join_their_original_and_count_all_links(spark, monkeypatch, split_above, bucket_sets):
     monkeypatch.setattr(nd, "SPLIT_ABOVE", split_above)
+    monkeypatch.setattr(nd, "BUCKET_SETS", bucket_sets)
     texts = edited_copies(30) | {100 + i: t for i, t in varied_texts().items()}
     want, links = brute_classes(texts)
     assert {want[i] for i in range(31)} == {0}
@@ -98,8 +99,25 @@ def test_common_and_rare_shingles_count_alike(monkeypatch):
         assert (nd.similar(sets, sets[:90], 0.7) == want).all()
 
 
-def test_large_buckets_link_groups_once(monkeypatch):
-    monkeypatch.setattr(nd, "SPLIT_ABOVE", 50)
+@pytest.mark.parametrize("splits", [3, 10])
+def test_pairs_at_the_threshold_meet_as_often_as_reckoned(splits):
+    rng = np.random.default_rng(4)
+    left = rng.integers(0, 2**32, (4000, nd.ORDERS), dtype=np.uint32)
+    right = np.where(rng.random(left.shape) < nd.THRESHOLD, left, left + np.uint32(1))
+    others = rng.permutation(left)
+    sides = []
+    for picks in (left, right, others):
+        buckets, owners = np.arange(1, 4001, dtype=np.uint64), np.arange(4000)
+        for _ in range(splits):
+            buckets, owners = nd.split(buckets, owners, picks, nd.THRESHOLD)
+        assert len(buckets) == pytest.approx(4000 * 1.25**splits, rel=0.1)
+        sides.append(set(zip(buckets.tolist(), owners.tolist(), strict=True)))
+    met = len({owner for _, owner in sides[0] & sides[1]}) / 4000
+    assert met == pytest.approx(nd.chance_to_meet(nd.THRESHOLD, splits), abs=0.04)
+    assert len(sides[0] & sides[2]) <= 10 * 1.25**splits
+
+
+def test_large_buckets_link_groups_once():
     rng = np.random.default_rng(1)
     group = rng.integers(0, 256, nd.ORDERS, dtype=np.uint8)
     near = np.where(rng.random((300, nd.ORDERS)) < 0.05, 7, group).astype(np.uint8)
