@@ -4,12 +4,13 @@ Sequences ("bins") have a fixed number of places. A document longer than that is
 no word is lost. A bin never holds two parts of the same duplicate cluster, and at most ``per_source`` parts of one
 source, so that a sequence doesn't repeat itself and a large source doesn't fill it alone.
 
-Parts are dealt by a hash over groups of bounded size, whatever their source or cluster; each group is packed on its
-own and wastes at most its last few bins. Within a group, bins are kept in order of the places left. A part, longest
-first, goes to the fullest bin that it fits in; if that bin's bitmap shares a bit with the part's, the search goes on to
-the next fuller one.
+Parts are dealt over groups of bounded size by a hash of a key of their own, whatever their id, source or cluster; each
+group is packed on its own and wastes at most its last few bins. Within a group, bins are kept in order of the places
+left. A part, longest first, goes to the fullest bin that it fits in; if that bin's bitmap shares a bit with the part's,
+the search goes on to the next fuller one.
 
-Rows with a null length or one under 1 take no place and are left out. A null source or cluster conflicts with nothing.
+Rows with a null length or one under 1 take no place and are left out. Repeated rows and rows with
+null or repeated ids are packed one by one. A null source or cluster conflicts with nothing.
 """
 
 from __future__ import annotations
@@ -72,19 +73,20 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_LENGTH, per_source: int = PE
     parts = stored(
         items.where("length >= 1").select(
             "doc_id", "length", "source", "cluster", F.explode(F.sequence(F.lit(0).cast("long"), full)).alias("part"))
-        .withColumn("length", F.least(F.lit(capacity).cast("long"), F.col("length") - F.col("part") * capacity)),
+        .withColumn("length", F.least(F.lit(capacity).cast("long"), F.col("length") - F.col("part") * capacity))
+        .withColumn("row", F.monotonically_increasing_id()),
         "parts")
     groups = max(1, math.ceil(parts.count() / group_rows))
 
     def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "part"], ascending=[False, True, True], ignore_index=True)
+        rows = rows.sort_values(["length", "doc_id", "part", "row"], ascending=[False, True, True, True], ignore_index=True)
         masks = conflict_masks(rows["cluster"].tolist(), rows["source"].tolist(), per_source)
         bins, offsets = best_fit(rows["length"].tolist(), masks, capacity)
         rows["bin_id"] = rows["group"] * 2**32 + pd.Series(bins, dtype="int64")
         return rows.assign(bin_offset=offsets)[["doc_id", "part", "length", "bin_id", "bin_offset"]]
 
     id_type = items.schema["doc_id"].dataType.simpleString()
-    dealt = parts.withColumn("group", F.pmod(F.xxhash64("doc_id", "part"), F.lit(groups)).cast("long"))
+    dealt = parts.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("long"))
     return dealt.groupBy("group").applyInPandas(
         pack_group, f"doc_id {id_type}, part long, length long, bin_id long, bin_offset long")
 

@@ -230,6 +230,12 @@ def test_packing_keeps_every_word_and_no_conflict(spark):
     assert packing.pack(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_rows_without_ids_spread_over_groups(spark):
+    items = spark.createDataFrame([(None, 1, None, None)] * 900, "doc_id long, length long, source string, cluster long")
+    got = Counter(r.bin_id >> 32 for r in packing.pack(items, capacity=10, group_rows=100).collect())
+    assert len(got) == 9 and max(got.values()) < 200 and sum(got.values()) == 900
+
+
 def test_best_fit_takes_the_fullest_bin_without_conflict():
     bins, offsets = packing.best_fit([6, 5, 4, 4], [1, 2, 1, 4], 10)
     assert (bins, offsets) == ([0, 1, 1, 0], [0, 0, 5, 6])
