@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import uuid
 import zlib
 
@@ -118,6 +119,12 @@ def test_text_of_pages(spark):
         "<article><p>not closed": "not closed",
         "<article><p>a<svg class='x/y'/>b<svg/>c<svg width=1 /></p><p>d</p></article>": "abc\nd",
         "<article><p>a<svg viewBox='0 0'><path d='M0'/><text>no</text></svg>b</p></article>": "ab",
+        "<div class='layout has-sidebar header-fixed'><div class='post no-comments'><article><p>text</p></article></div></div>":
+            "text",
+        "<article><header class=top><h1>Title</h1><p>by me</p><nav><h2>Menu</h2></nav></header><p>text</p></article>":
+            "Title\ntext",
+        "<article><p>a</p><div class='site-footer'>foot</div><ul id='comment-list-12'><li>me</ul><p>b</p></article>": "a\nb",
+        "<article><p>a <b <i>c</i></b> d</p><p title='x > y < z'>e</p></article>": "a c d\ne",
         "<article><svg-icon name='x'></svg-icon><title-bar>bar</title-bar><p>text</p></article>": "bar\ntext",
     }
     rows = [(i, "http://a.org/", invented_page(b) if b[-1] == ">" else b) for i, b in enumerate(cases)]
@@ -130,6 +137,13 @@ def test_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<script ", "<!", "</p", "<svg ", "<p x='"])
+def test_broken_pages_are_read_in_one_go(piece):
+    start = time.process_time()
+    page_text.page_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
 def test_articles_keep_a_passage_that_several_pages_quote(spark):
     quote = "<blockquote>the same words</blockquote>"
     rows = [(i, "http://a.org/", invented_page(f"<article><p>text {i}</p>{quote if i < 6 else ''}</article>"))
