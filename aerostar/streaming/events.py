@@ -44,6 +44,7 @@ def _batch_writer(store: TableStore, target: str, event_types: DataFrame, flight
         if slice_name in store.committed_slices(target):
             return
         slv, unparsable = S.events_from_messages(batch, event_types, run_ts)
+        slv = slv.persist()  # read for the rejected events, the stored deliveries and the new rows
         store.write(f"{target}_quarantine", unparsable, slice_name=slice_name)
         # A rejected delivery hides all later ones of its message, whichever batch they come in.
         store.write(f"{target}_rejected", unparsable.select(F.col("message_id").alias("event_id"), "published_at").unionByName(
@@ -51,7 +52,7 @@ def _batch_writer(store: TableStore, target: str, event_types: DataFrame, flight
         rows = G.event_fact_rows(slv, flights, dim_event_type)
         existing = store.read(target, GOLD["fact_flight_events"].schema)
         # Only the stored deliveries of this batch's events are compared.
-        seen = (existing.join(rows.select("event_id").distinct(), "event_id", "left_semi")
+        seen = (existing.join(slv.where("dq_valid_flag").select("event_id"), "event_id", "left_semi")
                 .groupBy("event_id").agg(F.min("published_at").alias("_seen_at")))
         fresh = rows.join(seen, "event_id", "left").where(
             F.col("_seen_at").isNull() | (F.col("published_at") < F.col("_seen_at"))).drop("_seen_at")
@@ -61,17 +62,20 @@ def _batch_writer(store: TableStore, target: str, event_types: DataFrame, flight
         observed, seen = observed_counts(out.withColumn(ACTION, F.lit(INSERT)), slice_name, "event_key")
         store.write(target, observed.drop(ACTION), slice_name=slice_name,
                     before_commit=lambda path: store.keep_last_key(target, int(seen.get["last_key"] or 0)))
+        slv.unpersist()
 
     return write_batch
 
 
 def start_event_stream(spark: SparkSession, messages: str, store: TableStore, checkpoint: str,
                        event_types: DataFrame, flights: DataFrame, dim_event_type: DataFrame, run_ts,
-                       target: str = STREAM_TARGET, max_files_per_trigger: int = 1,
+                       target: str = STREAM_TARGET, max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Start the stream over the message feed, a Parquet file or a folder of them; progress is checkpointed in
-    ``checkpoint``. Raises ``FileNotFoundError`` if nothing is there."""
-    stream = stream_feed(spark, "flight_messages", messages, max_files_per_trigger)
+    ``checkpoint``. Raises ``FileNotFoundError`` if nothing is there.
+
+    A micro-batch looks its events up in the stored ones, so it takes in as many bytes of messages as these hold."""
+    stream = stream_feed(spark, "flight_messages", messages, max_files_per_trigger, store.size(target))
     stream_name = hashlib.sha1(checkpoint.encode()).hexdigest()
     writer = (stream.writeStream.foreachBatch(_batch_writer(store, target, event_types, flights, dim_event_type,
                                                             run_ts, stream_name))

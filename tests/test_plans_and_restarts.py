@@ -121,6 +121,11 @@ def test_event_stream_over_a_folder_equals_the_batch_load(spark, small_warehouse
     assert store.read("fact_flight_events_stream_quarantine").count() == base.quarantine("slv_flight_events").count()
     with pytest.raises(FileNotFoundError):
         start_event_stream(spark, folder + "-missing", store, ckpt, *args)
+    # Without a limit, many small files are one batch.
+    store = TableStore(spark, os.path.join(scratch_dir, "wh-2"))
+    start_event_stream(spark, folder, store, ckpt + "-2", *args).awaitTermination()
+    assert len(store.committed_slices("fact_flight_events_stream")) == 1
+    assert visible_events(store).select(columns).exceptAll(loaded).count() == 0
 
 
 def test_second_nightly_run_carries_new_values_and_keeps_keys(small_warehouse):
