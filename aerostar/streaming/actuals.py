@@ -82,11 +82,14 @@ def apply_messages(store: TableStore, messages: DataFrame, run_ts, target: str =
 
 
 def start_actuals_stream(spark: SparkSession, messages: str, store: TableStore, checkpoint: str, run_ts,
-                         target: str = FLIGHT_FACT, max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream over the airline message feed; progress is checkpointed in ``checkpoint``."""
+                         target: str = FLIGHT_FACT, max_files_per_trigger: int | None = None,
+                         available_now: bool = True) -> StreamingQuery:
+    """Start the stream over the airline message feed; progress is checkpointed in ``checkpoint``.
+
+    A micro-batch writes the months of its messages again, so it takes in as many bytes of messages as the fact holds."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         apply_messages(store, batch, run_ts, target)
 
-    writer = stream_feed(spark, "ooooi_feed", messages, max_files_per_trigger).writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint)
+    stream = stream_feed(spark, "ooooi_feed", messages, max_files_per_trigger, store.size(target))
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()

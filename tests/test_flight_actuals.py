@@ -41,7 +41,7 @@ def test_any_batches_and_restarts_end_in_the_batch_load(spark, base, waiting, sc
     for parts in ((3, 1), (2, 0)):  # the second run starts from the checkpoint of the first
         for part in parts:
             rows.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{folder}/{part}")
-        start_actuals_stream(spark, folder + "/*", waiting.store, checkpoint, RUN).awaitTermination()
+        start_actuals_stream(spark, folder + "/*", waiting.store, checkpoint, RUN, max_files_per_trigger=1).awaitTermination()
     assert same_flights(waiting, base)
     assert {r.flight_id: r.dw_created_ts for r in waiting.table(FLIGHT_FACT).collect()} == created
     # A batch that is run again changes nothing, update times included.
@@ -50,6 +50,15 @@ def test_any_batches_and_restarts_end_in_the_batch_load(spark, base, waiting, sc
     assert sorted(waiting.table(FLIGHT_FACT).collect()) == sorted(before)
 
 
+def test_many_small_files_write_the_fact_once(spark, base, waiting, scratch_dir):
+    folder = os.path.join(scratch_dir, "ooooi")
+    base.feeds("ooooi_feed").repartition(6).write.parquet(folder)
+    stream = start_actuals_stream(spark, folder, waiting.store, os.path.join(scratch_dir, "checkpoint"), RUN)
+    stream.awaitTermination()
+    assert [p["batchId"] for p in stream.recentProgress if p["numInputRows"]] == [0]
+    assert same_flights(waiting, base)
+
+
 def test_messages_write_only_their_months(base, waiting):
     before = waiting.store.committed_slices(FLIGHT_FACT)
     january = base.feeds("ooooi_feed").where("flight_date like '2024-01-%'")
