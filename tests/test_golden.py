@@ -171,6 +171,23 @@ def test_schedule_key_fallback_prefers_the_same_flight(spark):
         merge({"flight_id": "c"})
 
 
+def test_flights_with_a_schedule_id_never_meet_in_one_task(spark):
+    target = flight_rows(spark, {"flight_key": 1, "flight_id": "a"})
+    numbered = spark.range(0, 4000, 1, 8).select(F.concat(F.lit("S"), "id").alias("schedule_id"))
+    source = flight_rows(spark, {"flight_id": "b"}).unionByName(numbered, allowMissingColumns=True)
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        paired = G._pair_fallback_rows(G._schedule_match_columns(source), G._schedule_match_columns(target))
+        tasks = [r.task for r in paired.select("_m_flight", F.spark_partition_id().alias("task")).collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(tasks) == 4001 and max(map(tasks.count, set(tasks))) < 1000
+
+
 def test_combined_sources_are_listed_once(spark):
     df = spark.createDataFrame([("SCHEDULE+OOOOI+FR24",), ("SCHEDULE+FR24+OOOOI",), ("MRO",), (None,)], "s string")
     assert df.agg(concat_sources(F.col("s"))).first()[0] == "FR24+MRO+OOOOI+SCHEDULE"
