@@ -153,6 +153,13 @@ def test_articles_keep_a_passage_that_several_pages_quote(spark):
         i: f"text {i}" + ("\nthe same words" if i < 6 else "") for i in range(12)}
 
 
+def test_wording_of_a_template_inside_articles_is_left_out(spark):
+    rows = [(i, "http://a.org/", invented_page(
+        f"<article><h1>News</h1><p>text {i}</p><p>a common line</p><div>Share this text</div></article>")) for i in range(12)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"News\ntext {i}\na common line" for i in range(12)}
+
+
 def test_wording_of_a_template_is_left_out(spark):
     def page(i: int) -> str:
         return invented_page(f"<p>{uuid.uuid5(uuid.NAMESPACE_URL, str(i))}</p>", "All rights reserved")
