@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from aerostar.operators.merge import latest_by_max
 from aerostar.plans import queries as Q
 from aerostar.plans.warehouse import Warehouse
 from aerostar.sources.store import TableStore
@@ -146,3 +148,13 @@ def test_second_nightly_run_carries_new_values_and_keeps_keys(small_warehouse):
     assert sorted(second.table("dim_aircraft").drop("dw_updated_ts").collect()) == sorted(versions)
     once = {r.flight_id: r.delay_minutes for r in small_warehouse.flights().collect()}
     assert {r.flight_id: r.delay_minutes for r in second.table("fact_flight_operations").collect()} == once
+
+
+def test_the_newest_row_carries_each_value_once(spark):
+    """Its text is neither shuffled nor sorted twice, and ties on the time are still broken by the other columns."""
+    df = spark.createDataFrame([("a", 1, "old", None), ("a", 2, "b", 5), ("a", 2, "c", None), ("b", None, None, None)],
+                               "key string, changed int, text string, size int")
+    newest = latest_by_max(df, ["key"], ["changed"], count_as="versions")
+    aggregate = re.search("Aggregate .*", newest._jdf.queryExecution().optimizedPlan().toString()).group()
+    assert [len(re.findall(rf"\b{c}#\d+", aggregate)) for c in ("changed", "text", "size")] == [1, 1, 1]
+    assert sorted(map(tuple, newest.collect())) == [("a", 2, "c", None, 3), ("b", None, None, None, 1)]
