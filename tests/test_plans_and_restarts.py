@@ -158,3 +158,22 @@ def test_the_newest_row_carries_each_value_once(spark):
     aggregate = re.search("Aggregate .*", newest._jdf.queryExecution().optimizedPlan().toString()).group()
     assert [len(re.findall(rf"\b{c}#\d+", aggregate)) for c in ("changed", "text", "size")] == [1, 1, 1]
     assert sorted(map(tuple, newest.collect())) == [("a", 2, "c", None, 3), ("b", None, None, None, 1)]
+
+
+def test_reloading_an_archive_year_reads_its_source_once(spark, scratch_dir):
+    w = Warehouse(spark, None, scratch_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(history_id):
+        read.add(1)
+        return history_id
+
+    rows = spark.createDataFrame(
+        [(f"h{i}", None, 1, 2, 20100100 + i, 5, False, None, "OLD", "ARCHIVE", 2010) for i in range(1, 9)],
+        "history_id string, flight_key bigint, airline_key int, route_key int, date_key int, delay_minutes int, "
+        "cancelled_flag boolean, load_factor decimal(5,2), data_source string, source_system string, year int")
+    w.backfill_history(source=rows.where("date_key < 20100107"))
+    assert w.reload_history_year(2010, rows.withColumn("history_id", seen.asNondeterministic()("history_id"))) == (2, 6)
+    assert read.value == 8
+    assert {r.history_id: r.history_key for r in w.table("fact_flight_history").collect()} == {f"h{i}": i for i in range(1, 9)}
