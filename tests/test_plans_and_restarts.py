@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+import threading
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from aerostar.operators.merge import latest_by_max
 from aerostar.plans import queries as Q
 from aerostar.plans.warehouse import Warehouse
+from aerostar.session import run_together
 from aerostar.sources.store import TableStore
 from aerostar.streaming.events import start_event_stream, visible_events
 from feeds_builder import ts
@@ -177,3 +180,24 @@ def test_reloading_an_archive_year_reads_its_source_once(spark, scratch_dir):
     assert w.reload_history_year(2010, rows.withColumn("history_id", seen.asNondeterministic()("history_id"))) == (2, 6)
     assert read.value == 8
     assert {r.history_id: r.history_key for r in w.table("fact_flight_history").collect()} == {f"h{i}": i for i in range(1, 9)}
+
+
+def test_loads_side_by_side_keep_all_rows_that_they_append(spark, scratch_dir):
+    store, both = TableStore(spark, scratch_dir), threading.Barrier(2, timeout=60)
+    listed = store._children
+
+    def listed_by_both(path):
+        found = listed(path)
+        both.wait()
+        return found
+
+    store._children = listed_by_both
+    run_together(spark, *[partial(store.append, "log", spark.range(i, i + 1)) for i in (1, 2)])
+    assert sorted(r.id for r in TableStore(spark, scratch_dir).read("log").collect()) == [1, 2]
+
+
+def test_side_by_side_loads_end_before_an_error_is_raised(spark):
+    done = []
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1 / 0, lambda: done.append(1), lambda: done.append(2))
+    assert sorted(done) == [1, 2]
