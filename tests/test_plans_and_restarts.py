@@ -11,7 +11,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from aerostar.operators.merge import latest_by_max
+from aerostar.operators.merge import append_new, latest_by_max
 from aerostar.plans import queries as Q
 from aerostar.plans.warehouse import Warehouse
 from aerostar.session import run_together
@@ -201,3 +201,10 @@ def test_side_by_side_loads_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: done.append(1), lambda: done.append(2))
     assert sorted(done) == [1, 2]
+
+
+def test_first_load_is_not_joined_with_its_empty_table(spark, scratch_dir):
+    rows = spark.range(5)
+    new = append_new(TableStore(spark, scratch_dir).read("events", rows.schema), rows, ["id"])
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+    assert new.count() == 5
