@@ -392,3 +392,27 @@ def test_ground_gap_across_midnight_under_maintenance(spark):
          "parts_count": F.lit(0), "discrepancy_count": F.lit(0)})
     rows = G.ground_hours(flights, maint).collect()
     assert [(r.tail_number, r.flight_date, r.ground_hours) for r in rows] == [("N1", D(2024, 1, 5), Decimal("1.00"))]
+
+
+def test_plain_times_and_dates_parse_like_their_layouts(spark):
+    # Odd and impossible values are made up for the test.
+    texts = ["2024-02-29T23:59:59Z", "2024-02-30T10:00:00Z", "2024-01-05T24:00:00Z", "2024-01-05t10:20:30z", "0001-01-01T00:00:00Z",
+             "2024-01-05 10:20", "2024-01-05 10:20:30", " 2024-01-05 ", "2024-01-05\n", "2023-02-29", "0001-01-01", "01/31/2024", "x", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    layouts = F.coalesce(*[F.try_to_timestamp(F.trim("s"), F.lit(f)).cast("timestamp_ntz") for f in (X.ISO_UTC, X.SPACE_MINUTES)])
+    days = F.coalesce(*[F.try_to_date(F.trim("s"), f) for f in (X.ISO_DATE, X.US_DATE)])
+    rows = df.select("s", X.parse_timestamp("s", X.ISO_UTC, X.SPACE_MINUTES).alias("t"), layouts.alias("by_layout"),
+                     X.parse_date("s", X.ISO_DATE, X.US_DATE).alias("d"), days.alias("day_by_layout")).collect()
+    assert [r.t for r in rows] == [r.by_layout for r in rows] and [r.d for r in rows] == [r.day_by_layout for r in rows]
+    assert {r.s for r in rows if r.t} == {texts[0], texts[3], texts[4], texts[5]} and {r.s for r in rows if r.d} == {texts[7], texts[10], texts[11]}
+
+
+def test_hours_round_half_up_without_wide_decimals(spark):
+    seconds = [0, 17, 18, 54, -17, -18, 3600, 5418, -5418, None]
+    start = F.lit("2024-01-05 10:00:00").cast("timestamp_ntz")
+    df = spark.createDataFrame([(s,) for s in seconds], "s bigint").select(
+        "s", start.alias("a"), (start + F.make_dt_interval(secs=F.col("s"))).alias("b"))
+    got = df.select(X.hours_between("a", "b", 6).alias("h"), X.half_up_div("s", F.lit(3600), 2, 6).alias("exact")).collect()
+    assert [r.h for r in got] == [r.exact for r in got] and got[2].h == Decimal("0.01") and got[5].h == Decimal("-0.01")
+    plan = df.select(X.hours_between("a", "b", 6))._jdf.queryExecution().optimizedPlan().toString()
+    assert "decimal(30,0)" not in plan and "decimal(36,10)" not in plan
