@@ -416,3 +416,19 @@ def test_hours_round_half_up_without_wide_decimals(spark):
     assert [r.h for r in got] == [r.exact for r in got] and got[2].h == Decimal("0.01") and got[5].h == Decimal("-0.01")
     plan = df.select(X.hours_between("a", "b", 6))._jdf.queryExecution().optimizedPlan().toString()
     assert "decimal(30,0)" not in plan and "decimal(36,10)" not in plan
+
+
+def test_flight_dedup_moves_only_what_the_fact_needs(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def dedup(source, mode):
+        raise Seen(*source.columns)
+
+    from aerostar.contracts import SILVER
+
+    monkeypatch.setattr(G, "dedup_flights", dedup)
+    with pytest.raises(Seen) as seen:
+        G.flight_fact_source(spark.createDataFrame([], SILVER["slv_flight_operations"].schema), {}, check_dates=False)
+    assert {"flight_id", "schedule_id", "updated_ts", "route_id"} <= set(seen.value.args)
+    assert not {"flight_number", "actual_departure_source", "created_ts", "dq_reject_reason"} & set(seen.value.args)
